@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "fundscope") -> SparkSession:
@@ -19,6 +19,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
 
@@ -41,6 +42,13 @@ def shared_dir(spark: SparkSession) -> str:
     return d
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a multi-step pipeline with a reliable checkpoint in the shared
+    folder, so later steps plan small and lost executors do not redo earlier steps."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared folder (not yet created)."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
