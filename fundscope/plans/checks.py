@@ -114,3 +114,14 @@ def warehouse_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     unpivot(blank_investor_names_frame(t.investments, t.objects))
     unpivot(null_counts_frame(t.objects))
     return _stack(parts)
+
+
+# Reference SQL (DuckDB) for the orphan check over the raw tables.
+ORPHAN_COUNTS_SQL = """
+WITH a AS (SELECT * FROM acquisitions QUALIFY row_number() OVER (PARTITION BY id ORDER BY id) = 1)
+SELECT
+  (SELECT count(*) FROM a WHERE NOT EXISTS (SELECT 1 FROM objects o WHERE o.entity_id = a.acquiring_object_id)) AS bad_acq_buyers,
+  (SELECT count(*) FROM a WHERE NOT EXISTS (SELECT 1 FROM objects o WHERE o.entity_id = a.acquired_object_id)) AS bad_acq_targets,
+  (SELECT count(*) FROM investments i
+    WHERE NOT EXISTS (SELECT 1 FROM funding_rounds r WHERE r.funding_round_id = i.funding_round_id)) AS bad_invest_round
+"""

@@ -540,3 +540,158 @@ def parse_public_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_tables(spark: SparkSession, data_dir: str, table: str = "objects", n: int = 10) -> DataFrame:
     """Up to n rows of a warehouse table for a quick look (a sampling limit is the feature)."""
     return Tables(spark, data_dir).table(table).limit(n)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+#
+# Plain-SQL statements of what several reports return, over the raw tables registered
+# under their names. They use the OR join and window functions directly, so they check
+# the DataFrame forms (exploded keys, pre-aggregation, two-phase reduction) independently.
+
+OBJECT_COLUMNS = (
+    "id, entity_type, entity_id, parent_id, name, normalized_name, permalink, category_code, status, founded_at, "
+    "closed_at, domain, homepage_url, twitter_username, logo_url, logo_width, logo_height, short_description, "
+    "description, overview, tag_list, country_code, state_code, city, region, first_investment_at, "
+    "last_investment_at, investment_rounds, invested_companies, first_funding_at, last_funding_at, funding_rounds, "
+    "funding_total_usd, first_milestone_at, last_milestone_at, milestones, relationships, created_by, created_at, "
+    "updated_at"
+)
+
+CURRENT_OBJECTS_SQL = (
+    "SELECT * FROM objects QUALIFY row_number() OVER (PARTITION BY id ORDER BY "
+    "coalesce(updated_at, TIMESTAMP '1900-01-01') DESC, "
+    + ", ".join(f"{c} ASC NULLS FIRST" for c in OBJECT_COLUMNS.split(", "))
+    + ") = 1"
+)
+
+ROUNDS_ONCE_SQL = "SELECT * FROM funding_rounds QUALIFY row_number() OVER (PARTITION BY id ORDER BY id) = 1"
+
+COUNTRY_YEAR_LEADERS_SQL = f"""
+WITH o AS ({CURRENT_OBJECTS_SQL}), r AS ({ROUNDS_ONCE_SQL}),
+j AS (
+  SELECT CAST(year(r.funded_at) AS INTEGER) AS year,
+         coalesce(nullif(o.country_code, ''), 'UNK') AS country, r.raised_amount_usd
+  FROM r JOIN o ON (r.object_id = o.id OR r.object_id = o.entity_id)
+  WHERE r.funded_at IS NOT NULL AND year(r.funded_at) >= 2005
+    AND r.raised_amount_usd IS NOT NULL AND r.raised_amount_usd > 0
+),
+g AS (
+  SELECT year, country, count(*) AS deals, sum(raised_amount_usd) AS raised_usd,
+         CAST(sum(raised_amount_usd) / count(*) AS DOUBLE) AS avg_raised
+  FROM j GROUP BY year, country
+)
+SELECT year, country, deals, raised_usd, avg_raised FROM g
+QUALIFY row_number() OVER (PARTITION BY year ORDER BY raised_usd DESC, country ASC) <= 10
+ORDER BY year, raised_usd DESC, country
+"""
+
+RAISED_BY_YEAR_SQL = f"""
+WITH r AS ({ROUNDS_ONCE_SQL})
+SELECT CAST(year(funded_at) AS INTEGER) AS year, sum(raised_amount_usd) AS raised_usd
+FROM r GROUP BY 1 ORDER BY 1 NULLS LAST
+"""
+
+ROUND_STATS_BY_TYPE_SQL = f"""
+WITH r AS ({ROUNDS_ONCE_SQL})
+SELECT funding_round_type, count(*) AS n,
+       CAST(round(avg(raised_amount_usd), 8) AS DECIMAL(28,8)) AS avg_usd,
+       min(raised_amount_usd) AS min_usd, max(raised_amount_usd) AS max_usd
+FROM r GROUP BY 1 ORDER BY n DESC, funding_round_type NULLS LAST
+"""
+
+COMPANY_FUNDING_SQL = f"""
+WITH o AS ({CURRENT_OBJECTS_SQL}), r AS ({ROUNDS_ONCE_SQL})
+SELECT o.id AS entity_id, any_value(o.name) AS name, any_value(o.country_code) AS country_code,
+       sum(r.raised_amount_usd) AS total_raised_usd, count(*) AS rounds_count, max(r.funded_at) AS last_round_at
+FROM r JOIN o
+  ON lower(replace(trim(r.object_id, ' '), chr(160), '')) = lower(replace(trim(o.id, ' '), chr(160), ''))
+GROUP BY o.id
+"""
+
+NORM_ID_DUCKDB = "lower(regexp_replace(replace(trim({x}, ' '), chr(160), ''), '[\\x00-\\x1F\\x7F]', '', 'g'))"
+
+TOP_INVESTORS_SQL = f"""
+WITH o AS ({CURRENT_OBJECTS_SQL}),
+named AS (
+  SELECT id, entity_id, coalesce(nullif(trim(name, ' '), ''), nullif(trim(permalink, ' '), ''),
+         nullif(trim(normalized_name, ' '), ''), nullif(trim(domain, ' '), '')) AS dn
+  FROM o
+),
+d AS (
+  SELECT {NORM_ID_DUCKDB.format(x="investor_object_id")} AS investor_id, count(*) AS deals
+  FROM investments GROUP BY 1
+),
+by_id AS (SELECT {NORM_ID_DUCKDB.format(x="id")} AS k, arg_min(dn, id) AS nm FROM named WHERE dn IS NOT NULL GROUP BY 1),
+by_num AS (SELECT trim(entity_id, ' ') AS k, arg_min(dn, id) AS nm FROM named WHERE dn IS NOT NULL GROUP BY 1)
+SELECT d.investor_id,
+       coalesce(a.nm, b.nm,
+         CASE left(d.investor_id, 1)
+           WHEN 'f' THEN 'Financial org ' || split_part(d.investor_id, ':', 2)
+           WHEN 'c' THEN 'Company ' || split_part(d.investor_id, ':', 2)
+           WHEN 'p' THEN 'Person ' || split_part(d.investor_id, ':', 2)
+           ELSE d.investor_id END) AS investor_name,
+       d.deals
+FROM d LEFT JOIN by_id a ON a.k = d.investor_id
+       LEFT JOIN by_num b ON b.k = split_part(d.investor_id, ':', 2)
+"""
+
+COUNTRIES_RAISED_SQL = f"""
+WITH o AS ({CURRENT_OBJECTS_SQL}), r AS ({ROUNDS_ONCE_SQL})
+SELECT coalesce(nullif(o.country_code, ''), 'UNK') AS country, sum(r.raised_amount_usd) AS raised_usd
+FROM r JOIN investments i ON i.funding_round_id = r.funding_round_id
+       JOIN o ON (r.object_id = o.id OR r.object_id = o.entity_id)
+WHERE r.funded_at BETWEEN DATE '2005-01-01' AND DATE '2015-12-31'
+GROUP BY 1 ORDER BY raised_usd DESC NULLS FIRST, country LIMIT 10
+"""
+
+TOP_ACQUIRERS_SQL = f"""
+WITH o AS ({CURRENT_OBJECTS_SQL}),
+a AS (SELECT * FROM acquisitions QUALIFY row_number() OVER (PARTITION BY id ORDER BY id) = 1)
+SELECT coalesce(nullif(b.name, ''), nullif(b.permalink, ''), b.entity_id) AS buyer,
+       count(*) AS deals, sum(a.price_amount) AS total_price
+FROM a JOIN o b ON b.entity_id = a.acquiring_object_id
+       JOIN o t ON t.entity_id = a.acquired_object_id
+GROUP BY 1 ORDER BY deals DESC, buyer LIMIT 20
+"""
+
+IPO_COUNTS_SQL = f"""
+WITH o AS ({CURRENT_OBJECTS_SQL}),
+i AS (SELECT object_id, trim(public_at, ' ') AS s FROM ipos QUALIFY row_number() OVER (PARTITION BY id ORDER BY id) = 1),
+d AS (
+  SELECT object_id, coalesce(
+    CASE WHEN regexp_full_match(s, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?')
+         THEN try_strptime(left(s, 10), '%Y-%m-%d') END,
+    CASE WHEN regexp_full_match(s, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN try_strptime(s, '%m/%d/%Y') END,
+    CASE WHEN regexp_full_match(s, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}') THEN try_strptime(s, '%Y/%m/%d') END
+  ) AS dt FROM i
+)
+SELECT CAST(year(d.dt) AS INTEGER) AS year, o.country_code, count(*) AS ipo_count
+FROM d JOIN o ON o.entity_id = d.object_id
+WHERE d.dt IS NOT NULL
+GROUP BY 1, 2 ORDER BY year, ipo_count DESC, country_code NULLS LAST
+"""
+
+INVESTOR_TYPE_MIX_SQL = f"""
+WITH o AS ({CURRENT_OBJECTS_SQL}), r AS ({ROUNDS_ONCE_SQL})
+SELECT coalesce(nullif(o.entity_type, ''), 'Unknown') AS investor_type, count(*) AS deals
+FROM investments i JOIN r ON r.funding_round_id = i.funding_round_id
+     JOIN o ON o.id = i.investor_object_id
+GROUP BY 1 ORDER BY deals DESC, investor_type
+"""
+
+TOTAL_RAISED_BY_COUNTRY_SQL = f"""
+WITH o AS ({CURRENT_OBJECTS_SQL}), r AS ({ROUNDS_ONCE_SQL}),
+j AS (
+  SELECT DISTINCT r.id, coalesce(nullif(o.country_code, ''), 'UNK') AS country, r.raised_amount_usd
+  FROM r JOIN o ON (r.object_id = o.id OR r.object_id = o.entity_id)
+)
+SELECT country, sum(raised_amount_usd) AS raised_usd FROM j
+GROUP BY 1 ORDER BY raised_usd DESC NULLS LAST, country LIMIT 20
+"""
+
+LATEST_ROUNDS_SQL = f"""
+WITH o AS ({CURRENT_OBJECTS_SQL}), r AS ({ROUNDS_ONCE_SQL})
+SELECT r.funded_at, o.name, r.funding_round_type, r.raised_amount_usd
+FROM r JOIN o ON o.entity_id = trim(r.object_id, ' ')
+ORDER BY r.funded_at DESC NULLS FIRST, r.id, o.id LIMIT 20
+"""
