@@ -394,3 +394,49 @@ def clip_by_plane(vertices: DataFrame, faces: DataFrame, axis: str = "y", keep_l
     normals = vertex_normals(out_v, out_f)
     out_v = out_v.join(normals, ["mesh_id", "vertex_id"], "left")
     return out_v, out_f
+
+
+def prune_non_manifold_iterative(vertices: DataFrame, faces: DataFrame, checkpoint=None) -> DataFrame:
+    """Remove faces one at a time, least area first (ties to the greatest face_id),
+    while some edge has more than two remaining faces; the result equals that
+    sequential repair exactly.
+
+    Sequentially, a face is removed exactly when, at its turn in (area, -face_id)
+    order, one of its edges still has more than two faces; only the faces of
+    initially over-shared edges can ever be removed, and a face's turn depends only
+    on smaller faces sharing such an edge. So the work runs in rounds: every
+    undecided face that is the smallest undecided face on all of its over-shared
+    edges is decided at once (no two of them share an edge), then edge counts are
+    refreshed. Each round is a few joins over the over-shared edges only, with its
+    state cut from the lineage by ``checkpoint`` (a reliable checkpoint by default).
+    """
+    from fundscope.session import materialize
+
+    cut = checkpoint or materialize
+    fa = with_area(face_points(vertices, faces)).select("mesh_id", "face_id", "v0", "v1", "v2", "area")
+    e = _edges(fa)
+    wide = e.groupBy("mesh_id", "e0", "e1").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 2)
+    key = F.struct(F.col("area"), (-F.col("face_id")).alias("nf"))
+    edges = cut(e.join(wide.select("mesh_id", "e0", "e1"), ["mesh_id", "e0", "e1"]).select(
+        "mesh_id", "e0", "e1", "face_id", key.alias("k")
+    ))
+    # status: 0 undecided, 1 removed, 2 kept
+    state = cut(edges.select("mesh_id", "face_id", "k").distinct().withColumn("status", F.lit(0)))
+    while state.where(F.col("status") == 0).limit(1).count() > 0:
+        es = edges.join(state.select("mesh_id", "face_id", "status"), ["mesh_id", "face_id"])
+        per_edge = es.groupBy("mesh_id", "e0", "e1").agg(
+            F.sum(F.when(F.col("status") != 1, 1).otherwise(0)).alias("live"),
+            F.min(F.when(F.col("status") == 0, F.col("k"))).alias("first"),
+        )
+        mine = es.where(F.col("status") == 0).join(per_edge, ["mesh_id", "e0", "e1"])
+        verdict = mine.groupBy("mesh_id", "face_id").agg(
+            F.bool_and(F.col("first") == F.col("k")).alias("ready"),
+            F.bool_or(F.col("live") > 2).alias("crowded"),
+        ).where(F.col("ready"))
+        decided = verdict.select("mesh_id", "face_id", F.when(F.col("crowded"), 1).otherwise(2).alias("new"))
+        state = cut(
+            state.join(decided, ["mesh_id", "face_id"], "left")
+            .select("mesh_id", "face_id", "k", F.coalesce("new", "status").alias("status"))
+        )
+    removed = state.where(F.col("status") == 1).select("mesh_id", "face_id")
+    return faces.join(removed, ["mesh_id", "face_id"], "left_anti")

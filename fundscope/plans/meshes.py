@@ -52,6 +52,13 @@ def prune_non_manifold(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.prune_non_manifold(v, f)
 
 
+def prune_non_manifold_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faces left after removing the smallest offending face one at a time until no
+    edge has more than two faces."""
+    v, f = _vf(spark, data_dir)
+    return geo.prune_non_manifold_iterative(v, f)
+
+
 def vertex_normals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit vertex normals from the area-weighted sum of adjacent face normals."""
     v, f = _vf(spark, data_dir)

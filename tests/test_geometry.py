@@ -176,3 +176,44 @@ def test_sample_per_mesh_bounds(spark):
     df = spark.createDataFrame([(m, i) for m in (1, 2) for i in range(10 if m == 1 else 3)], "mesh_id bigint, k bigint")
     got = geo.sample_per_mesh(df, ["k"], n=4, seed=3).groupBy("mesh_id").count().collect()
     assert {r.mesh_id: r["count"] for r in got} == {1: 4, 2: 3}
+
+
+def _sequential_prune(faces, p):
+    remaining = {(m, fid): (a, b, c) for m, fid, a, b, c in faces}
+
+    def edges_of(t):
+        a, b, c = t
+        return {tuple(sorted(x)) for x in ((a, b), (b, c), (c, a)) if x[0] != x[1]}
+
+    while True:
+        count = {}
+        for (m, fid), t in remaining.items():
+            for e in edges_of(t):
+                count[(m, e)] = count.get((m, e), 0) + 1
+        bad = [(m, fid) for (m, fid), t in remaining.items() if any(count[(m, e)] > 2 for e in edges_of(t))]
+        if not bad:
+            return set(remaining)
+        # least area first, ties to the greatest face_id; one face per mesh per step is
+        # equivalent to one face globally because meshes are independent
+        m, fid = min(bad, key=lambda k: (_area(p, k[0], *remaining[k]), -k[1]))
+        del remaining[(m, fid)]
+
+
+def test_prune_iterative_matches_sequential(spark, mesh):
+    v, f = mesh
+    got = {(r.mesh_id, r.face_id) for r in geo.prune_non_manifold_iterative(v, f).collect()}
+    exp = _sequential_prune(_faces(), _pos())
+    assert got == exp
+    one_pass = {(r.mesh_id, r.face_id) for r in geo.prune_non_manifold(v, f).collect()}
+    assert one_pass <= got
+
+
+def test_prune_iterative_on_a_fan(spark):
+    # five faces on edge {0,1} with distinct areas, plus one face sharing edge {0,2}
+    verts = [(0, 0.0, 0.0, 0.0), (1, 1.0, 0.0, 0.0)] + [(i, 0.5, float(i), float(i % 2)) for i in range(2, 7)]
+    fcs = [(i - 2, 0, 1, i) for i in range(2, 7)] + [(9, 0, 2, 5)]
+    v = spark.createDataFrame([(3, *t) for t in verts], "mesh_id bigint, vertex_id bigint, x double, y double, z double")
+    f = spark.createDataFrame([(3, *t) for t in fcs], FSCHEMA)
+    p = {(3, i): np.array([x, y, z]) for i, x, y, z in verts}
+    got = {(r.mesh_id, r.face_id) for r in geo.prune_non_manifold_iterative(v, f).collect()}
+    assert got == _sequential_prune([(3, *t) for t in fcs], p)
