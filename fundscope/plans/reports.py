@@ -576,7 +576,7 @@ j AS (
     AND r.raised_amount_usd IS NOT NULL AND r.raised_amount_usd > 0
 ),
 g AS (
-  SELECT year, country, count(*) AS deals, sum(raised_amount_usd) AS raised_usd,
+  SELECT year, country, count(*) AS deals, CAST(sum(raised_amount_usd) AS DECIMAL(34,4)) AS raised_usd,
          CAST(sum(raised_amount_usd) / count(*) AS DOUBLE) AS avg_raised
   FROM j GROUP BY year, country
 )
@@ -587,7 +587,7 @@ ORDER BY year, raised_usd DESC, country
 
 RAISED_BY_YEAR_SQL = f"""
 WITH r AS ({ROUNDS_ONCE_SQL})
-SELECT CAST(year(funded_at) AS INTEGER) AS year, sum(raised_amount_usd) AS raised_usd
+SELECT CAST(year(funded_at) AS INTEGER) AS year, CAST(sum(raised_amount_usd) AS DECIMAL(34,4)) AS raised_usd
 FROM r GROUP BY 1 ORDER BY 1 NULLS LAST
 """
 
@@ -602,7 +602,7 @@ FROM r GROUP BY 1 ORDER BY n DESC, funding_round_type NULLS LAST
 COMPANY_FUNDING_SQL = f"""
 WITH o AS ({CURRENT_OBJECTS_SQL}), r AS ({ROUNDS_ONCE_SQL})
 SELECT o.id AS entity_id, any_value(o.name) AS name, any_value(o.country_code) AS country_code,
-       sum(r.raised_amount_usd) AS total_raised_usd, count(*) AS rounds_count, max(r.funded_at) AS last_round_at
+       CAST(sum(r.raised_amount_usd) AS DECIMAL(34,4)) AS total_raised_usd, count(*) AS rounds_count, max(r.funded_at) AS last_round_at
 FROM r JOIN o
   ON lower(replace(trim(r.object_id, ' '), chr(160), '')) = lower(replace(trim(o.id, ' '), chr(160), ''))
 GROUP BY o.id
@@ -637,7 +637,7 @@ FROM d LEFT JOIN by_id a ON a.k = d.investor_id
 
 COUNTRIES_RAISED_SQL = f"""
 WITH o AS ({CURRENT_OBJECTS_SQL}), r AS ({ROUNDS_ONCE_SQL})
-SELECT coalesce(nullif(o.country_code, ''), 'UNK') AS country, sum(r.raised_amount_usd) AS raised_usd
+SELECT coalesce(nullif(o.country_code, ''), 'UNK') AS country, CAST(sum(r.raised_amount_usd) AS DECIMAL(34,4)) AS raised_usd
 FROM r JOIN investments i ON i.funding_round_id = r.funding_round_id
        JOIN o ON (r.object_id = o.id OR r.object_id = o.entity_id)
 WHERE r.funded_at BETWEEN DATE '2005-01-01' AND DATE '2015-12-31'
@@ -648,7 +648,7 @@ TOP_ACQUIRERS_SQL = f"""
 WITH o AS ({CURRENT_OBJECTS_SQL}),
 a AS (SELECT * FROM acquisitions QUALIFY row_number() OVER (PARTITION BY id ORDER BY id) = 1)
 SELECT coalesce(nullif(b.name, ''), nullif(b.permalink, ''), b.entity_id) AS buyer,
-       count(*) AS deals, sum(a.price_amount) AS total_price
+       count(*) AS deals, CAST(sum(a.price_amount) AS DECIMAL(34,4)) AS total_price
 FROM a JOIN o b ON b.entity_id = a.acquiring_object_id
        JOIN o t ON t.entity_id = a.acquired_object_id
 GROUP BY 1 ORDER BY deals DESC, buyer LIMIT 20
@@ -685,7 +685,7 @@ j AS (
   SELECT DISTINCT r.id, coalesce(nullif(o.country_code, ''), 'UNK') AS country, r.raised_amount_usd
   FROM r JOIN o ON (r.object_id = o.id OR r.object_id = o.entity_id)
 )
-SELECT country, sum(raised_amount_usd) AS raised_usd FROM j
+SELECT country, CAST(sum(raised_amount_usd) AS DECIMAL(34,4)) AS raised_usd FROM j
 GROUP BY 1 ORDER BY raised_usd DESC NULLS LAST, country LIMIT 20
 """
 
