@@ -15,7 +15,8 @@ Design for scale:
 - the previous sample of a series, needed for counter resets, comes from a window
   partitioned by ``(series, time chunk)``, with the last sample of the previous chunk
   carried over by a join, so no task ever holds a whole series;
-- grid bounds are scalar subqueries, not driver-side collects.
+- default grid bounds are two scalars from one aggregate over ``ts``; the plans
+  use them as literals.
 """
 
 from __future__ import annotations
@@ -83,16 +84,19 @@ class Grid:
 
 
 def grid(samples: DataFrame, start=None, end=None, step: int = 60) -> Grid:
-    """A step grid; missing bounds default to the first and last whole minute in the data."""
+    """A step grid; missing bounds default to the first and last whole minute in the data.
+
+    Default bounds come from one aggregate over the ``ts`` column (two scalars), so
+    every later use in the plan is a literal rather than a repeated subquery.
+    """
     minute = 60 * US
-    if start is None:
-        start_us = samples.select(F.ceil(F.min(ts_us()) / minute).cast("long") * minute).scalar()
-    else:
-        start_us = _to_us(start)
-    if end is None:
-        end_us = samples.select(F.floor(F.max(ts_us()) / minute).cast("long") * minute).scalar()
-    else:
-        end_us = _to_us(end)
+    if start is None or end is None:
+        b = samples.agg(F.min(ts_us()).alias("lo"), F.max(ts_us()).alias("hi")).first()
+        lo, hi = b["lo"], b["hi"]
+        if lo is None:
+            lo = hi = 0
+    start_us = F.lit(-(-lo // minute) * minute) if start is None else _to_us(start)
+    end_us = F.lit((hi // minute) * minute) if end is None else _to_us(end)
     step_us = F.lit(int(step * US))
     last = F.floor((end_us - start_us) / step_us).cast("long")
     return Grid(start_us, step_us, last)
@@ -137,29 +141,29 @@ def instant(samples: DataFrame, g: Grid, lookback: int = 300, keep: list[str] |
 
 
 def with_previous(samples: DataFrame, window: int, chunk: int = 3600) -> DataFrame:
-    """Each distinct sample with the previous sample of its series (``pt``, ``pv``),
-    when that one is at most ``window`` seconds older.
-
-    ``lag`` runs per ``(series, chunk)`` of time; the first sample of a chunk takes
-    the last sample of the previous chunk through a join. With chunks at least as
-    long as the window, no relevant predecessor is missed.
+    """Each distinct sample with the previous sample of its series (``pt``, ``pv``)
+    when that one is less than ``window`` seconds before the sample's chunk starts
+    or inside the chunk; older predecessors cannot form a pair inside any window.
+
+    Time is cut into chunks of ``chunk`` seconds (at least ``window``). Samples in
+    the last ``window`` seconds of a chunk are also copied into the next chunk as
+    carry rows, so one shuffle by ``(series, chunk)`` and one ``lag`` give every
+    relevant predecessor, and no task ever holds a whole series. Repeated rows are
+    dropped inside the same partitioning.
     """
     ch = int(max(chunk, window) * US)
-    s = distinct_samples(samples).select(*SERIES, ts_us().alias("t"), "value")
-    s = s.withColumn("c", F.floor(F.col("t") / F.lit(ch)).cast("long"))
+    w_us = int(window * US)
+    s = samples.select(*SERIES, ts_us().alias("t"), "value")
+    c = F.floor(F.col("t") / F.lit(ch)).cast("long")
+    near_next = F.col("t") > (c + 1) * F.lit(ch) - F.lit(w_us)
+    own = F.struct(c.alias("c"), F.lit(False).alias("carry"))
+    copy = F.struct((c + 1).alias("c"), F.lit(True).alias("carry"))
+    s = s.select(*SERIES, "t", "value", F.explode(F.when(near_next, F.array(own, copy)).otherwise(F.array(own))).alias("x"))
+    s = s.select(*SERIES, "t", "value", "x.c", "x.carry")
+    s = s.repartition(*SERIES, "c").dropDuplicates([*SERIES, "c", "t"])
     w = Window.partitionBy(*SERIES, "c").orderBy("t")
     s = s.withColumn("pt", F.lag("t").over(w)).withColumn("pv", F.lag("value").over(w))
-    tails = s.groupBy(*SERIES, "c").agg(F.max_by(F.struct(F.col("t").alias("ct"), F.col("value").alias("cv")), "t").alias("r"))
-    tails = tails.select(*SERIES, (F.col("c") + 1).alias("c"), "r.ct", "r.cv")
-    s = s.join(tails, SERIES + ["c"], "left")
-    s = s.select(
-        *SERIES,
-        "t",
-        "value",
-        F.coalesce("pt", "ct").alias("pt"),
-        F.when(F.col("pt").isNull(), F.col("cv")).otherwise(F.col("pv")).alias("pv"),
-    )
-    return s
+    return s.where(~F.col("carry")).select(*SERIES, "t", "value", "pt", "pv")
 
 
 def rate(samples: DataFrame, g: Grid, window: int = 60) -> DataFrame:
