@@ -21,19 +21,30 @@ def share_of_total(df: DataFrame, value: str, out: str = "share_pct") -> DataFra
 def histogram(values: DataFrame, col: str, bins: int = 30) -> DataFrame:
     """Equal-width histogram from the least to the greatest value (widened by +-0.5
     when they are equal); the last bin also holds the maximum; empty bins are kept;
-    no rows when there are no values."""
-    v = values.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    b = v.agg(F.min("v").alias("lo0"), F.max("v").alias("hi0"), F.count(F.lit(1)).alias("n")).where(F.col("n") > 0)
-    b = b.select(
-        F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
-        F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"),
-    ).withColumn("w", (F.col("hi") - F.col("lo")) / bins)
-    lo, w = b.select("lo").scalar(), b.select("w").scalar()
-    idx = F.least(F.floor((F.col("v") - lo) / w).cast("int"), F.lit(bins - 1))
-    counts = v.groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
-    edges = b.select(F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"), "lo", "w")
-    edges = edges.select("bin", (F.col("lo") + F.col("bin") * F.col("w")).alias("bin_start"),
-                         (F.col("lo") + (F.col("bin") + 1) * F.col("w")).alias("bin_end"))
+    no rows when there are no values.
+
+    Values are first folded to (value, count) with map-side partial aggregation and
+    checkpointed, so the bounds and the bin counts read that small table instead of
+    recomputing the input twice.
+    """
+    from fundscope.session import materialize
+
+    vc = materialize(
+        values.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
+        .groupBy("v").agg(F.count(F.lit(1)).alias("m"))
+    )
+    b = vc.agg(F.min("v").alias("lo0"), F.max("v").alias("hi0")).first()
+    if b["lo0"] is None:
+        return vc.sparkSession.createDataFrame([], "bin int, bin_start double, bin_end double, count bigint")
+    lo, hi = float(b["lo0"]), float(b["hi0"])
+    if lo == hi:
+        lo, hi = lo - 0.5, hi + 0.5
+    w = (hi - lo) / bins
+    idx = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(w)).cast("int"), F.lit(bins - 1))
+    counts = vc.groupBy(idx.alias("bin")).agg(F.sum("m").alias("count"))
+    edges = vc.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
+    edges = edges.select("bin", (F.lit(lo) + F.col("bin") * F.lit(w)).alias("bin_start"),
+                         (F.lit(lo) + (F.col("bin") + 1) * F.lit(w)).alias("bin_end"))
     return edges.join(counts, "bin", "left").select(
         "bin", "bin_start", "bin_end", F.coalesce("count", F.lit(0)).cast("bigint").alias("count")
     ).orderBy("bin")

@@ -21,14 +21,17 @@ from fundscope.plans.reports import (
     round_sizes_frame,
     top_investors_by_year_frame,
 )
+from fundscope.session import materialize
 from fundscope.sources.tables import Tables
 
 QUANTILE_PROBS = [0.05, 0.25, 0.5, 0.75, 0.95, 0.98]
 
 
 def _leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country-year leaders, checkpointed: the chart jobs read them more than once and
+    the table is small (at most n rows per year)."""
     t = Tables(spark, data_dir)
-    return country_year_leaders_frame(t.objects, t.funding_rounds)
+    return materialize(country_year_leaders_frame(t.objects, t.funding_rounds))
 
 
 def investor_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +63,8 @@ def investor_year_series(spark: SparkSession, data_dir: str, k: int = 5) -> Data
 def winsorized_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country-year leaders with the bubble size capped at the 95th percentile of raised USD."""
     rows = _leaders(spark, data_dir)
-    p95 = rows.select(stats.small_quantile(F.col("raised_usd").cast("double"), 0.95)).scalar()
-    return rows.withColumn("size_val", F.least(F.col("raised_usd").cast("double"), p95))
+    p95 = rows.select(stats.small_quantile(F.col("raised_usd").cast("double"), 0.95)).first()[0]
+    return rows.withColumn("size_val", F.least(F.col("raised_usd").cast("double"), F.lit(p95).cast("double")))
 
 
 def robust_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
