@@ -106,3 +106,12 @@ def test_either_key_join_equals_or_join(spark, data_root):
     o = objects.select(F.col("id").alias("oid"), "entity_id")
     orjoin = rounds.join(o, (rounds["object_id"] == o["oid"]) | (rounds["object_id"] == o["entity_id"])).select(rounds["id"], "oid")
     assert sorted(map(tuple, exploded.collect())) == sorted(map(tuple, orjoin.collect()))
+
+
+def test_job_registry_and_cli(spark, data_root, capsys):
+    from fundscope.__main__ import main
+    from fundscope.jobs import JOBS
+
+    assert len(JOBS) > 100
+    main(["round_stats_by_year", os.path.join(data_root, "sf0.001"), "--show", "3"])
+    assert "rounds_cnt" in capsys.readouterr().out
