@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundscope.operators.relational import current_objects, once_per_id
+from fundscope.plans.reports import CURRENT_OBJECTS_SQL, ROUNDS_ONCE_SQL
 from fundscope.plans.views import top_investors_frame
 from fundscope.sources.tables import ALL_TABLES, Tables
 
@@ -125,3 +126,16 @@ SELECT
   (SELECT count(*) FROM investments i
     WHERE NOT EXISTS (SELECT 1 FROM funding_rounds r WHERE r.funding_round_id = i.funding_round_id)) AS bad_invest_round
 """
+
+# Reference SQL (DuckDB) for the missing-value and join-coverage checks.
+NULL_COUNTS_SQL = f"""
+WITH o AS ({CURRENT_OBJECTS_SQL})
+SELECT CAST(sum(CASE WHEN founded_at IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_founded_at,
+       CAST(sum(CASE WHEN funding_total_usd IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_funding_total_usd
+FROM o
+"""
+
+JOIN_COVERAGE_SQL = f"""
+WITH o AS ({CURRENT_OBJECTS_SQL}), r AS ({ROUNDS_ONCE_SQL})
+SELECT count(*) AS join_rows_now FROM r JOIN o ON o.entity_id = r.object_id
+"""

@@ -695,3 +695,159 @@ SELECT r.funded_at, o.name, r.funding_round_type, r.raised_amount_usd
 FROM r JOIN o ON o.entity_id = trim(r.object_id, ' ')
 ORDER BY r.funded_at DESC NULLS FIRST, r.id, o.id LIMIT 20
 """
+
+ROUND_STATS_BY_YEAR_SQL = f"""
+WITH r AS ({ROUNDS_ONCE_SQL})
+SELECT CAST(year(funded_at) AS INTEGER) AS year, count(*) AS rounds_cnt,
+       CAST(round(avg(raised_amount_usd), 8) AS DECIMAL(28,8)) AS avg_raised_usd,
+       min(raised_amount_usd) AS min_raised_usd, max(raised_amount_usd) AS max_raised_usd
+FROM r GROUP BY 1 ORDER BY 1 NULLS LAST
+"""
+
+AVG_ROUND_BY_TYPE_SQL = f"""
+WITH r AS ({ROUNDS_ONCE_SQL})
+SELECT funding_round_type, count(*) AS rounds_cnt,
+       CAST(round(avg(raised_amount_usd), 8) AS DECIMAL(28,8)) AS avg_usd
+FROM r GROUP BY 1 ORDER BY avg_usd DESC NULLS LAST, funding_round_type NULLS LAST
+"""
+
+TOP_ROUND_TYPES_SQL = f"""
+WITH r AS ({ROUNDS_ONCE_SQL})
+SELECT funding_round_type, CAST(sum(raised_amount_usd) AS DECIMAL(34,4)) AS raised_usd
+FROM r GROUP BY 1 ORDER BY raised_usd DESC NULLS LAST, funding_round_type NULLS LAST
+"""
+
+RECENT_OBJECTS_SQL = f"""
+WITH o AS ({CURRENT_OBJECTS_SQL})
+SELECT name, country_code, updated_at FROM o WHERE country_code = 'USA'
+ORDER BY updated_at DESC NULLS FIRST, id LIMIT 20
+"""
+
+TOP_CITIES_SQL = f"""
+WITH o AS ({CURRENT_OBJECTS_SQL})
+SELECT city, count(*) AS companies FROM o WHERE city IS NOT NULL AND city <> ''
+GROUP BY city ORDER BY companies DESC, city LIMIT 10
+"""
+
+DERIVED_FOUNDED_SQL = f"""
+WITH o AS ({CURRENT_OBJECTS_SQL})
+SELECT *, coalesce(founded_at, least(
+    nullif(first_milestone_at, DATE '1900-01-01'),
+    nullif(first_funding_at, DATE '1900-01-01'),
+    nullif(CAST(created_at AS DATE), DATE '1900-01-01'))) AS derived_founded_at
+FROM o
+"""
+
+YOUNGEST_COMPANIES_SQL = f"""
+WITH d AS ({DERIVED_FOUNDED_SQL})
+SELECT name, derived_founded_at, country_code FROM d WHERE derived_founded_at IS NOT NULL
+ORDER BY derived_founded_at DESC, id LIMIT 20
+"""
+
+MISSING_FOUNDED_SHARE_SQL = f"""
+WITH d AS ({DERIVED_FOUNDED_SQL})
+SELECT count(*) AS n,
+       CASE WHEN count(*) > 0 THEN CAST(count(*) FILTER (WHERE founded_at IS NULL) AS DOUBLE) / count(*) END AS missing_share,
+       CASE WHEN count(*) > 0 THEN CAST(count(*) FILTER (WHERE derived_founded_at IS NULL) AS DOUBLE) / count(*) END
+         AS missing_after_derivation_share
+FROM d WHERE starts_with(id, 'c:')
+"""
+
+AVG_ROUND_BY_COUNTRY_SQL = f"""
+WITH o AS ({CURRENT_OBJECTS_SQL}), r AS ({ROUNDS_ONCE_SQL})
+SELECT o.country_code, count(*) AS rounds_cnt,
+       CAST(round(avg(r.raised_amount_usd), 8) AS DECIMAL(28,8)) AS avg_raised_usd
+FROM r JOIN o ON o.entity_id = trim(r.object_id, ' ')
+GROUP BY 1 ORDER BY avg_raised_usd DESC NULLS LAST, country_code NULLS LAST LIMIT 20
+"""
+
+SERIAL_FUNDRAISERS_SQL = f"""
+WITH o AS ({CURRENT_OBJECTS_SQL}), r AS ({ROUNDS_ONCE_SQL})
+SELECT o.name, count(*) AS rounds_cnt, CAST(sum(r.raised_amount_usd) AS DECIMAL(34,4)) AS total_raised_usd
+FROM r JOIN o ON o.entity_id = trim(r.object_id, ' ')
+GROUP BY o.name HAVING count(*) > 5
+ORDER BY total_raised_usd DESC NULLS LAST, o.name NULLS LAST LIMIT 20
+"""
+
+TOP_BUYERS_SQL = f"""
+WITH o AS ({CURRENT_OBJECTS_SQL}),
+a AS (SELECT * FROM acquisitions QUALIFY row_number() OVER (PARTITION BY id ORDER BY id) = 1)
+SELECT coalesce(nullif(b.name, ''), b.id) AS buyer, count(*) AS deals
+FROM a JOIN o b ON b.id = a.acquiring_object_id JOIN o t ON t.id = a.acquired_object_id
+GROUP BY 1 ORDER BY deals DESC, buyer LIMIT 10
+"""
+
+TOP_ACQUIRERS_NORMALIZED_SQL = f"""
+WITH o AS ({CURRENT_OBJECTS_SQL}),
+a AS (SELECT * FROM acquisitions QUALIFY row_number() OVER (PARTITION BY id ORDER BY id) = 1)
+SELECT coalesce(nullif(b.name, ''), nullif(b.permalink, ''), b.id) AS buyer,
+       count(*) AS deals, CAST(sum(a.price_amount) AS DECIMAL(34,4)) AS total_price
+FROM a JOIN o b ON lower(replace(b.id, chr(160), '')) = lower(replace(trim(a.acquiring_object_id, ' '), chr(160), ''))
+       JOIN o t ON lower(replace(t.id, chr(160), '')) = lower(replace(trim(a.acquired_object_id, ' '), chr(160), ''))
+GROUP BY 1 ORDER BY deals DESC, buyer LIMIT 20
+"""
+
+IPO_PROCEEDS_SQL = f"""
+WITH o AS ({CURRENT_OBJECTS_SQL}),
+i AS (SELECT * FROM ipos QUALIFY row_number() OVER (PARTITION BY id ORDER BY id) = 1)
+SELECT CAST(year(CAST(i.public_at AS DATE)) AS INTEGER) AS year, o.country_code, count(*) AS ipo_count,
+       CAST(sum(i.raised_amount) AS DECIMAL(34,4)) AS raised_local_sum
+FROM i JOIN o ON o.entity_id = i.object_id
+WHERE regexp_full_match(i.public_at, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+GROUP BY 1, 2 ORDER BY year, ipo_count DESC, country_code NULLS LAST
+"""
+
+FUNDING_VS_ACQUISITIONS_SQL = f"""
+WITH o AS ({CURRENT_OBJECTS_SQL}), r AS ({ROUNDS_ONCE_SQL}),
+a AS (SELECT * FROM acquisitions QUALIFY row_number() OVER (PARTITION BY id ORDER BY id) = 1),
+f AS (
+  SELECT o.id, coalesce(nullif(any_value(o.name), ''), o.id) AS company_name, sum(r.raised_amount_usd) AS total_raised
+  FROM r JOIN o ON (r.object_id = o.id OR r.object_id = o.entity_id)
+  GROUP BY o.id HAVING sum(r.raised_amount_usd) > 0
+),
+t AS (
+  SELECT a.acquired_object_id AS id, count(*) AS n FROM a
+  WHERE EXISTS (SELECT 1 FROM o WHERE o.id = a.acquiring_object_id) GROUP BY 1
+)
+SELECT f.company_name, CAST(f.total_raised AS DECIMAL(34,4)) AS total_raised, coalesce(t.n, 0) AS acquisitions_as_target
+FROM f LEFT JOIN t ON t.id = f.id
+"""
+
+INVESTOR_ACTIVITY_BY_YEAR_SQL = f"""
+WITH r AS ({ROUNDS_ONCE_SQL})
+SELECT CAST(year(r.funded_at) AS INTEGER) AS year, {NORM_ID_DUCKDB.format(x="i.investor_object_id")} AS investor_id,
+       count(*) AS deals
+FROM investments i JOIN r ON r.funding_round_id = i.funding_round_id
+GROUP BY 1, 2 ORDER BY year NULLS LAST, deals DESC, investor_id NULLS LAST
+"""
+
+TOP_INVESTORS_BY_YEAR_SQL = f"""
+WITH o AS ({CURRENT_OBJECTS_SQL}), r AS ({ROUNDS_ONCE_SQL}),
+j AS (SELECT i.investor_object_id, r.funded_at, r.raised_amount_usd
+      FROM investments i JOIN r ON r.funding_round_id = i.funding_round_id),
+top AS (SELECT investor_object_id FROM j GROUP BY 1 ORDER BY count(*) DESC, investor_object_id NULLS LAST LIMIT 5)
+SELECT CAST(year(j.funded_at) AS INTEGER) AS year, coalesce(nullif(o.name, ''), o.id) AS investor,
+       CAST(sum(j.raised_amount_usd) AS DECIMAL(34,4)) AS raised_usd
+FROM j JOIN top ON top.investor_object_id = j.investor_object_id
+       JOIN o ON o.id = j.investor_object_id
+GROUP BY 1, 2 ORDER BY year NULLS LAST, raised_usd DESC NULLS FIRST, investor
+"""
+
+ROUND_SIZES_SQL = f"""
+WITH o AS ({CURRENT_OBJECTS_SQL}), r AS ({ROUNDS_ONCE_SQL})
+SELECT r.raised_amount_usd
+FROM r JOIN investments i ON i.funding_round_id = r.funding_round_id
+       JOIN o ON (r.object_id = o.id OR r.object_id = o.entity_id)
+WHERE r.funding_round_type ILIKE 'series_a' AND r.raised_amount_usd > 0 AND o.country_code = 'USA'
+"""
+
+TOP_FUNDED_COMPANIES_SQL = f"""
+WITH c AS ({COMPANY_FUNDING_SQL})
+SELECT name, total_raised_usd, rounds_count, last_round_at FROM c
+ORDER BY total_raised_usd DESC NULLS LAST, entity_id LIMIT 20
+"""
+
+INVESTOR_LEADERBOARD_SQL = f"""
+WITH t AS ({TOP_INVESTORS_SQL})
+SELECT investor_id, investor_name, deals FROM t ORDER BY deals DESC, investor_id NULLS LAST LIMIT 20
+"""
