@@ -163,3 +163,19 @@ def profile_columns(df: DataFrame) -> DataFrame:
     out = a.select(F.inline(rows))
     width = F.least(F.greatest(F.lit(10), F.floor(0.9 * F.col("max_len")).cast("int")), F.lit(60))
     return out.select("column_name", "ordinal", F.col("max_len").cast("int").alias("max_len"), width.cast("int").alias("width"), "numeric")
+
+
+def winsorize(df: DataFrame, col: str, upper: float = 0.95, out: str = "size_val") -> DataFrame:
+    """Adds ``out`` = least(col, its ``upper`` linear quantile over all rows), as double.
+    The quantile is one aggregate collected as a scalar; use on bounded inputs."""
+    q = df.select(F.percentile(F.col(col).cast("double"), F.lit(upper))).first()[0]
+    return df.withColumn(out, F.least(F.col(col).cast("double"), F.lit(q).cast("double")))
+
+
+def series_by_group(df: DataFrame, group: str, x: str, y: str, out: str = "points") -> DataFrame:
+    """One x-ordered array of (x, y) per group (NULL x last); each group holds one point
+    per x value, so use where x has few values per group (years, steps)."""
+    pts = df.groupBy(group).agg(
+        F.sort_array(F.collect_list(F.struct(F.col(x).isNull().alias("__nx"), F.col(x).alias(x), F.col(y).alias(y)))).alias("__p")
+    )
+    return pts.select(group, F.transform("__p", lambda p: F.struct(p[x].alias(x), p[y].alias(y))).alias(out))

@@ -236,3 +236,40 @@ def band(value: Column, thresholds: list[tuple[float, str]], base: str) -> Colum
     for limit, name in sorted(thresholds):
         expr = F.when(value >= limit, F.lit(name)).otherwise(expr)
     return F.when(value.isNotNull(), expr)
+
+
+def combine(a: DataFrame, b: DataFrame, op: str, keys: list[str] | None = None) -> DataFrame:
+    """Binary arithmetic between two instant or rate vectors whose label texts are
+    equal (the metric name is ignored); unmatched series drop out, and a division by
+    zero gives no row. Inputs carry ``labels, k, value``; output ``labels, k, value``."""
+    keys = keys or ["labels", "k"]
+    x = a.select(*keys, F.col("value").alias("__a"))
+    y = b.select(*keys, F.col("value").alias("__b"))
+    j = x.join(y, keys)
+    ops = {"+": F.col("__a") + F.col("__b"), "-": F.col("__a") - F.col("__b"), "*": F.col("__a") * F.col("__b")}
+    if op == "/":
+        j = j.where(F.col("__b") != 0)
+        val = F.col("__a") / F.col("__b")
+    else:
+        val = ops[op]
+    return j.select(*keys, val.alias("value"))
+
+
+def aggregate_series(v: DataFrame, fn: str = "sum", by: list[str] | None = None) -> DataFrame:
+    """``sum``, ``avg``, ``max`` or ``min`` across series at each step, overall or by
+    label names; output ``k``, the label columns and ``value``."""
+    by = by or []
+    f = {"sum": F.sum, "avg": F.avg, "max": F.max, "min": F.min}[fn]
+    return v.groupBy("k", *[label(n).alias(n) for n in by]).agg(f("value").alias("value"))
+
+
+def or_default(v: DataFrame, g: Grid, samples: DataFrame, value: float = 0.0) -> DataFrame:
+    """A one-series vector (``k, value``) with ``value`` at every grid step it lacks."""
+    return g.steps(samples).join(v.select("k", "value"), "k", "left").select(
+        "k", "ts", F.coalesce("value", F.lit(float(value))).alias("value")
+    )
+
+
+def age(v: DataFrame, g: Grid, unit: float = 1.0) -> DataFrame:
+    """Evaluation time minus an epoch-seconds gauge, in ``unit`` seconds (never the wall clock)."""
+    return v.withColumn("value", (g.t_us("k") / US - F.col("value")) / unit)

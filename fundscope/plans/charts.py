@@ -53,18 +53,12 @@ def investor_year_series(spark: SparkSession, data_dir: str, k: int = 5) -> Data
     A series holds one point per year, so each group is small."""
     t = Tables(spark, data_dir)
     rows = top_investors_by_year_frame(t.objects, t.funding_rounds, t.investments, k)
-    pts = rows.groupBy("investor").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("year").isNull().alias("nk"), "year", "raised_usd"))).alias("p")
-    )
-    points = F.transform("p", lambda x: F.struct(x["year"].alias("year"), x["raised_usd"].alias("raised_usd")))
-    return pts.select("investor", points.alias("points"))
+    return stats.series_by_group(rows, "investor", "year", "raised_usd")
 
 
 def winsorized_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country-year leaders with the bubble size capped at the 95th percentile of raised USD."""
-    rows = _leaders(spark, data_dir)
-    p95 = rows.select(stats.small_quantile(F.col("raised_usd").cast("double"), 0.95)).first()[0]
-    return rows.withColumn("size_val", F.least(F.col("raised_usd").cast("double"), F.lit(p95).cast("double")))
+    return stats.winsorize(_leaders(spark, data_dir), "raised_usd", 0.95, "size_val")
 
 
 def robust_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

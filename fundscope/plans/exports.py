@@ -46,15 +46,22 @@ CHART_DATASETS = {
 }
 
 
-def chart_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the seven chart datasets (default parameters) as named Parquet outputs and
-    a manifest of their row counts; the manifest is returned."""
-    out = out_dir or new_work_dir(spark, "charts")
+def export_bundle(named: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write each DataFrame as a named Parquet dataset under ``out_dir`` plus a
+    ``_manifest`` of (dataset, row_count) counted from what was written; returns it."""
+    spark = next(iter(named.values())).sparkSession
     counts = []
-    for name, job in CHART_DATASETS.items():
-        path = f"{out}/{name}"
-        job(spark, data_dir).write.mode("overwrite").parquet(path)
+    for name, df in named.items():
+        path = f"{out_dir}/{name}"
+        df.write.mode("overwrite").parquet(path)
         counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("dataset"), "row_count"))
     manifest = reduce(DataFrame.unionByName, counts)
-    manifest.coalesce(1).write.mode("overwrite").parquet(f"{out}/_manifest")
-    return spark.read.parquet(f"{out}/_manifest")
+    manifest.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/_manifest")
+    return spark.read.parquet(f"{out_dir}/_manifest")
+
+
+def chart_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the seven chart datasets (default parameters) as named Parquet outputs and
+    a manifest of their row counts; the manifest is returned."""
+    named = {name: job(spark, data_dir) for name, job in CHART_DATASETS.items()}
+    return export_bundle(named, out_dir or new_work_dir(spark, "charts"))

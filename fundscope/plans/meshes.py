@@ -8,7 +8,6 @@ folder (``spark.checkpoint.dir``) and return the main result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fundscope.operators import geometry as geo
 from fundscope.session import materialize, new_work_dir

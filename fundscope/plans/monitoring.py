@@ -19,11 +19,14 @@ from fundscope.operators.timeseries import (
     SERIES,
     US,
     Grid,
+    age,
+    aggregate_series,
     band,
     distinct_samples,
     grid,
     instant,
     label,
+    or_default,
     rate,
     select_series,
 )
@@ -119,8 +122,8 @@ def latest_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exporter_uptime_frame(s: DataFrame, g: Grid, job: str = "postgres_exporter") -> DataFrame:
     sel = select_series(_metrics(s, ["process_start_time_seconds"]), job=job)
-    v = instant(sel, g)
-    return v.select(label("instance").alias("instance"), "ts", ((_t_sec(g) - F.col("value")) / 60.0).alias("uptime_min"))
+    v = age(instant(sel, g), g, 60.0)
+    return v.select(label("instance").alias("instance"), "ts", F.col("value").alias("uptime_min"))
 
 
 def exporter_uptime(spark: SparkSession, data_dir: str, job: str = "postgres_exporter", start=None, end=None, step: int = 60) -> DataFrame:
@@ -130,8 +133,8 @@ def exporter_uptime(spark: SparkSession, data_dir: str, job: str = "postgres_exp
 
 
 def database_status_frame(s: DataFrame, g: Grid) -> DataFrame:
-    up = instant(_metrics(s, ["pg_up"]), g).groupBy("k").agg(F.max("value").alias("status"))
-    return g.steps(s).join(up, "k", "left").select("ts", F.coalesce("status", F.lit(0.0)).alias("status"))
+    up = aggregate_series(instant(_metrics(s, ["pg_up"]), g), "max")
+    return or_default(up, g, s, 0.0).select("ts", F.col("value").alias("status"))
 
 
 def database_status(spark: SparkSession, data_dir: str, start=None, end=None, step: int = 60) -> DataFrame:

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundscope.functions.keys import (
-    blank_to_null,
     country_or_unknown,
     first_filled,
     iso_date_only,

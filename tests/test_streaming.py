@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from fundscope.operators.timeseries import grid, rate
 from fundscope.streaming.samples import final_latest, run_stream_latest, run_stream_rate, sample_stream

@@ -3,7 +3,6 @@
 import datetime as dt
 import math
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,3 +124,19 @@ def test_instant_matches_brute_force_on_real_samples(spark, real_samples):
                 exp[(key[0], key[1], t)] = v
     gotd = {(r.metric, r.labels, int(r.t // 1_000_000)): r.value for r in got.itertuples()}
     assert gotd == exp
+
+
+def test_combine_default_and_age(spark):
+    from fundscope.operators.timeseries import age, combine, or_default
+
+    a = spark.createDataFrame([('{i="1"}', 0, 6.0), ('{i="1"}', 1, 8.0), ('{i="2"}', 0, 1.0)], "labels string, k long, value double")
+    b = spark.createDataFrame([('{i="1"}', 0, 2.0), ('{i="1"}', 1, 0.0), ('{i="3"}', 0, 1.0)], "labels string, k long, value double")
+    assert [tuple(r) for r in combine(a, b, "/").collect()] == [('{i="1"}', 0, 3.0)]
+    assert sorted(tuple(r) for r in combine(a, b, "-").collect()) == [('{i="1"}', 0, 4.0), ('{i="1"}', 1, 8.0)]
+    s = _samples(spark, [("m", "{}", T0, 1.0), ("m", "{}", T0 + dt.timedelta(seconds=180), 1.0)])
+    g = grid(s, start=T0, end=T0 + dt.timedelta(seconds=180), step=60)
+    filled = or_default(spark.createDataFrame([(1, 5.0)], "k long, value double"), g, s, 0.0)
+    assert [r.value for r in filled.orderBy("k").collect()] == [0.0, 5.0, 0.0, 0.0]
+    epoch = T0.timestamp() - 120
+    aged = age(spark.createDataFrame([(0, epoch)], "k long, value double"), g, 60.0).first()
+    assert aged.value == pytest.approx(2.0)
