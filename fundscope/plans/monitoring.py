@@ -30,6 +30,7 @@ from fundscope.operators.timeseries import (
     rate,
     select_series,
 )
+from fundscope.session import materialize
 from fundscope.sources.tables import Tables
 
 MB = 1024.0 * 1024.0
@@ -52,6 +53,47 @@ def _t_sec(g: Grid) -> Column:
     return g.t_us("k") / US
 
 
+class Vectors:
+    """Instant and rate vectors of one samples table on one grid.
+
+    By default each request computes its vector from the samples, with the metric
+    filter pushed into the scan. A job that needs many measures (the KPI sets)
+    passes ``inst_metrics`` and ``rate_metrics``: those vectors are then computed
+    once over the union of metrics and checkpointed, and every measure filters
+    them, so the samples are scanned and shuffled once per vector instead of once
+    per measure.
+    """
+
+    def __init__(self, samples: DataFrame, g: Grid, inst_metrics: list[str] | Column | None = None,
+                 rate_metrics: dict[int, list[str]] | None = None):
+        self.samples, self.g = samples, g
+        self._inst = None
+        if inst_metrics is not None:
+            pred = inst_metrics if isinstance(inst_metrics, Column) else F.col("metric").isin(inst_metrics)
+            self._inst = materialize(instant(samples.where(pred), g))
+        self._rates = {w: materialize(rate(_metrics(samples, ms), g, w)) for w, ms in (rate_metrics or {}).items()}
+
+    def inst(self, metrics: list[str]) -> DataFrame:
+        if self._inst is not None:
+            return self._inst.where(F.col("metric").isin(metrics))
+        return instant(_metrics(self.samples, metrics), self.g)
+
+    def inst_matching(self, name_regex: str) -> DataFrame:
+        src = self._inst if self._inst is not None else self.samples
+        sel = select_series(src, name_regex=name_regex)
+        return sel if self._inst is not None else instant(sel, self.g)
+
+    def rate(self, metrics: list[str], window: int) -> DataFrame:
+        if window in self._rates:
+            return self._rates[window].where(F.col("metric").isin(metrics))
+        return rate(_metrics(self.samples, metrics), self.g, window)
+
+
+def _vectors(spark: SparkSession, data_dir: str, start, end, step: int) -> Vectors:
+    s = _samples(spark, data_dir)
+    return Vectors(s, grid(s, start, end, step))
+
+
 def labels_text(**cols: Column) -> Column:
     """Canonical label text ``{a="x",b="y"}`` from label columns (NULL ones omitted)."""
 
@@ -120,36 +162,35 @@ def latest_value(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- database measures
 
 
-def exporter_uptime_frame(s: DataFrame, g: Grid, job: str = "postgres_exporter") -> DataFrame:
-    sel = select_series(_metrics(s, ["process_start_time_seconds"]), job=job)
-    v = age(instant(sel, g), g, 60.0)
+def exporter_uptime_frame(vec: Vectors, job: str = "postgres_exporter") -> DataFrame:
+    sel = select_series(vec.inst(["process_start_time_seconds"]), job=job)
+    v = age(sel, vec.g, 60.0)
     return v.select(label("instance").alias("instance"), "ts", F.col("value").alias("uptime_min"))
 
 
 def exporter_uptime(spark: SparkSession, data_dir: str, job: str = "postgres_exporter", start=None, end=None, step: int = 60) -> DataFrame:
     """Minutes since each exporter process of ``job`` started, at every grid step."""
-    s = _samples(spark, data_dir)
-    return exporter_uptime_frame(s, grid(s, start, end, step), job)
+    return exporter_uptime_frame(_vectors(spark, data_dir, start, end, step), job)
 
 
-def database_status_frame(s: DataFrame, g: Grid) -> DataFrame:
-    up = aggregate_series(instant(_metrics(s, ["pg_up"]), g), "max")
-    return or_default(up, g, s, 0.0).select("ts", F.col("value").alias("status"))
+def database_status_frame(vec: Vectors) -> DataFrame:
+    up = aggregate_series(vec.inst(["pg_up"]), "max")
+    return or_default(up, vec.g, vec.samples, 0.0).select("ts", F.col("value").alias("status"))
 
 
 def database_status(spark: SparkSession, data_dir: str, start=None, end=None, step: int = 60) -> DataFrame:
     """Database up status at every step: the greatest pg_up value, 0 when none reports."""
-    s = _samples(spark, data_dir)
-    return database_status_frame(s, grid(s, start, end, step))
+    return database_status_frame(_vectors(spark, data_dir, start, end, step))
 
 
 def _db_filter(df: DataFrame, datname: str | None) -> DataFrame:
     return df if datname is None else df.where(label("datname") == datname)
 
 
-def cache_hit_frame(s: DataFrame, g: Grid, datname: str | None = None) -> DataFrame:
+def cache_hit_frame(vec: Vectors, datname: str | None = None) -> DataFrame:
     hit, read = DB + "blks_hit", DB + "blks_read"
-    r = rate(_db_filter(_metrics(s, [hit, read]), datname), g, 300)
+    g = vec.g
+    r = _db_filter(vec.rate([hit, read], 300), datname)
     p = _pivot(r, ["labels", "k"], {hit: "h", read: "r"}, "rate").where(F.col("h").isNotNull() & F.col("r").isNotNull())
     p = p.where((F.col("h") + F.col("r")) != 0)
     return p.select(
@@ -162,8 +203,7 @@ def cache_hit_frame(s: DataFrame, g: Grid, datname: str | None = None) -> DataFr
 
 def cache_hit_percent(spark: SparkSession, data_dir: str, datname: str | None = None, start=None, end=None, step: int = 60) -> DataFrame:
     """Buffer cache hit percentage per database from five-minute block rates."""
-    s = _samples(spark, data_dir)
-    return cache_hit_frame(s, grid(s, start, end, step), datname)
+    return cache_hit_frame(_vectors(spark, data_dir, start, end, step), datname)
 
 
 THROUGHPUT_RATES = {
@@ -176,16 +216,17 @@ THROUGHPUT_RATES = {
 }
 
 
-def database_throughput_frame(s: DataFrame, g: Grid, datname: str | None = None) -> DataFrame:
+def database_throughput_frame(vec: Vectors, datname: str | None = None) -> DataFrame:
+    g = vec.g
     by_metric = {m: n for n, m in THROUGHPUT_RATES.items()}
     measure = None
     for m, n in by_metric.items():
         cond = F.col("metric") == m
         measure = F.when(cond, F.lit(n)) if measure is None else measure.when(cond, F.lit(n))
-    r = rate(_db_filter(_metrics(s, list(by_metric)), datname), g, 60)
+    r = _db_filter(vec.rate(list(by_metric), 60), datname)
     rates = r.select("labels", measure.alias("measure"), "k", F.col("rate").alias("value"))
     ret, fet = DB + "tup_returned", DB + "tup_fetched"
-    v = instant(_db_filter(_metrics(s, [ret, fet]), datname), g)
+    v = _db_filter(vec.inst([ret, fet]), datname)
     rows = _pivot(v, ["labels", "k"], {ret: "a", fet: "b"}).where(F.col("a").isNotNull() & F.col("b").isNotNull())
     rows = rows.select("labels", F.lit("rows_processed").alias("measure"), "k", (F.col("a") + F.col("b")).alias("value"))
     u = rates.unionByName(rows)
@@ -196,16 +237,15 @@ def database_throughput_frame(s: DataFrame, g: Grid, datname: str | None = None)
 
 def database_throughput(spark: SparkSession, data_dir: str, datname: str | None = None, start=None, end=None, step: int = 60) -> DataFrame:
     """Per-database commit, rollback, tuple, disk-read and cache-hit rates, and rows processed."""
-    s = _samples(spark, data_dir)
-    return database_throughput_frame(s, grid(s, start, end, step), datname)
+    return database_throughput_frame(_vectors(spark, data_dir, start, end, step), datname)
 
 
 # ---------------------------------------------------------------- host measures
 
 
-def host_cpu_frame(s: DataFrame, g: Grid) -> DataFrame:
-    idle = select_series(_metrics(s, ["node_cpu_seconds_total"]), mode="idle")
-    r = rate(idle, g, 60)
+def host_cpu_frame(vec: Vectors) -> DataFrame:
+    g = vec.g
+    r = select_series(vec.rate(["node_cpu_seconds_total"], 60), mode="idle")
     return (
         r.groupBy(label("instance").alias("instance"), "k")
         .agg(F.avg("rate").alias("idle"))
@@ -215,8 +255,7 @@ def host_cpu_frame(s: DataFrame, g: Grid) -> DataFrame:
 
 def host_cpu_percent(spark: SparkSession, data_dir: str, start=None, end=None, step: int = 60) -> DataFrame:
     """Busy CPU percentage per host: 100 minus the average idle rate across its CPUs."""
-    s = _samples(spark, data_dir)
-    return host_cpu_frame(s, grid(s, start, end, step))
+    return host_cpu_frame(_vectors(spark, data_dir, start, end, step))
 
 
 MEMORY = {
@@ -227,8 +266,9 @@ MEMORY = {
 }
 
 
-def _memory(s: DataFrame, g: Grid) -> DataFrame:
-    v = instant(_metrics(s, list(MEMORY)), g)
+def _memory(vec: Vectors) -> DataFrame:
+    g = vec.g
+    v = vec.inst(list(MEMORY))
     p = _pivot(v, ["labels", "k"], MEMORY)
     mem = F.when(F.col("total") != 0, 100.0 * (1.0 - F.col("avail") / F.col("total")))
     swap = F.when(F.col("stotal") != 0, 100.0 * (1.0 - F.col("sfree") / F.col("stotal")))
@@ -237,20 +277,20 @@ def _memory(s: DataFrame, g: Grid) -> DataFrame:
 
 def memory_used_percent(spark: SparkSession, data_dir: str, start=None, end=None, step: int = 60) -> DataFrame:
     """Memory and swap use percentages per host at every step."""
-    s = _samples(spark, data_dir)
-    return _memory(s, grid(s, start, end, step)).where(F.col("mem_pct").isNotNull()).select("instance", "ts", "mem_pct", "swap_pct")
+    m = _memory(_vectors(spark, data_dir, start, end, step))
+    return m.where(F.col("mem_pct").isNotNull()).select("instance", "ts", "mem_pct", "swap_pct")
 
 
 def threshold_bands(spark: SparkSession, data_dir: str, start=None, end=None, step: int = 60) -> DataFrame:
     """Colour band of each host's swap-usage percentage at every step."""
-    s = _samples(spark, data_dir)
-    m = _memory(s, grid(s, start, end, step)).where(F.col("swap_pct").isNotNull())
+    m = _memory(_vectors(spark, data_dir, start, end, step)).where(F.col("swap_pct").isNotNull())
     return m.select("instance", "ts", "swap_pct", band(F.col("swap_pct"), SWAP_BANDS, "green").alias("band"))
 
 
-def disk_used_frame(s: DataFrame, g: Grid) -> DataFrame:
+def disk_used_frame(vec: Vectors) -> DataFrame:
+    g = vec.g
     size, free = "node_filesystem_size_bytes", "node_filesystem_free_bytes"
-    v = instant(_metrics(s, [size, free]), g)
+    v = vec.inst([size, free])
     is_size, is_free = F.col("metric") == size, F.col("metric") == free
     a = v.groupBy(label("instance").alias("instance"), "k").agg(
         F.sum(F.when(is_size, F.col("value"))).alias("S"),
@@ -262,8 +302,7 @@ def disk_used_frame(s: DataFrame, g: Grid) -> DataFrame:
 
 def disk_used_percent(spark: SparkSession, data_dir: str, start=None, end=None, step: int = 60) -> DataFrame:
     """Used share of all filesystems of each host at every step."""
-    s = _samples(spark, data_dir)
-    return disk_used_frame(s, grid(s, start, end, step))
+    return disk_used_frame(_vectors(spark, data_dir, start, end, step))
 
 
 IO_RATES = {
@@ -275,8 +314,8 @@ IO_RATES = {
 }
 
 
-def host_io_frame(s: DataFrame, g: Grid) -> DataFrame:
-    r = rate(_metrics(s, list(IO_RATES)), g, 60)
+def host_io_frame(vec: Vectors) -> DataFrame:
+    r = vec.rate(list(IO_RATES), 60)
     measure, scale = None, None
     for m, (name, div) in IO_RATES.items():
         cond = F.col("metric") == m
@@ -293,15 +332,15 @@ def host_io_frame(s: DataFrame, g: Grid) -> DataFrame:
 
 def host_io_rates(spark: SparkSession, data_dir: str, start=None, end=None, step: int = 60) -> DataFrame:
     """Per-second network and disk throughput (MB) and read operations per host device."""
-    s = _samples(spark, data_dir)
-    return host_io_frame(s, grid(s, start, end, step))
+    return host_io_frame(_vectors(spark, data_dir, start, end, step))
 
 
 # ---------------------------------------------------------------- currency feed
 
 
-def fx_cross_frame(s: DataFrame, g: Grid) -> DataFrame:
-    v = instant(select_series(s, name_regex="fx_rate_usd_.*"), g)
+def fx_cross_frame(vec: Vectors) -> DataFrame:
+    g = vec.g
+    v = vec.inst_matching("fx_rate_usd_.*")
     eur = v.where(F.col("metric") == "fx_rate_usd_eur").select("labels", "k", F.col("value").alias("eur"))
     mean = _fx_mean(v)
     spot = v.where(F.col("metric").isin([f"fx_rate_usd_{c}" for c in CURRENCIES])).select(
@@ -319,8 +358,7 @@ def _fx_mean(v: DataFrame) -> DataFrame:
 
 def fx_cross_rate(spark: SparkSession, data_dir: str, start=None, end=None, step: int = 60) -> DataFrame:
     """Cross rate of each currency against the euro, and the mean of all USD rates, per step."""
-    s = _samples(spark, data_dir)
-    return fx_cross_frame(s, grid(s, start, end, step))
+    return fx_cross_frame(_vectors(spark, data_dir, start, end, step))
 
 
 FEED = {
@@ -332,8 +370,9 @@ FEED = {
 }
 
 
-def fx_feed_frame(s: DataFrame, g: Grid) -> DataFrame:
-    v = instant(_metrics(s, list(FEED)), g)
+def fx_feed_frame(vec: Vectors) -> DataFrame:
+    g = vec.g
+    v = vec.inst(list(FEED))
     v = v.withColumn("instance", label("instance"))
     p = _pivot(v, ["instance", "k"], FEED)
     t = _t_sec(g)
@@ -350,13 +389,12 @@ def fx_feed_frame(s: DataFrame, g: Grid) -> DataFrame:
 
 def fx_feed_health(spark: SparkSession, data_dir: str, start=None, end=None, step: int = 60) -> DataFrame:
     """Currency feed health per step: success flag, data and scrape age, latency, rate count."""
-    s = _samples(spark, data_dir)
-    return fx_feed_frame(s, grid(s, start, end, step))
+    return fx_feed_frame(_vectors(spark, data_dir, start, end, step))
 
 
-def fx_trend_frame(s: DataFrame, g: Grid, window: int = 600) -> DataFrame:
+def fx_trend_frame(vec: Vectors, window: int = 600) -> DataFrame:
     """Ten-minute rate of every USD rate gauge (every fall reads as a reset)."""
-    r = rate(_metrics(s, [f"fx_rate_usd_{c}" for c in CURRENCIES]), g, window)
+    r = vec.rate([f"fx_rate_usd_{c}" for c in CURRENCIES], window)
     return r.select(
         label("instance").alias("instance"),
         F.regexp_extract("metric", "^fx_rate_usd_(.*)$", 1).alias("currency"),
@@ -376,80 +414,101 @@ def _kpi(df: DataFrame, kpi: str, value: str, **lbl: str) -> DataFrame:
     return df.select(F.lit(kpi).alias("kpi"), lab.alias("labels"), "ts", F.col(value).cast("double").alias("value"))
 
 
-def _series_kpi(s: DataFrame, g: Grid, kpi: str, metric: str, scale: float = 1.0, window: int | None = None) -> DataFrame:
-    sel = _metrics(s, [metric])
+def _series_kpi(vec: Vectors, kpi: str, metric: str, scale: float = 1.0, window: int | None = None,
+                keep=None) -> DataFrame:
     if window is None:
-        out = instant(sel, g).withColumn("v", F.col("value") / scale)
+        out = vec.inst([metric]).withColumn("v", F.col("value") / scale)
     else:
-        out = rate(sel, g, window).withColumn("v", F.col("rate") / scale)
+        out = vec.rate([metric], window).withColumn("v", F.col("rate") / scale)
+    if keep is not None:
+        out = keep(out)
     return _kpi(out, kpi, "v")
 
 
+DATABASE_INSTANT = ["process_start_time_seconds", "pg_up", "pg_stat_activity_count", "pg_database_size_bytes",
+                    DB + "tup_returned", DB + "tup_fetched"]
+DATABASE_RATES = {60: list(THROUGHPUT_RATES.values()), 300: [DB + "blks_hit", DB + "blks_read"]}
+
+
 def database_kpis(spark: SparkSession, data_dir: str, database: str | None = None, start=None, end=None, step: int = 60) -> DataFrame:
-    """The 13 database dashboard measures as one (kpi, labels, ts, value) table."""
+    """The 13 database dashboard measures as one (kpi, labels, ts, value) table.
+    The instant and rate vectors are computed once and shared by all measures."""
     s = _samples(spark, data_dir)
-    g = grid(s, start, end, step)
-    sd = _db_filter(s, database)
+    vec = Vectors(s, grid(s, start, end, step), DATABASE_INSTANT, DATABASE_RATES)
+
+    def db(df: DataFrame) -> DataFrame:
+        return _db_filter(df, database)
+
     parts = [
-        _kpi(exporter_uptime_frame(s, g, "postgres_exporter"), "database_uptime_min", "uptime_min", instance="instance"),
-        _kpi(exporter_uptime_frame(s, g, "node_exporter"), "host_exporter_uptime_min", "uptime_min", instance="instance"),
-        _kpi(database_status_frame(s, g), "status", "status"),
-        _series_kpi(sd, g, "connections", "pg_stat_activity_count"),
-        _series_kpi(sd, g, "size_mb", "pg_database_size_bytes", MB),
-        _series_kpi(sd, g, "disk_reads_per_s", DB + "blks_read", window=60),
-        _series_kpi(sd, g, "cache_hits_per_s", DB + "blks_hit", window=60),
-        _kpi(cache_hit_frame(s, g, database), "cache_hit_pct", "hit_pct", datname="datname", instance="instance"),
-        _series_kpi(sd, g, "tup_fetched_per_s", DB + "tup_fetched", window=60),
-        _series_kpi(sd, g, "tup_returned_per_s", DB + "tup_returned", window=60),
-        _series_kpi(sd, g, "commits_per_s", DB + "xact_commit", window=60),
-        _series_kpi(sd, g, "rollbacks_per_s", DB + "xact_rollback", window=60),
+        _kpi(exporter_uptime_frame(vec, "postgres_exporter"), "database_uptime_min", "uptime_min", instance="instance"),
+        _kpi(exporter_uptime_frame(vec, "node_exporter"), "host_exporter_uptime_min", "uptime_min", instance="instance"),
+        _kpi(database_status_frame(vec), "status", "status"),
+        _series_kpi(vec, "connections", "pg_stat_activity_count", keep=db),
+        _series_kpi(vec, "size_mb", "pg_database_size_bytes", MB, keep=db),
+        _series_kpi(vec, "disk_reads_per_s", DB + "blks_read", window=60, keep=db),
+        _series_kpi(vec, "cache_hits_per_s", DB + "blks_hit", window=60, keep=db),
+        _kpi(cache_hit_frame(vec, database), "cache_hit_pct", "hit_pct", datname="datname", instance="instance"),
+        _series_kpi(vec, "tup_fetched_per_s", DB + "tup_fetched", window=60, keep=db),
+        _series_kpi(vec, "tup_returned_per_s", DB + "tup_returned", window=60, keep=db),
+        _series_kpi(vec, "commits_per_s", DB + "xact_commit", window=60, keep=db),
+        _series_kpi(vec, "rollbacks_per_s", DB + "xact_rollback", window=60, keep=db),
     ]
-    rows = database_throughput_frame(s, g, database).where(F.col("measure") == "rows_processed")
+    rows = database_throughput_frame(vec, database).where(F.col("measure") == "rows_processed")
     parts.append(_kpi(rows, "rows_processed", "value", datname="datname", instance="instance"))
     return reduce(DataFrame.unionByName, parts)
 
 
+HOST_INSTANT = ["node_procs_running", "node_load1", "node_time_seconds", "node_boot_time_seconds", *MEMORY,
+                "node_filesystem_size_bytes", "node_filesystem_free_bytes"]
+HOST_RATES = {60: ["node_cpu_seconds_total", *IO_RATES]}
+IO_KPIS = {
+    "net_out_mb": "network_out_mb_per_s",
+    "net_in_mb": "network_in_mb_per_s",
+    "disk_read_mb": "disk_read_mb_per_s",
+    "disk_write_mb": "disk_write_mb_per_s",
+    "read_ops": "read_ops_per_s",
+}
+
+
 def host_kpis(spark: SparkSession, data_dir: str, instance: str | None = None, start=None, end=None, step: int = 60) -> DataFrame:
-    """The 12 host dashboard measures as one (kpi, labels, ts, value) table."""
+    """The 12 host dashboard measures as one (kpi, labels, ts, value) table.
+    The instant and rate vectors are computed once and shared by all measures."""
     s = _samples(spark, data_dir)
-    g = grid(s, start, end, step)
     sh = s if instance is None else s.where(label("instance") == instance)
-    up = instant(_metrics(sh, ["node_time_seconds", "node_boot_time_seconds"]), g)
-    up = _pivot(up, ["labels", "k"], {"node_time_seconds": "now", "node_boot_time_seconds": "boot"})
+    g = grid(s, start, end, step)
+    vec = Vectors(sh, g, HOST_INSTANT, HOST_RATES)
+    up = _pivot(vec.inst(["node_time_seconds", "node_boot_time_seconds"]), ["labels", "k"],
+                {"node_time_seconds": "now", "node_boot_time_seconds": "boot"})
     up = up.where(F.col("now").isNotNull() & F.col("boot").isNotNull()).select(
         "labels", g.ts("k").alias("ts"), ((F.col("now") - F.col("boot")) / 3600.0).alias("v")
     )
-    mem = _memory(sh, g)
-    io = host_io_frame(sh, g)
-    io_names = {
-        "net_out_mb": "network_out_mb_per_s",
-        "net_in_mb": "network_in_mb_per_s",
-        "disk_read_mb": "disk_read_mb_per_s",
-        "disk_write_mb": "disk_write_mb_per_s",
-        "read_ops": "read_ops_per_s",
-    }
+    mem = _memory(vec)
+    io = host_io_frame(vec)
     parts = [
-        _series_kpi(sh, g, "running_processes", "node_procs_running"),
-        _series_kpi(sh, g, "load1", "node_load1"),
+        _series_kpi(vec, "running_processes", "node_procs_running"),
+        _series_kpi(vec, "load1", "node_load1"),
         _kpi(up, "uptime_h", "v"),
         _kpi(mem.where(F.col("swap_pct").isNotNull()), "swap_pct", "swap_pct", instance="instance"),
         _kpi(mem.where(F.col("mem_pct").isNotNull()), "memory_pct", "mem_pct", instance="instance"),
-        _kpi(host_cpu_frame(sh, g), "cpu_pct", "cpu_pct", instance="instance"),
-        _kpi(disk_used_frame(sh, g), "disk_pct", "disk_pct", instance="instance"),
+        _kpi(host_cpu_frame(vec), "cpu_pct", "cpu_pct", instance="instance"),
+        _kpi(disk_used_frame(vec), "disk_pct", "disk_pct", instance="instance"),
     ]
-    for m, name in io_names.items():
+    for m, name in IO_KPIS.items():
         parts.append(_kpi(io.where(F.col("measure") == m), name, "value", device="device", instance="instance"))
     return reduce(DataFrame.unionByName, parts)
 
 
 def fx_kpis(spark: SparkSession, data_dir: str, start=None, end=None, step: int = 60) -> DataFrame:
-    """The 10 currency-feed dashboard measures as one (kpi, labels, ts, value) table."""
+    """The 10 currency-feed dashboard measures as one (kpi, labels, ts, value) table.
+    The instant and rate vectors are computed once and shared by all measures."""
     s = _samples(spark, data_dir)
     g = grid(s, start, end, step)
-    feed = fx_feed_frame(s, g)
-    cross = fx_cross_frame(s, g)
-    trend = fx_trend_frame(s, g)
-    mean = _fx_mean(instant(select_series(s, name_regex="fx_rate_usd_.*"), g)).select("instance", g.ts("k").alias("ts"), "mean_rate")
+    pred = F.col("metric").isin(list(FEED)) | F.col("metric").rlike(r"^fx_rate_usd_.*\z")
+    vec = Vectors(s, g, pred, {600: [f"fx_rate_usd_{c}" for c in CURRENCIES]})
+    feed = fx_feed_frame(vec)
+    cross = fx_cross_frame(vec)
+    trend = fx_trend_frame(vec)
+    mean = _fx_mean(vec.inst_matching("fx_rate_usd_.*")).select("instance", g.ts("k").alias("ts"), "mean_rate")
     parts = [
         _kpi(feed.where(F.col("ok").isNotNull()), "feed_ok", "ok", instance="instance"),
         _kpi(feed.where(F.col("scrape_age_s").isNotNull()), "scrape_age_s", "scrape_age_s", instance="instance"),
