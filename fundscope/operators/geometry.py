@@ -429,11 +429,11 @@ def prune_non_manifold_iterative(vertices: DataFrame, faces: DataFrame, checkpoi
             F.min(F.when(F.col("status") == 0, F.col("k"))).alias("first"),
         )
         mine = es.where(F.col("status") == 0).join(per_edge, ["mesh_id", "e0", "e1"])
-        verdict = mine.groupBy("mesh_id", "face_id").agg(
+        decision = mine.groupBy("mesh_id", "face_id").agg(
             F.bool_and(F.col("first") == F.col("k")).alias("ready"),
             F.bool_or(F.col("live") > 2).alias("crowded"),
         ).where(F.col("ready"))
-        decided = verdict.select("mesh_id", "face_id", F.when(F.col("crowded"), 1).otherwise(2).alias("new"))
+        decided = decision.select("mesh_id", "face_id", F.when(F.col("crowded"), 1).otherwise(2).alias("new"))
         state = cut(
             state.join(decided, ["mesh_id", "face_id"], "left")
             .select("mesh_id", "face_id", "k", F.coalesce("new", "status").alias("status"))

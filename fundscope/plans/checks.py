@@ -117,7 +117,7 @@ def warehouse_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stack(parts)
 
 
-# Reference SQL (DuckDB) for the orphan check over the raw tables.
+# Result SQL (DuckDB) for the orphan check over the raw tables.
 ORPHAN_COUNTS_SQL = """
 WITH a AS (SELECT * FROM acquisitions QUALIFY row_number() OVER (PARTITION BY id ORDER BY id) = 1)
 SELECT
@@ -127,7 +127,7 @@ SELECT
     WHERE NOT EXISTS (SELECT 1 FROM funding_rounds r WHERE r.funding_round_id = i.funding_round_id)) AS bad_invest_round
 """
 
-# Reference SQL (DuckDB) for the missing-value and join-coverage checks.
+# Result SQL (DuckDB) for the missing-value and join-coverage checks.
 NULL_COUNTS_SQL = f"""
 WITH o AS ({CURRENT_OBJECTS_SQL})
 SELECT CAST(sum(CASE WHEN founded_at IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_founded_at,

@@ -541,7 +541,7 @@ def preview_tables(spark: SparkSession, data_dir: str, table: str = "objects", n
     return Tables(spark, data_dir).table(table).limit(n)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result SQL (DuckDB)
 #
 # Plain-SQL statements of what several reports return, over the raw tables registered
 # under their names. They use the OR join and window functions directly, so they check
