@@ -522,3 +522,122 @@ def fx_kpis(spark: SparkSession, data_dir: str, start=None, end=None, step: int
         _kpi(cross, "cross_rate_gauge", "cross", currency="currency", instance="instance"),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+# ---------------------------------------------------------------- result SQL (DuckDB)
+#
+# Plain-SQL statements of several monitoring results over the raw ``samples`` table:
+# the grid from the data's whole minutes, and the as-of value as a range join with
+# ``arg_max``, independently of the expand-and-reduce operators above.
+
+
+def _label_sql(name: str, col: str = "labels") -> str:
+    return f"""CASE WHEN regexp_matches({col}, '[{{,]{name}="') THEN regexp_extract({col}, '[{{,]{name}="([^"]*)"', 1) END"""
+
+
+def _instant_sql(metric_filter: str) -> str:
+    return f"""
+b AS (SELECT CAST(ceil(epoch_us(min(ts)) / 60000000.0) * 60000000 AS BIGINT) AS lo,
+             CAST(floor(epoch_us(max(ts)) / 60000000.0) * 60000000 AS BIGINT) AS hi FROM samples),
+g AS (SELECT unnest(range(lo, hi + 1, 60000000)) AS t FROM b),
+s AS (SELECT DISTINCT metric, labels, epoch_us(ts) AS t, value FROM samples WHERE {metric_filter}),
+i AS (SELECT s.metric, s.labels, g.t, arg_max(s.value, s.t) AS value
+      FROM g JOIN s ON s.t > g.t - 300000000 AND s.t <= g.t GROUP BY 1, 2, 3)"""
+
+
+INSTANT_VALUES_SQL = f"""
+WITH {_instant_sql("true")}
+SELECT metric, labels, to_timestamp(t / 1000000) AS ts, value FROM i
+"""
+
+LATEST_VALUE_SQL = """
+SELECT metric, labels, max(ts) AS ts, arg_max(value, ts) AS value
+FROM samples WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY 1, 2
+"""
+
+LABEL_VALUES_SQL = f"""
+SELECT DISTINCT {_label_sql("datname")} AS value FROM samples
+WHERE metric = 'pg_stat_database_blks_hit' AND {_label_sql("datname")} IS NOT NULL
+"""
+
+SELECT_SERIES_SQL = f"""
+SELECT DISTINCT metric, labels, ts, value FROM samples
+WHERE regexp_full_match(metric, 'fx_rate_usd_.*') AND {_label_sql("job")} = 'fx_exporter'
+"""
+
+DATABASE_STATUS_SQL = f"""
+WITH {_instant_sql("metric = 'pg_up'")},
+up AS (SELECT t, max(value) AS v FROM i GROUP BY t)
+SELECT to_timestamp(g.t / 1000000) AS ts, coalesce(up.v, 0.0) AS status FROM g LEFT JOIN up ON up.t = g.t
+"""
+
+EXPORTER_UPTIME_SQL = f"""
+WITH {_instant_sql("metric = 'process_start_time_seconds'")}
+SELECT {_label_sql("instance")} AS instance, to_timestamp(t / 1000000) AS ts, (t / 1000000.0 - value) / 60.0 AS uptime_min
+FROM i WHERE {_label_sql("job")} = 'postgres_exporter'
+"""
+
+_MEMORY_PIVOT = f"""
+WITH {_instant_sql("metric LIKE 'node_memory_%'")},
+p AS (
+  SELECT labels, t,
+         max(value) FILTER (WHERE metric = 'node_memory_MemAvailable_bytes') AS avail,
+         max(value) FILTER (WHERE metric = 'node_memory_MemTotal_bytes') AS total,
+         max(value) FILTER (WHERE metric = 'node_memory_SwapFree_bytes') AS sfree,
+         max(value) FILTER (WHERE metric = 'node_memory_SwapTotal_bytes') AS stotal
+  FROM i GROUP BY 1, 2
+),
+m AS (
+  SELECT {_label_sql("instance")} AS instance, to_timestamp(t / 1000000) AS ts,
+         CASE WHEN total <> 0 THEN 100.0 * (1 - avail / total) END AS mem_pct,
+         CASE WHEN stotal <> 0 THEN 100.0 * (1 - sfree / stotal) END AS swap_pct
+  FROM p
+)"""
+
+MEMORY_USED_PERCENT_SQL = _MEMORY_PIVOT + """
+SELECT instance, ts, mem_pct, swap_pct FROM m WHERE mem_pct IS NOT NULL
+"""
+
+THRESHOLD_BANDS_SQL = _MEMORY_PIVOT + """
+SELECT instance, ts, swap_pct,
+       CASE WHEN swap_pct >= 50 THEN 'dark-red' WHEN swap_pct >= 10 THEN 'yellow' ELSE 'green' END AS band
+FROM m WHERE swap_pct IS NOT NULL
+"""
+
+DISK_USED_PERCENT_SQL = f"""
+WITH {_instant_sql("metric IN ('node_filesystem_size_bytes', 'node_filesystem_free_bytes')")},
+a AS (
+  SELECT {_label_sql("instance")} AS instance, t,
+         sum(value) FILTER (WHERE metric = 'node_filesystem_size_bytes') AS sz,
+         sum(value) FILTER (WHERE metric = 'node_filesystem_free_bytes') AS fr
+  FROM i GROUP BY 1, 2
+)
+SELECT instance, to_timestamp(t / 1000000) AS ts, 100.0 * (sz - fr) / sz AS disk_pct
+FROM a WHERE sz IS NOT NULL AND fr IS NOT NULL AND sz <> 0
+"""
+
+FX_FEED_HEALTH_SQL = f"""
+WITH {_instant_sql("metric IN ('fx_api_request_success', 'fx_api_last_update_unix', 'fx_exporter_scrape_timestamp', 'fx_api_request_latency_seconds', 'fx_rate_count')")}
+SELECT {_label_sql("instance")} AS instance, to_timestamp(t / 1000000) AS ts,
+       max(value) FILTER (WHERE metric = 'fx_api_request_success') AS ok,
+       t / 1000000.0 - max(value) FILTER (WHERE metric = 'fx_api_last_update_unix') AS data_age_s,
+       t / 1000000.0 - max(value) FILTER (WHERE metric = 'fx_exporter_scrape_timestamp') AS scrape_age_s,
+       max(value) FILTER (WHERE metric = 'fx_api_request_latency_seconds') AS latency_s,
+       max(value) FILTER (WHERE metric = 'fx_rate_count') AS rate_count
+FROM i GROUP BY 1, t
+"""
+
+FX_CROSS_RATE_SQL = f"""
+WITH {_instant_sql("regexp_full_match(metric, 'fx_rate_usd_.*')")},
+eur AS (SELECT labels, t, value AS eur FROM i WHERE metric = 'fx_rate_usd_eur'),
+mean AS (SELECT {_label_sql("instance")} AS instance, t, avg(value) AS mean_rate FROM i GROUP BY 1, 2),
+spot AS (
+  SELECT labels, t, regexp_extract(metric, '^fx_rate_usd_(.*)$', 1) AS currency, value AS spot FROM i
+  WHERE metric IN ('fx_rate_usd_kzt', 'fx_rate_usd_eur', 'fx_rate_usd_rub', 'fx_rate_usd_gbp', 'fx_rate_usd_cny')
+)
+SELECT {_label_sql("instance", "spot.labels")} AS instance, spot.currency, to_timestamp(spot.t / 1000000) AS ts,
+       spot.spot, spot.spot / eur.eur AS cross, mean.mean_rate
+FROM spot JOIN eur ON eur.labels = spot.labels AND eur.t = spot.t
+LEFT JOIN mean ON mean.instance = {_label_sql("instance", "spot.labels")} AND mean.t = spot.t
+WHERE eur.eur <> 0
+"""
