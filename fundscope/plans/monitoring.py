@@ -641,3 +641,77 @@ FROM spot JOIN eur ON eur.labels = spot.labels AND eur.t = spot.t
 LEFT JOIN mean ON mean.instance = {_label_sql("instance", "spot.labels")} AND mean.t = spot.t
 WHERE eur.eur <> 0
 """
+
+
+def _rate_sql(metric_filter: str, window: int, name: str = "r") -> str:
+    """CTEs ending in ``{name}(metric, labels, t, rate)``: the counter rate over
+    ``window`` seconds at every grid step, written with a whole-series ``lag`` and a
+    range join (grid CTEs ``b`` and ``g`` must precede)."""
+    w = window * 1000000
+    return f"""
+{name}_s AS (SELECT DISTINCT metric, labels, epoch_us(ts) AS t, value FROM samples WHERE {metric_filter}),
+{name}_l AS (SELECT *, lag(t) OVER (PARTITION BY metric, labels ORDER BY t) AS pt,
+                lag(value) OVER (PARTITION BY metric, labels ORDER BY t) AS pv FROM {name}_s),
+{name}_a AS (
+  SELECT l.metric, l.labels, g.t AS gt, count(*) AS n, min(l.t) AS t1, max(l.t) AS tn,
+         arg_min(l.value, l.t) AS v1, arg_max(l.value, l.t) AS vn,
+         sum(CASE WHEN l.pt > g.t - {w} AND l.value < l.pv THEN l.pv ELSE 0 END) AS resets
+  FROM g JOIN {name}_l l ON l.t > g.t - {w} AND l.t <= g.t
+  GROUP BY 1, 2, 3 HAVING count(*) >= 2 AND max(l.t) > min(l.t)
+),
+{name}_b AS (
+  SELECT *, vn - v1 + resets AS inc, (tn - t1) / 1e6 AS span, (tn - t1) / 1e6 / (n - 1) AS gap,
+         (t1 - (gt - {w})) / 1e6 AS head0, (gt - tn) / 1e6 AS tail0 FROM {name}_a
+),
+{name}_c AS (
+  SELECT *, CASE WHEN head0 >= 1.1 * gap THEN gap / 2 ELSE head0 END AS head1,
+            CASE WHEN tail0 >= 1.1 * gap THEN gap / 2 ELSE tail0 END AS tail FROM {name}_b
+),
+{name} AS (
+  SELECT metric, labels, gt AS t,
+         inc * (span + CASE WHEN inc > 0 AND v1 >= 0 THEN least(head1, span * v1 / inc) ELSE head1 END + tail)
+           / span / {float(window)} AS rate
+  FROM {name}_c
+)"""
+
+
+_GRID_SQL = """
+b AS (SELECT CAST(ceil(epoch_us(min(ts)) / 60000000.0) * 60000000 AS BIGINT) AS lo,
+             CAST(floor(epoch_us(max(ts)) / 60000000.0) * 60000000 AS BIGINT) AS hi FROM samples),
+g AS (SELECT unnest(range(lo, hi + 1, 60000000)) AS t FROM b)"""
+
+COUNTER_RATE_SQL = f"""
+WITH {_GRID_SQL}, {_rate_sql("(suffix(metric, '_total') OR starts_with(metric, 'pg_stat_database_'))", 60)}
+SELECT metric, labels, to_timestamp(t / 1000000) AS ts, rate FROM r
+"""
+
+HOST_CPU_PERCENT_SQL = f"""
+WITH {_GRID_SQL}, {_rate_sql("metric = 'node_cpu_seconds_total'", 60)}
+SELECT {_label_sql("instance")} AS instance, to_timestamp(t / 1000000) AS ts, 100 - 100 * avg(rate) AS cpu_pct
+FROM r WHERE {_label_sql("mode")} = 'idle' GROUP BY 1, t
+"""
+
+CACHE_HIT_PERCENT_SQL = f"""
+WITH {_GRID_SQL}, {_rate_sql("metric IN ('pg_stat_database_blks_hit', 'pg_stat_database_blks_read')", 300)},
+p AS (
+  SELECT labels, t, max(rate) FILTER (WHERE metric = 'pg_stat_database_blks_hit') AS h,
+         max(rate) FILTER (WHERE metric = 'pg_stat_database_blks_read') AS rd
+  FROM r GROUP BY 1, 2
+)
+SELECT {_label_sql("instance")} AS instance, {_label_sql("datname")} AS datname, to_timestamp(t / 1000000) AS ts,
+       100.0 * h / (h + rd) AS hit_pct
+FROM p WHERE h IS NOT NULL AND rd IS NOT NULL AND h + rd <> 0
+"""
+
+HOST_IO_RATES_SQL = f"""
+WITH {_GRID_SQL}, {_rate_sql("metric IN ('node_network_transmit_bytes_total', 'node_network_receive_bytes_total', 'node_disk_read_bytes_total', 'node_disk_written_bytes_total', 'node_disk_reads_completed_total')", 60)}
+SELECT {_label_sql("instance")} AS instance, {_label_sql("device")} AS device,
+       CASE metric WHEN 'node_network_transmit_bytes_total' THEN 'net_out_mb'
+                   WHEN 'node_network_receive_bytes_total' THEN 'net_in_mb'
+                   WHEN 'node_disk_read_bytes_total' THEN 'disk_read_mb'
+                   WHEN 'node_disk_written_bytes_total' THEN 'disk_write_mb'
+                   ELSE 'read_ops' END AS measure,
+       to_timestamp(t / 1000000) AS ts,
+       CASE WHEN metric = 'node_disk_reads_completed_total' THEN rate ELSE rate / 1048576.0 END AS value
+FROM r
+"""

@@ -19,6 +19,10 @@ CASES = [
     ("disk_used_percent", m.disk_used_percent, m.DISK_USED_PERCENT_SQL),
     ("fx_feed_health", m.fx_feed_health, m.FX_FEED_HEALTH_SQL),
     ("fx_cross_rate", m.fx_cross_rate, m.FX_CROSS_RATE_SQL),
+    ("counter_rate", m.counter_rate, m.COUNTER_RATE_SQL),
+    ("host_cpu_percent", m.host_cpu_percent, m.HOST_CPU_PERCENT_SQL),
+    ("cache_hit_percent", m.cache_hit_percent, m.CACHE_HIT_PERCENT_SQL),
+    ("host_io_rates", m.host_io_rates, m.HOST_IO_RATES_SQL),
 ]
 
 
