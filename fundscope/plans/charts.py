@@ -145,3 +145,36 @@ def normalize_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     raw = reduce(DataFrame.unionByName, refs).where(F.col("raw").isNotNull()).distinct()
     return raw.select("raw", norm_id("raw").alias("norm"))
+
+
+# ---------------------------------------------------------------- result SQL (DuckDB)
+
+ROUND_AMOUNT_QUANTILES_SQL = """
+WITH r AS (SELECT * FROM funding_rounds QUALIFY row_number() OVER (PARTITION BY id ORDER BY id) = 1),
+q AS (
+  SELECT funding_round_type, [0.05, 0.25, 0.5, 0.75, 0.95, 0.98] AS ps,
+         quantile_cont(CAST(raised_amount_usd AS DOUBLE), [0.05, 0.25, 0.5, 0.75, 0.95, 0.98]) AS qs
+  FROM r WHERE raised_amount_usd IS NOT NULL GROUP BY 1
+)
+SELECT funding_round_type, CAST(unnest(ps) AS DOUBLE) AS p, unnest(qs) AS q FROM q
+"""
+
+PARSE_FLAGS_SQL = """
+SELECT 'funding_rounds' AS source, id AS row_id, 'is_first_round' AS flag_name, is_first_round AS raw,
+       coalesce(lower(is_first_round) IN ('t', 'true', '1', 'yes'), false) AS flag FROM funding_rounds
+UNION ALL
+SELECT 'funding_rounds', id, 'is_last_round', is_last_round,
+       coalesce(lower(is_last_round) IN ('t', 'true', '1', 'yes'), false) FROM funding_rounds
+UNION ALL
+SELECT 'relationships', id, 'is_past', is_past, coalesce(lower(is_past) IN ('t', 'true', '1', 'yes'), false) FROM relationships
+"""
+
+NORMALIZE_IDS_SQL = """
+WITH raw AS (
+  SELECT investor_object_id AS raw FROM investments UNION SELECT funded_object_id FROM investments
+  UNION SELECT object_id FROM funding_rounds UNION SELECT acquiring_object_id FROM acquisitions
+  UNION SELECT acquired_object_id FROM acquisitions
+)
+SELECT raw, lower(regexp_replace(replace(trim(raw, ' '), chr(160), ''), '[\\x00-\\x1F\\x7F]', '', 'g')) AS norm
+FROM raw WHERE raw IS NOT NULL
+"""

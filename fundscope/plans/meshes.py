@@ -163,3 +163,75 @@ def mesh_prepare(spark: SparkSession, data_dir: str, n_points: int = 50000, n_vo
     colours = geo.axis_gradient(clipped_v, axis)
     out = clipped_v.drop("r", "g", "b").join(colours, ["mesh_id", "vertex_id"])
     return out.select("mesh_id", "vertex_id", "old_vertex_id", "x", "y", "z", "r", "g", "b", "nx", "ny", "nz")
+
+
+# ---------------------------------------------------------------- result SQL (DuckDB)
+
+GEOMETRY_STATS_SQL = """
+WITH v AS (
+  SELECT mesh_id, count(*) AS n_vertices,
+         bool_or(r IS NOT NULL AND g IS NOT NULL AND b IS NOT NULL) AS has_colors,
+         bool_or(nx IS NOT NULL AND ny IS NOT NULL AND nz IS NOT NULL) AS has_normals,
+         min(x) AS min_x, min(y) AS min_y, min(z) AS min_z, max(x) AS max_x, max(y) AS max_y, max(z) AS max_z
+  FROM vertices GROUP BY 1
+),
+f AS (SELECT mesh_id, count(*) AS n_faces FROM faces GROUP BY 1),
+j AS (SELECT coalesce(v.mesh_id, f.mesh_id) AS mesh_id, coalesce(n_vertices, 0) AS n_vertices,
+             coalesce(n_faces, 0) AS n_faces, coalesce(has_colors, false) AS has_colors,
+             coalesce(has_normals, false) AS has_normals, min_x, min_y, min_z, max_x, max_y, max_z
+      FROM v FULL JOIN f ON v.mesh_id = f.mesh_id)
+SELECT mesh_id, n_vertices, n_faces, has_colors, has_normals, n_vertices = 0 OR n_faces = 0 AS is_empty,
+       min_x, min_y, min_z, max_x, max_y, max_z,
+       max_x - min_x AS extent_x, max_y - min_y AS extent_y, max_z - min_z AS extent_z,
+       (min_x + max_x) / 2 AS center_x, (min_y + max_y) / 2 AS center_y, (min_z + max_z) / 2 AS center_z,
+       sqrt((max_x - min_x) ^ 2 + (max_y - min_y) ^ 2 + (max_z - min_z) ^ 2) AS diagonal
+FROM j
+"""
+
+AXIS_EXTREMA_SQL = """
+SELECT mesh_id,
+       arg_min(vertex_id, (y, vertex_id)) AS min_vertex_id, arg_min(x, (y, vertex_id)) AS min_x,
+       arg_min(y, (y, vertex_id)) AS min_y, arg_min(z, (y, vertex_id)) AS min_z,
+       arg_min(vertex_id, (-y, vertex_id)) AS max_vertex_id, arg_min(x, (-y, vertex_id)) AS max_x,
+       arg_min(y, (-y, vertex_id)) AS max_y, arg_min(z, (-y, vertex_id)) AS max_z
+FROM vertices GROUP BY mesh_id
+"""
+
+AXIS_GRADIENT_SQL = """
+WITH s AS (SELECT mesh_id, min(y) AS lo, max(y) AS hi FROM vertices GROUP BY 1),
+t AS (SELECT v.mesh_id, v.vertex_id, CASE WHEN s.hi - s.lo < 1e-6 THEN 0.0 ELSE (v.y - s.lo) / (s.hi - s.lo) END AS t
+      FROM vertices v JOIN s USING (mesh_id))
+SELECT mesh_id, vertex_id, t AS r, CAST(0 AS DOUBLE) AS g, 1.0 - t AS b FROM t
+"""
+
+NORMALIZE_SCALE_SQL = """
+WITH s AS (SELECT mesh_id, (min(x) + max(x)) / 2 AS cx, (min(y) + max(y)) / 2 AS cy, (min(z) + max(z)) / 2 AS cz,
+                  greatest(max(x) - min(x), max(y) - min(y), max(z) - min(z)) AS e FROM vertices GROUP BY 1)
+SELECT v.mesh_id, v.vertex_id,
+       CASE WHEN e <= 0.001 THEN x ELSE cx + (x - cx) * 1.8 / e END AS x,
+       CASE WHEN e <= 0.001 THEN y ELSE cy + (y - cy) * 1.8 / e END AS y,
+       CASE WHEN e <= 0.001 THEN z ELSE cz + (z - cz) * 1.8 / e END AS z
+FROM vertices v JOIN s USING (mesh_id)
+"""
+
+DEDUP_FACES_SQL = """
+SELECT mesh_id, face_id, v0, v1, v2 FROM faces
+QUALIFY row_number() OVER (PARTITION BY mesh_id, least([v0, v1, v2], [v1, v2, v0], [v2, v0, v1]) ORDER BY face_id) = 1
+"""
+
+VOXELIZE_SQL = """
+WITH s AS (
+  SELECT mesh_id, min(x) AS mx, min(y) AS my, min(z) AS mz,
+         sqrt((max(x) - min(x)) ^ 2 + (max(y) - min(y)) ^ 2 + (max(z) - min(z)) ^ 2) AS d FROM vertices GROUP BY 1
+),
+o AS (SELECT mesh_id, CASE WHEN d > 0 THEN d / 120 ELSE 1.0 END AS size FROM s),
+p AS (SELECT s.mesh_id, o.size, s.mx - o.size / 2 AS ox, s.my - o.size / 2 AS oy, s.mz - o.size / 2 AS oz
+      FROM s JOIN o USING (mesh_id)),
+c AS (SELECT v.mesh_id, CAST(floor((v.x - p.ox) / p.size) AS INTEGER) AS ix, CAST(floor((v.y - p.oy) / p.size) AS INTEGER) AS iy,
+             CAST(floor((v.z - p.oz) / p.size) AS INTEGER) AS iz, p.size, p.ox, p.oy, p.oz
+      FROM vertices v JOIN p USING (mesh_id))
+SELECT mesh_id, ix, iy, iz, count(*) AS n_points,
+       any_value(ox) + (ix + 0.5) * any_value(size) AS cx, any_value(oy) + (iy + 0.5) * any_value(size) AS cy,
+       any_value(oz) + (iz + 0.5) * any_value(size) AS cz
+FROM c GROUP BY mesh_id, ix, iy, iz
+"""

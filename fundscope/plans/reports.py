@@ -850,3 +850,20 @@ INVESTOR_LEADERBOARD_SQL = f"""
 WITH t AS ({TOP_INVESTORS_SQL})
 SELECT investor_id, investor_name, deals FROM t ORDER BY deals DESC, investor_id NULLS LAST LIMIT 20
 """
+
+PARSE_PUBLIC_DATES_SQL = """
+WITH i AS (SELECT id, public_at, trim(public_at, ' ') AS s FROM ipos)
+SELECT id, public_at, CAST(coalesce(
+    CASE WHEN regexp_full_match(s, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?')
+         THEN try_strptime(left(s, 10), '%Y-%m-%d') END,
+    CASE WHEN regexp_full_match(s, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN try_strptime(s, '%m/%d/%Y') END,
+    CASE WHEN regexp_full_match(s, '[0-9]{4}/[0-9]{2}/[0-9]{2}') THEN try_strptime(s, '%Y/%m/%d') END
+  ) AS DATE) AS public_date
+FROM i
+"""
+
+INVESTOR_TYPE_SHARE_SQL = f"""
+WITH m AS ({INVESTOR_TYPE_MIX_SQL})
+SELECT investor_type, deals, 100.0 * deals / sum(deals) OVER () AS share_pct FROM m
+ORDER BY deals DESC, investor_type
+"""
