@@ -367,16 +367,35 @@ def clip_by_plane(vertices: DataFrame, faces: DataFrame, axis: str = "y", keep_l
     A face is kept when the signed distance of its centroid is <= 0 (>= 0 when
     ``keep_left`` is false); faces naming a missing vertex drop. Used vertices are
     renumbered 0..k-1 in old-id order. A mesh with nothing kept is returned
-    unchanged. Returns (vertices with ``old_vertex_id`` and recomputed normals,
+    unchanged. Returns (vertices with ``old_vertex_id`` and normals of the result,
     faces with new vertex ids).
+
+    Faces meet the vertex coordinates once: the same pass gives each face's side
+    and its normal, and since renumbering moves no vertex, the result's vertex
+    normals are summed per old id and carried over.
     """
     st = vertices.groupBy("mesh_id").agg(((F.min(axis) + F.max(axis)) / 2).alias("c"))
+    cx, cy, cz = face_cross()
     fp = face_points(vertices, faces).where(F.col("complete")).join(st, "mesh_id")
     i = AXES.index(axis)
     centroid = (F.col(f"{AXES[i]}0") + F.col(f"{AXES[i]}1") + F.col(f"{AXES[i]}2")) / 3.0
     d = centroid - F.col("c")
-    kept = fp.where(d <= 0 if keep_left else d >= 0).select("mesh_id", "face_id", "v0", "v1", "v2")
+    fp = fp.select("mesh_id", "face_id", "v0", "v1", "v2", cx.alias("fx"), cy.alias("fy"), cz.alias("fz"),
+                   (d <= 0 if keep_left else d >= 0).alias("keep"))
+    kept = fp.where(F.col("keep"))
     clipped_meshes = kept.select("mesh_id").distinct()
+    # Normal sums per old vertex id over the result's faces: kept faces of clipped
+    # meshes, every complete face of meshes passed through unchanged.
+    result_faces = kept.unionByName(fp.join(clipped_meshes, "mesh_id", "left_anti"))
+    sums = corners(result_faces, ["fx", "fy", "fz"]).groupBy("mesh_id", "vertex_id").agg(
+        F.sum("fx").alias("sx"), F.sum("fy").alias("sy"), F.sum("fz").alias("sz")
+    )
+    n = F.sqrt(F.col("sx") ** 2 + F.col("sy") ** 2 + F.col("sz") ** 2)
+    normals = sums.where(n > 0).select(
+        "mesh_id", F.col("vertex_id").alias("old_vertex_id"),
+        (F.col("sx") / n).alias("nx"), (F.col("sy") / n).alias("ny"), (F.col("sz") / n).alias("nz"),
+    )
+    kept = kept.select("mesh_id", "face_id", "v0", "v1", "v2")
     used = corners(kept).select("mesh_id", "vertex_id").distinct()
     used = dense_renumber(used, "mesh_id", "vertex_id", "new_id")
     new_faces = remap_faces(kept, used, "vertex_id", "new_id")
@@ -389,11 +408,8 @@ def clip_by_plane(vertices: DataFrame, faces: DataFrame, axis: str = "y", keep_l
         "mesh_id", "vertex_id", F.col("vertex_id").alias("old_vertex_id"), *AXES, *attrs
     )
     same_f = faces.join(clipped_meshes, "mesh_id", "left_anti").select("mesh_id", "face_id", "v0", "v1", "v2")
-    out_v = nv.unionByName(same_v)
-    out_f = new_faces.unionByName(same_f)
-    normals = vertex_normals(out_v, out_f)
-    out_v = out_v.join(normals, ["mesh_id", "vertex_id"], "left")
-    return out_v, out_f
+    out_v = nv.unionByName(same_v).join(normals, ["mesh_id", "old_vertex_id"], "left")
+    return out_v, new_faces.unionByName(same_f)
 
 
 def prune_non_manifold_iterative(vertices: DataFrame, faces: DataFrame, checkpoint=None) -> DataFrame:
