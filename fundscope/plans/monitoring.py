@@ -715,3 +715,28 @@ SELECT {_label_sql("instance")} AS instance, {_label_sql("device")} AS device,
        CASE WHEN metric = 'node_disk_reads_completed_total' THEN rate ELSE rate / 1048576.0 END AS value
 FROM r
 """
+
+DATABASE_THROUGHPUT_SQL = f"""
+WITH {_GRID_SQL}, {_rate_sql("metric IN ('pg_stat_database_xact_commit', 'pg_stat_database_xact_rollback', 'pg_stat_database_tup_fetched', 'pg_stat_database_tup_returned', 'pg_stat_database_blks_read', 'pg_stat_database_blks_hit')", 60)},
+s AS (SELECT DISTINCT metric, labels, epoch_us(ts) AS t, value FROM samples
+      WHERE metric IN ('pg_stat_database_tup_returned', 'pg_stat_database_tup_fetched')),
+i AS (SELECT s.metric, s.labels, g.t, arg_max(s.value, s.t) AS value
+      FROM g JOIN s ON s.t > g.t - 300000000 AND s.t <= g.t GROUP BY 1, 2, 3),
+rows AS (
+  SELECT labels, t, max(value) FILTER (WHERE metric = 'pg_stat_database_tup_returned')
+                  + max(value) FILTER (WHERE metric = 'pg_stat_database_tup_fetched') AS value
+  FROM i GROUP BY 1, 2
+),
+u AS (
+  SELECT labels, CASE metric WHEN 'pg_stat_database_xact_commit' THEN 'commits'
+                             WHEN 'pg_stat_database_xact_rollback' THEN 'rollbacks'
+                             WHEN 'pg_stat_database_tup_fetched' THEN 'tup_fetched'
+                             WHEN 'pg_stat_database_tup_returned' THEN 'tup_returned'
+                             WHEN 'pg_stat_database_blks_read' THEN 'disk_reads'
+                             ELSE 'cache_hits' END AS measure, t, rate AS value FROM r
+  UNION ALL
+  SELECT labels, 'rows_processed', t, value FROM rows WHERE value IS NOT NULL
+)
+SELECT {_label_sql("instance")} AS instance, {_label_sql("datname")} AS datname, measure,
+       to_timestamp(t / 1000000) AS ts, value FROM u
+"""

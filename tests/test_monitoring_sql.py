@@ -23,6 +23,7 @@ CASES = [
     ("host_cpu_percent", m.host_cpu_percent, m.HOST_CPU_PERCENT_SQL),
     ("cache_hit_percent", m.cache_hit_percent, m.CACHE_HIT_PERCENT_SQL),
     ("host_io_rates", m.host_io_rates, m.HOST_IO_RATES_SQL),
+    ("database_throughput", m.database_throughput, m.DATABASE_THROUGHPUT_SQL),
 ]
 
 
