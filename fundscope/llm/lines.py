@@ -66,19 +66,22 @@ def remove_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES) -> DataFram
     """
     # The input row travels as one struct, so none of its column names can clash with working columns.
     packed = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_key"))
-    lines = F.split("row.text", "\n", -1)
+    packed = packed.join(repeated_lines(docs, size), ["doc_id", "text_key"], "left")
+    packed = packed.withColumn("lines", F.split("row.text", "\n", -1))
+    lines = F.col("lines")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("covered"))
     text = F.when(F.col("covered").isNull(), F.col("row.text")).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
     )
-    names = [F.col(f"row.`{c}`") for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
-    out = packed.join(repeated_lines(docs, size), ["doc_id", "text_key"], "left").select(
-        *names,
+    made = F.struct(
         text.alias("text"),
         F.when(F.col("row.text").isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
         F.coalesce(F.size("covered"), F.lit(0)).cast("long").alias("n_removed"),
     )
-    return out.select(*docs.drop("n_lines", "n_removed").columns, "n_lines", "n_removed")
+    columns = [*docs.drop("n_lines", "n_removed").columns, "n_lines", "n_removed"]
+    return packed.select("row", made.alias("made")).select(
+        *[F.col(f"made.{c}" if c in ("text", "n_lines", "n_removed") else f"row.`{c}`") for c in columns]
+    )
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
