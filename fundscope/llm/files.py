@@ -1,9 +1,19 @@
-"""Model files in the cluster's shared folder: written by one process, mapped by every worker."""
+"""Intermediate tables and model files in the cluster's shared folder."""
 
 from __future__ import annotations
 
 import numpy as np
 from pyarrow import fs
+from pyspark.sql import DataFrame
+
+from fundscope.session import new_work_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back: computed once, and safe when executors go."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_arrays(path: str, arrays: dict[str, np.ndarray]) -> None:
@@ -18,10 +28,10 @@ def write_arrays(path: str, arrays: dict[str, np.ndarray]) -> None:
 
 
 def map_arrays(path: str) -> dict[str, np.ndarray]:
-    """The arrays below ``path``: memory-mapped from a mounted folder, read once from any other store."""
+    """The arrays below ``path``, none if it is missing: memory-mapped from a mounted folder, read once from any other store."""
     store, folder = fs.FileSystem.from_uri(path)
     found = {}
-    for file in store.get_file_info(fs.FileSelector(folder)):
+    for file in store.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
         name, _, kind = file.base_name.rpartition(".")
         if not name:
             continue

@@ -27,7 +27,7 @@ PIECE_WORDS = 4_000_000  # different words in one piece of the word level
 PIECE_TOKENS = 10_000_000  # running words behind one piece of the pair level
 FLUSH_TOKENS = 3_000_000  # counted in a task before its counts leave
 BLOCK_BYTES = 1 << 20
-PRIOR = 20.0  # weight of the word's own probability against what followed its predecessor
+PRIOR = 200.0  # weight of the word's own probability against what followed its predecessor
 STEPS = 4096.0  # quantisation of log10 probabilities
 FOLDS = 5
 
