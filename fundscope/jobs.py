@@ -57,6 +57,9 @@ JOBS: dict[str, Job] = {
     # loading, sources and exports
     "load_objects": loading.load_objects,
     "load_people": loading.load_people,
+    "load_offices": loading.load_offices,
+    "load_degrees": loading.load_degrees,
+    "load_milestones": loading.load_milestones,
     "load_funds": loading.load_funds,
     "load_funding_rounds": loading.load_funding_rounds,
     "load_investments": loading.load_investments,
@@ -84,7 +87,7 @@ JOBS: dict[str, Job] = {
     # monitoring
     "instant_values": monitoring.instant_values,
     "counter_rate": monitoring.counter_rate,
-    "select_series": monitoring.select_series_job,
+    "select_series": monitoring.usd_rate_samples,
     "label_values": monitoring.label_values,
     "latest_value": monitoring.latest_value,
     "exporter_uptime": monitoring.exporter_uptime,

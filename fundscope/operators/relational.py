@@ -23,30 +23,11 @@ def latest_per_key(df: DataFrame, key: str, ts: str = "updated_at") -> DataFrame
     """One row per ``key``: the newest ``ts`` (NULL counting as 1900-01-01); ties go to
     the row that is smallest in all columns in table order, NULL first.
 
-    Two phases keep the shuffles narrow. From ``(key, ts)`` alone, each key's newest
-    timestamp and the number of rows carrying it are found (partial aggregation
-    folds a hot key map-side). Keys with a single newest row take it through a semi
-    join, so only the columns a caller uses travel. Only keys whose newest rows tie
-    compare whole rows, as ``min(struct(all columns))``.
+    One scan and one shuffle: ``min(struct(order, all columns))`` folds older versions and copies of a
+    row before the shuffle, so a hot key sends one row per task.
     """
-    cols = df.columns
-    rows = df.withColumn("__o", -_ts_order_key(ts))
-    best = (
-        rows.groupBy(key, "__o").agg(F.count(F.lit(1)).alias("__n"))
-        .groupBy(key).agg(F.min_by(F.struct("__o", "__n"), "__o").alias("__b"))
-        .select(F.col(key).alias("__k"), "__b.__o", "__b.__n")
-    )
-
-    def pick(cond) -> DataFrame:
-        b = best.where(cond).select("__k", F.col("__o").alias("__bo"))
-        on = rows[key].eqNullSafe(b["__k"]) & (rows["__o"] == b["__bo"])
-        return rows.join(b, on, "left_semi")
-
-    single = pick(F.col("__n") == 1).select(*cols)
-    tied = pick(F.col("__n") > 1)
-    packed = F.struct(*[F.col(c) for c in cols])
-    tied = tied.groupBy(key).agg(F.min(packed).alias("__row")).select(*[F.col("__row." + c).alias(c) for c in cols])
-    return single.unionByName(tied)
+    packed = F.struct((-_ts_order_key(ts)).alias("__o"), F.struct("*").alias("__row"))
+    return df.groupBy(key).agg(F.min(packed).alias("__best")).select("__best.__row.*")
 
 
 def current_objects(objects: DataFrame) -> DataFrame:
@@ -55,7 +36,10 @@ def current_objects(objects: DataFrame) -> DataFrame:
 
 
 def once_per_id(df: DataFrame, key: str = "id") -> DataFrame:
-    """One row per ``key`` for feeds whose rows equal in ``key`` are exact copies."""
+    """One row per ``key`` for feeds whose rows equal in ``key`` are exact copies.
+
+    Filter and select first: copies pass or fail a filter together, and only a filter below this
+    step reaches the scan."""
     return df.dropDuplicates([key])
 
 

@@ -34,8 +34,9 @@ US = 1_000_000
 def label(name: str, labels: Column | str = "labels") -> Column:
     """Value of one label from the label text (NULL when absent), escapes undone."""
     c = F.col(labels) if isinstance(labels, str) else labels
-    raw = F.regexp_extract(c, r'(?:^\{|,)' + name + r'="((?:[^"\\]|\\.)*)"', 1)
-    present = c.rlike(r'(?:^\{|,)' + name + r'="')
+    # Whole name="value" pairs are consumed from the start, so a value that holds the name can't match.
+    pattern = r'^\{(?:[^="]++="(?:[^"\\]++|\\.)*+",)*?' + name + r'="((?:[^"\\]++|\\.)*+)"'
+    raw, present = F.regexp_extract(c, pattern, 1), c.rlike(pattern)
     # Unescape \\ , \" and \n in one pass by parking escaped backslashes first.
     v = F.replace(raw, F.lit("\\\\"), F.lit("\u0000"))
     v = F.replace(v, F.lit('\\"'), F.lit('"'))
@@ -78,7 +79,8 @@ class Grid:
     def steps(self, samples: DataFrame) -> DataFrame:
         """One row per step ``(k, ts)``, derived from the samples' bounds."""
         one = samples.select(F.lit(1).alias("one")).limit(1)
-        return one.select(F.explode(F.sequence(F.lit(0).cast("long"), self.last.cast("long"))).alias("k")).select(
+        last = self.last.cast("long")
+        return one.select(F.explode(F.when(last >= 0, F.sequence(F.lit(0).cast("long"), last))).alias("k")).select(
             "k", self.ts("k").alias("ts")
         )
 

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundscope.operators import timeseries
 from fundscope.operators.timeseries import (
     SERIES,
     US,
@@ -135,21 +136,21 @@ def counter_rate(spark: SparkSession, data_dir: str, window: int = 60, start=Non
     return rate(sel, g, window).select("metric", "labels", "ts", "rate")
 
 
-def select_series_job(
-    spark: SparkSession, data_dir: str, name: str | None = None, name_regex: str | None = "fx_rate_usd_.*", **labels: str
-) -> DataFrame:
-    """Distinct samples by metric name or anchored pattern and label equality
-    (default: every USD rate of the currency feed)."""
-    if not labels:
-        labels = {"job": "fx_exporter"}
+def select_series_job(spark: SparkSession, data_dir: str, name: str | None = None, name_regex: str | None = None, **labels: str) -> DataFrame:
+    """Distinct samples by metric name or anchored pattern and label equality; without any, all samples."""
     sel = select_series(_samples(spark, data_dir), name=name, name_regex=name_regex, **labels)
     return distinct_samples(sel).select("metric", "labels", "ts", "value")
 
 
-def label_values(spark: SparkSession, data_dir: str, metric: str = "pg_stat_database_blks_hit", label_name: str = "datname") -> DataFrame:
+def usd_rate_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct samples of every USD rate of the currency feed."""
+    return select_series_job(spark, data_dir, name_regex="fx_rate_usd_.*", job="fx_exporter")
+
+
+def label_values(spark: SparkSession, data_dir: str, metric: str = "pg_stat_database_blks_hit", label: str = "datname") -> DataFrame:
     """Distinct values of one label among one metric's samples."""
     s = _samples(spark, data_dir).where(F.col("metric") == metric)
-    return s.select(label(label_name).alias("value")).where(F.col("value").isNotNull()).distinct()
+    return s.select(timeseries.label(label).alias("value")).where(F.col("value").isNotNull()).distinct()
 
 
 def latest_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -508,6 +509,9 @@ def fx_kpis(spark: SparkSession, data_dir: str, start=None, end=None, step: int
     feed = fx_feed_frame(vec)
     cross = fx_cross_frame(vec)
     trend = fx_trend_frame(vec)
+    spot = vec.inst([f"fx_rate_usd_{c}" for c in CURRENCIES]).select(
+        label("instance").alias("instance"), F.substring_index("metric", "_", -1).alias("currency"), "ts", "value"
+    )
     mean = _fx_mean(vec.inst_matching("fx_rate_usd_.*")).select("instance", g.ts("k").alias("ts"), "mean_rate")
     parts = [
         _kpi(feed.where(F.col("ok").isNotNull()), "feed_ok", "ok", instance="instance"),
@@ -518,7 +522,7 @@ def fx_kpis(spark: SparkSession, data_dir: str, start=None, end=None, step: int
         _kpi(feed.where(F.col("latency_s").isNotNull()), "latency_s", "latency_s", instance="instance"),
         _kpi(cross, "cross_rate", "cross", currency="currency", instance="instance"),
         _kpi(mean, "mean_rate", "mean_rate", instance="instance"),
-        _kpi(cross, "spot", "spot", currency="currency", instance="instance"),
+        _kpi(spot, "spot", "value", currency="currency", instance="instance"),
         _kpi(cross, "cross_rate_gauge", "cross", currency="currency", instance="instance"),
     ]
     return reduce(DataFrame.unionByName, parts)

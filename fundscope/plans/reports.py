@@ -160,7 +160,7 @@ def top_funded_frame(funding: DataFrame, k: int) -> DataFrame:
 
 
 def _rounds_by_entity_number(objects: DataFrame, rounds: DataFrame, cols: list[str]) -> DataFrame:
-    """Rounds joined to every current object whose ``entity_id`` equals the round's
+    """Rounds joined to every row of ``objects`` (current ones) whose ``entity_id`` equals the round's
     trimmed ``object_id`` (so c:5, f:5 and p:5 all match '5')."""
     objs = current_objects(objects).select(F.col("entity_id").alias("__k"), *cols)
     r = once_per_id(rounds).withColumn("__k", trim_spaces("object_id"))
@@ -204,9 +204,9 @@ def serial_fundraisers(spark: SparkSession, data_dir: str, more_than: int = 5, k
 
 
 def _rounds_any_key(objects: DataFrame, rounds: DataFrame, cols: list[str]) -> DataFrame:
-    """Rounds joined to every current object whose ``id`` or ``entity_id`` equals the
+    """Rounds joined to every row of ``objects`` (current ones) whose ``id`` or ``entity_id`` equals the
     round's ``object_id`` exactly; an object matching on both counts once."""
-    keys = object_keys(current_objects(objects), cols)
+    keys = object_keys(objects, cols)
     return rounds.join(keys, rounds["object_id"] == keys["key"]).drop("key")
 
 
@@ -217,14 +217,11 @@ def country_year_leaders_frame(objects: DataFrame, rounds: DataFrame, since: int
     the object's code or 'UNK'. Per (year, country): deals, raised_usd and their
     ratio. The year filter is a date comparison so it reaches the Parquet scan.
     """
-    r = (
-        once_per_id(rounds)
-        .where(F.col("funded_at").isNotNull())
-        .where(F.col("funded_at") >= F.lit(dt.date(since, 1, 1)))
-        .where(F.col("raised_amount_usd").isNotNull() & (F.col("raised_amount_usd") > 0))
-        .select("object_id", "funded_at", "raised_amount_usd")
-    )
-    j = _rounds_any_key(objects, r, [country_or_unknown("country_code").alias("country")])
+    r = once_per_id(
+        rounds.where((F.col("funded_at") >= F.lit(dt.date(since, 1, 1))) & (F.col("raised_amount_usd") > 0))
+        .select("id", "object_id", "funded_at", "raised_amount_usd")
+    )
+    j = _rounds_any_key(current_objects(objects), r, [country_or_unknown("country_code").alias("country")])
     per = j.groupBy(F.year("funded_at").alias("year"), "country").agg(
         F.count(F.lit(1)).alias("deals"), F.sum("raised_amount_usd").alias("raised_usd")
     )
@@ -245,7 +242,7 @@ def total_raised_by_country(spark: SparkSession, data_dir: str, k: int = 20) ->
     """Total USD raised per company country over all rounds (each round once per country), top k."""
     t = Tables(spark, data_dir)
     r = once_per_id(t.funding_rounds).select("id", "object_id", "raised_amount_usd")
-    j = _rounds_any_key(t.objects, r, [country_or_unknown("country_code").alias("country")])
+    j = _rounds_any_key(current_objects(t.objects), r, [country_or_unknown("country_code").alias("country")])
     return (
         j.dropDuplicates(["id", "country"])
         .groupBy("country")
@@ -269,13 +266,11 @@ def countries_raised(
     that count, which equals joining every investment row.
     """
     t = Tables(spark, data_dir)
-    r = (
-        once_per_id(t.funding_rounds)
-        .where(F.col("funded_at").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-        .select("funding_round_id", "object_id", "raised_amount_usd")
-        .join(_investment_counts(t.investments), "funding_round_id")
-    )
-    j = _rounds_any_key(t.objects, r, [country_or_unknown("country_code").alias("country")])
+    r = once_per_id(
+        t.funding_rounds.where(F.col("funded_at").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+        .select("id", "funding_round_id", "object_id", "raised_amount_usd")
+    ).join(_investment_counts(t.investments), "funding_round_id")
+    j = _rounds_any_key(current_objects(t.objects), r, [country_or_unknown("country_code").alias("country")])
     return (
         j.groupBy("country")
         .agg(F.sum(F.col("raised_amount_usd") * F.col("__inv")).cast(SUM_TYPE).alias("raised_usd"))
@@ -289,11 +284,9 @@ def round_sizes_frame(
 ) -> DataFrame:
     """Positive round amounts of one round-type pattern and country, one value per
     (round, investment, object) match, for a histogram."""
-    r = (
-        once_per_id(rounds)
-        .where(F.col("funding_round_type").ilike(pattern))
-        .where(F.col("raised_amount_usd") > 0)
-        .select("funding_round_id", "object_id", "raised_amount_usd")
+    r = once_per_id(
+        rounds.where(F.col("funding_round_type").ilike(pattern) & (F.col("raised_amount_usd") > 0))
+        .select("id", "funding_round_id", "object_id", "raised_amount_usd")
     )
     objs = current_objects(objects).where(F.col("country_code") == country)
     keys = object_keys(objs, [])

@@ -23,6 +23,7 @@ from fundscope.session import new_work_dir
 from fundscope.sources.tables import read_table, table_path
 
 US = 1_000_000
+END_OF_INPUT = "9999-01-01 00:00:00"  # later than any sample
 LATEST_BANDS = [(10.0, "yellow"), (50.0, "dark-red")]
 
 
@@ -74,27 +75,45 @@ def windowed_rates(stream: DataFrame, window: int = 60, slide: int = 60, latenes
 
 
 def run_stream_rate(
-    stream: DataFrame, out_dir: str, checkpoint: str, window: int = 60, slide: int = 60, lateness: int = 600
+    stream: DataFrame, out_dir: str, checkpoint: str, window: int = 60, slide: int = 60, lateness: int = 600, finish: bool = False
 ) -> None:
-    """Run the windowed rates until the available input is processed."""
-    q = (
-        windowed_rates(stream, window, slide, lateness)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    """Run the windowed rates until the available input is processed.
+
+    A window is written once the watermark has passed it, so the last ones wait for later samples. With
+    ``finish`` the input is over: a second run from the same checkpoint reads one row dated far ahead,
+    which closes every window and never leaves its own. Samples that arrive after that are late.
+    """
+    spark, ends = stream.sparkSession, f"{checkpoint}-end"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stream.schema)
+    spark.createDataFrame([], columns).write.mode("ignore").parquet(f"{ends}/none")
+    both = stream.unionByName(spark.readStream.schema(stream.schema).parquet(f"{ends}/*"))
+
+    def run() -> None:
+        (
+            windowed_rates(both, window, slide, lateness)
+            .writeStream.outputMode("append")
+            .format("parquet")
+            .option("path", out_dir)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+            .awaitTermination()
+        )
+
+    run()
+    if finish:
+        end = spark.range(1).select(F.lit(END_OF_INPUT).cast("timestamp").alias("ts"))
+        rows = end.select(*[F.col("ts") if f.name == "ts" else F.lit(None).cast(f.dataType).alias(f.name) for f in stream.schema])
+        rows.write.mode("overwrite").parquet(f"{ends}/over")
+        run()
 
 
 def stream_rate(spark: SparkSession, data_dir: str, window: int = 60, slide: int = 60, lateness: int = 600) -> DataFrame:
-    """Counter rates over sliding windows of the samples read as a stream."""
+    """Counter rates over sliding windows of the samples read as a stream, the last windows included."""
     schema = read_table(spark, data_dir, "samples").schema
     base = new_work_dir(spark, "stream-rate")
     stream = sample_stream(spark, table_path(data_dir, "samples"), schema)
-    run_stream_rate(stream, f"{base}/out", f"{base}/checkpoint", window, slide, lateness)
+    run_stream_rate(stream, f"{base}/out", f"{base}/checkpoint", window, slide, lateness, finish=True)
     return spark.read.parquet(f"{base}/out").select("metric", "labels", "window_end", "rate")
 
 

@@ -11,7 +11,7 @@ CASES = [
     ("instant_values", m.instant_values, m.INSTANT_VALUES_SQL),
     ("latest_value", m.latest_value, m.LATEST_VALUE_SQL),
     ("label_values", m.label_values, m.LABEL_VALUES_SQL),
-    ("select_series", m.select_series_job, m.SELECT_SERIES_SQL),
+    ("select_series", m.usd_rate_samples, m.SELECT_SERIES_SQL),
     ("database_status", m.database_status, m.DATABASE_STATUS_SQL),
     ("exporter_uptime", m.exporter_uptime, m.EXPORTER_UPTIME_SQL),
     ("memory_used_percent", m.memory_used_percent, m.MEMORY_USED_PERCENT_SQL),

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundscope.sources.csv import cast_columns, export_csv, read_staging_csv
@@ -49,8 +50,20 @@ def test_export_csv_single_file_round_trip(spark, tmp_path):
 
 
 def test_import_folder_reports_missing(spark, data_root, tmp_path):
-    out = import_folder(spark, os.path.join(data_root, "sf0.001"), str(tmp_path / "store")).collect()
+    (tmp_path / "in").mkdir()
+    for name in os.listdir(os.path.join(data_root, "sf0.001")):
+        if name != "offices.parquet":
+            (tmp_path / "in" / name).symlink_to(os.path.join(data_root, "sf0.001", name))
+    out = import_folder(spark, str(tmp_path / "in"), str(tmp_path / "store")).collect()
     rows = {r.table_name: (r.row_count, r.status) for r in out}
     assert rows["offices"] == (None, "missing") and rows["objects"][1] == "loaded"
     assert rows["objects"][0] == spark.read.parquet(os.path.join(data_root, "sf0.001", "objects.parquet")).count()
     assert spark.read.parquet(str(tmp_path / "store" / "objects")).count() == rows["objects"][0]
+
+
+def test_jdbc_rows_come_back_whole(spark, small_dir):
+    from fundscope.sources.jdbc import jdbc_transfer
+
+    rounds = spark.read.parquet(os.path.join(small_dir, "funding_rounds.parquet"))
+    want = {tuple(r) for r in rounds.groupBy("funding_round_type").agg(F.count("*"), F.sum("raised_amount_usd")).collect()}
+    assert {tuple(r) for r in jdbc_transfer(spark, small_dir).collect()} == want

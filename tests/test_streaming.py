@@ -48,6 +48,19 @@ def test_stream_rate_equals_batch_on_closed_windows_and_survives_restart(spark,
     assert closed <= set(streamed)
 
 
+def test_finished_stream_has_every_window(spark, tmp_path):
+    src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    rows = _rows(0, 900)
+    _write(spark, rows, src, "part1")
+    samples = spark.createDataFrame(rows, SCHEMA)
+    run_stream_rate(sample_stream(spark, f"{src}/*/*.parquet", samples.schema), out, ck, 60, 60, 600, finish=True)
+    g = grid(samples, start=T0 + dt.timedelta(seconds=60), end=T0 + dt.timedelta(seconds=960), step=60)
+    batch = {(r.labels, r.ts): r.rate for r in rate(samples, g, 60).collect()}
+    streamed = {(r.labels, r.window_end): r.rate for r in spark.read.parquet(out).collect()}
+    assert streamed.keys() == batch.keys()
+    assert all(abs(streamed[k] - v) <= 1e-9 * max(1.0, abs(v)) for k, v in batch.items())
+
+
 def test_stream_latest_older_arrival_never_wins(spark, tmp_path):
     src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     _write(spark, [("m", "{}", T0 + dt.timedelta(seconds=60), 60.0)], src, "p1")
