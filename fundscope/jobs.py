@@ -17,6 +17,7 @@ JOBS: dict[str, Job] = {
     "objects_derived_founded": views.objects_derived_founded,
     "company_funding": views.company_funding,
     "top_investors": views.top_investors,
+    "investor_directory": views.investor_directory,
     "raised_by_year": views.raised_by_year,
     "publish_views": views.publish_views,
     "recent_objects": reports.recent_objects,

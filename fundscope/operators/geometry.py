@@ -292,13 +292,22 @@ def _uniform(seed: int, *cols: Column | str, salt: int = 0) -> Column:
     return (h.bitwiseAND(F.lit(MASK53))).cast("double") / float(1 << 53)
 
 
-def sample_per_mesh(df: DataFrame, keys: list[str], n: int = 3000, seed: int = 0) -> DataFrame:
-    """At most ``n`` rows per mesh, without replacement: the rows with the smallest
-    seeded hash keys. The rank-limit window is pre-limited before its shuffle, so the
-    final task per mesh sees a bounded number of rows."""
-    u = _uniform(seed, "mesh_id", *keys)
-    w = Window.partitionBy("mesh_id").orderBy(u, *[F.col(k) for k in keys])
-    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= n).drop("__rn")
+def sample_per_mesh(df: DataFrame, keys: list[str], n: int = 3000, seed: int = 0, ranges: int = 4096) -> DataFrame:
+    """At most ``n`` rows per mesh, without replacement: the rows with the smallest seeded hash keys.
+
+    Rows are counted per mesh and hash range first. All ranges below the one where the n-th row falls
+    are kept whole, and only that range is ranked, so no task sorts a whole mesh.
+    """
+    rows = df.withColumn("__u", _uniform(seed, "mesh_id", *keys))
+    rows = rows.withColumn("__range", F.floor(F.col("__u") * ranges).cast("int"))
+    counts = rows.groupBy("mesh_id", "__range").agg(F.count(F.lit(1)).alias("__n"))
+    upto = F.sum("__n").over(Window.partitionBy("mesh_id").orderBy("__range"))
+    counts = counts.select("mesh_id", "__range", (F.lit(n) - upto + F.col("__n")).alias("__left"), "__n").where(F.col("__left") > 0)
+    rows = rows.join(counts, ["mesh_id", "__range"])
+    whole = rows.where(F.col("__n") <= F.col("__left"))
+    w = Window.partitionBy("mesh_id", "__range").orderBy("__u", *keys)
+    split = rows.where(F.col("__n") > F.col("__left")).withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= F.col("__left"))
+    return whole.select(df.columns).union(split.select(df.columns))
 
 
 def running_sum(df: DataFrame, group: str, order: str, value: str, block: int = BLOCK) -> DataFrame:

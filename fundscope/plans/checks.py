@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fundscope.operators.relational import current_objects, once_per_id
 from fundscope.plans.reports import CURRENT_OBJECTS_SQL, ROUNDS_ONCE_SQL
 from fundscope.plans.views import top_investors_frame
+from fundscope.session import materialize, new_work_dir
 from fundscope.sources.tables import ALL_TABLES, Tables
 
 
@@ -99,22 +100,30 @@ def blank_investor_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return blank_investor_names_frame(t.investments, t.objects)
 
 
-def warehouse_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The check script as one labelled list of (check_name, value)."""
+def warehouse_checks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The check script as one labelled list of (check_name, value), stored under ``out_dir``.
+
+    Objects are reduced once for all checks, and each check runs once: its one row becomes one row
+    for each column. Without ``out_dir`` the list goes to the shared work folder.
+    """
     t = Tables(spark, data_dir)
-    parts: list[DataFrame] = []
-    for name in ["objects", "funding_rounds", "investments", "acquisitions"]:
-        parts.append(t.table(name).agg(F.count(F.lit(1)).alias("value")).select(F.lit(f"rows_{name}").alias("check_name"), "value"))
-
-    def unpivot(df: DataFrame) -> None:
-        for c in df.columns:
-            parts.append(df.select(F.lit(c).alias("check_name"), F.col(c).cast("bigint").alias("value")))
-
-    unpivot(join_coverage_frame(t.objects, t.funding_rounds))
-    unpivot(orphan_counts_frame(t.objects, t.funding_rounds, t.investments, t.acquisitions))
-    unpivot(blank_investor_names_frame(t.investments, t.objects))
-    unpivot(null_counts_frame(t.objects))
-    return _stack(parts)
+    columns = ["id", "entity_id", "name", "permalink", "normalized_name", "domain", "founded_at", "funding_total_usd", "updated_at"]
+    objects = materialize(current_objects(t.objects).select(columns))
+    names = ["objects", "funding_rounds", "investments", "acquisitions"]
+    checks = [t.table(name).agg(F.count(F.lit(1)).alias(f"rows_{name}")) for name in names]
+    checks += [
+        join_coverage_frame(objects, t.funding_rounds),
+        orphan_counts_frame(objects, t.funding_rounds, t.investments, t.acquisitions),
+        blank_investor_names_frame(t.investments, objects),
+        null_counts_frame(objects),
+    ]
+    rows = [
+        check.select(F.inline(F.array(*[F.struct(F.lit(c).alias("check_name"), F.col(c).cast("bigint").alias("value")) for c in check.columns])))
+        for check in checks
+    ]
+    path = out_dir or new_work_dir(spark, "warehouse-checks")
+    _stack(rows).coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 # Result SQL (DuckDB) for the orphan check over the raw tables.

@@ -96,14 +96,17 @@ def top_round_types(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- object listings
 
 
-def recent_objects(spark: SparkSession, data_dir: str, country: str = "USA", k: int = 20) -> DataFrame:
-    """The k most recently updated objects of one country (exact code), any entity type."""
-    objs = current_objects(Tables(spark, data_dir).objects).where(F.col("country_code") == country)
-    return (
-        objs.orderBy(F.col("updated_at").desc_nulls_first(), F.col("id").asc())
-        .limit(k)
-        .select("name", "country_code", "updated_at")
-    )
+def recent_objects(
+    spark: SparkSession, data_dir: str, country: str | None = "USA", k: int = 20, by: str = "updated_at", columns: list[str] | None = None
+) -> DataFrame:
+    """The k newest objects by ``updated_at`` or ``created_at``, of one country (exact code) or, with None, of all.
+
+    Returns name, country code and the date unless other ``columns`` are named; ``["*"]`` gives all.
+    """
+    objs = current_objects(Tables(spark, data_dir).objects)
+    if country is not None:
+        objs = objs.where(F.col("country_code") == country)
+    return objs.orderBy(F.col(by).desc_nulls_first(), F.col("id").asc()).limit(k).select(*(columns or ["name", "country_code", by]))
 
 
 def top_cities(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
