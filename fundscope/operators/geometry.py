@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundscope.session import materialize
+
 AXES = ["x", "y", "z"]
 BLOCK = 4096
 MASK53 = (1 << 53) - 1
@@ -348,7 +350,7 @@ def sample_surface(vertices: DataFrame, faces: DataFrame, n: int = 50000, seed:
     mesh), and a point joins only the faces of its own cell. Barycentric weights come
     from two more hashes.
     """
-    fa = with_area(face_points(vertices, faces)).where(F.col("area") > 0)
+    fa = materialize(with_area(face_points(vertices, faces)).where(F.col("area") > 0))
     fa = running_sum(fa, "mesh_id", "face_id", "area")
     tot = fa.groupBy("mesh_id").agg(F.max("__cum_hi").alias("A")).where(F.col("A") > 0)
     fa = fa.join(tot, "mesh_id")
@@ -370,8 +372,16 @@ def sample_surface(vertices: DataFrame, faces: DataFrame, n: int = 50000, seed:
     )
 
 
-def clip_by_plane(vertices: DataFrame, faces: DataFrame, axis: str = "y", keep_left: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Cut each mesh by the axis plane through its vertex box centre.
+def clip_by_plane(
+    vertices: DataFrame,
+    faces: DataFrame,
+    axis: str = "y",
+    keep_left: bool = True,
+    normal: tuple[float, float, float] | None = None,
+    point: tuple[float, float, float] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Cut each mesh by a plane: through ``point`` (its vertex box centre if None) with
+    ``normal`` (the unit vector of ``axis`` if None).
 
     A face is kept when the signed distance of its centroid is <= 0 (>= 0 when
     ``keep_left`` is false); faces naming a missing vertex drop. Used vertices are
@@ -379,18 +389,18 @@ def clip_by_plane(vertices: DataFrame, faces: DataFrame, axis: str = "y", keep_l
     unchanged. Returns (vertices with ``old_vertex_id`` and normals of the result,
     faces with new vertex ids).
 
-    Faces meet the vertex coordinates once: the same pass gives each face's side
+    Faces meet the vertex coordinates once: one stored table has each face's side
     and its normal, and since renumbering moves no vertex, the result's vertex
     normals are summed per old id and carried over.
     """
-    st = vertices.groupBy("mesh_id").agg(((F.min(axis) + F.max(axis)) / 2).alias("c"))
+    weights = normal or tuple(float(a == axis) for a in AXES)
+    centre = [((F.min(a) + F.max(a)) / 2 if point is None else F.lit(float(point[i]))).alias(f"c{a}") for i, a in enumerate(AXES)]
     cx, cy, cz = face_cross()
-    fp = face_points(vertices, faces).where(F.col("complete")).join(st, "mesh_id")
-    i = AXES.index(axis)
-    centroid = (F.col(f"{AXES[i]}0") + F.col(f"{AXES[i]}1") + F.col(f"{AXES[i]}2")) / 3.0
-    d = centroid - F.col("c")
-    fp = fp.select("mesh_id", "face_id", "v0", "v1", "v2", cx.alias("fx"), cy.alias("fy"), cz.alias("fz"),
-                   (d <= 0 if keep_left else d >= 0).alias("keep"))
+    fp = face_points(vertices, faces).where(F.col("complete")).join(vertices.groupBy("mesh_id").agg(*centre), "mesh_id")
+    away = [((F.col(f"{a}0") + F.col(f"{a}1") + F.col(f"{a}2")) / 3.0 - F.col(f"c{a}")) * w for a, w in zip(AXES, weights) if w]
+    d = sum(away[1:], away[0])
+    fp = materialize(fp.select("mesh_id", "face_id", "v0", "v1", "v2", cx.alias("fx"), cy.alias("fy"), cz.alias("fz"),
+                               (d <= 0 if keep_left else d >= 0).alias("keep")))
     kept = fp.where(F.col("keep"))
     clipped_meshes = kept.select("mesh_id").distinct()
     # Normal sums per old vertex id over the result's faces: kept faces of clipped
@@ -429,14 +439,13 @@ def prune_non_manifold_iterative(vertices: DataFrame, faces: DataFrame, checkpoi
     Sequentially, a face is removed exactly when, at its turn in (area, -face_id)
     order, one of its edges still has more than two faces; only the faces of
     initially over-shared edges can ever be removed, and a face's turn depends only
-    on smaller faces sharing such an edge. So the work runs in rounds: every
-    undecided face that is the smallest undecided face on all of its over-shared
-    edges is decided at once (no two of them share an edge), then edge counts are
-    refreshed. Each round is a few joins over the over-shared edges only, with its
-    state cut from the lineage by ``checkpoint`` (a reliable checkpoint by default).
+    on smaller faces sharing such an edge. So the work runs in rounds that decide all
+    faces whose fate is certain: a face goes if one of its edges keeps more than two
+    faces even when every smaller undecided one on it goes first; it stays if no edge
+    has more than two left, or if nothing smaller is undecided. Each round is a few
+    joins over the over-shared edges only, with its state cut from the lineage by
+    ``checkpoint`` (a reliable checkpoint by default).
     """
-    from fundscope.session import materialize
-
     cut = checkpoint or materialize
     fa = with_area(face_points(vertices, faces)).select("mesh_id", "face_id", "v0", "v1", "v2", "area")
     e = _edges(fa)
@@ -449,16 +458,14 @@ def prune_non_manifold_iterative(vertices: DataFrame, faces: DataFrame, checkpoi
     state = cut(edges.select("mesh_id", "face_id", "k").distinct().withColumn("status", F.lit(0)))
     while state.where(F.col("status") == 0).limit(1).count() > 0:
         es = edges.join(state.select("mesh_id", "face_id", "status"), ["mesh_id", "face_id"])
-        per_edge = es.groupBy("mesh_id", "e0", "e1").agg(
-            F.sum(F.when(F.col("status") != 1, 1).otherwise(0)).alias("live"),
-            F.min(F.when(F.col("status") == 0, F.col("k"))).alias("first"),
-        )
-        mine = es.where(F.col("status") == 0).join(per_edge, ["mesh_id", "e0", "e1"])
+        per_edge = es.groupBy("mesh_id", "e0", "e1").agg(F.sum(F.when(F.col("status") != 1, 1).otherwise(0)).alias("live"))
+        turn = F.row_number().over(Window.partitionBy("mesh_id", "e0", "e1").orderBy("k"))
+        mine = es.where(F.col("status") == 0).withColumn("smaller", turn - 1).join(per_edge, ["mesh_id", "e0", "e1"])
         decision = mine.groupBy("mesh_id", "face_id").agg(
-            F.bool_and(F.col("first") == F.col("k")).alias("ready"),
-            F.bool_or(F.col("live") > 2).alias("crowded"),
-        ).where(F.col("ready"))
-        decided = decision.select("mesh_id", "face_id", F.when(F.col("crowded"), 1).otherwise(2).alias("new"))
+            F.bool_or(F.col("live") - F.col("smaller") > 2).alias("goes"),
+            (F.bool_and(F.col("smaller") == 0) | F.bool_and(F.col("live") <= 2)).alias("stays"),
+        ).where("goes or stays")
+        decided = decision.select("mesh_id", "face_id", F.when(F.col("goes"), 1).otherwise(2).alias("new"))
         state = cut(
             state.join(decided, ["mesh_id", "face_id"], "left")
             .select("mesh_id", "face_id", "k", F.coalesce("new", "status").alias("status"))

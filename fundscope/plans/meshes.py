@@ -1,8 +1,9 @@
 """Mesh jobs over the ``vertices`` and ``faces`` tables of a data folder.
 
 Jobs that produce a second table (welded vertices, kept vertices, clipped faces,
-cleaned vertices) write it as Parquet under a fresh folder in the shared work
-folder (``spark.checkpoint.dir``) and return the main result.
+cleaned vertices) write it as Parquet to a folder of its name under ``out_dir`` and
+return the main result. Without ``out_dir`` it goes to a fresh folder in the shared
+work folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ def _vf(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return t.vertices, t.faces
 
 
-def _write(spark: SparkSession, name: str, df: DataFrame) -> str:
-    path = new_work_dir(spark, name)
+def _write(spark: SparkSession, name: str, df: DataFrame, out_dir: str | None) -> str:
+    path = f"{out_dir.rstrip('/')}/{name}" if out_dir else new_work_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return path
 
@@ -31,12 +32,12 @@ def geometry_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.geometry_stats(v, f)
 
 
-def weld_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+def weld_vertices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Faces remapped to the surviving vertex of each group of identical coordinates;
     the surviving vertices are written alongside."""
     v, f = _vf(spark, data_dir)
     survivors, faces = geo.weld_vertices(v, f)
-    _write(spark, "welded-vertices", survivors)
+    _write(spark, "welded-vertices", survivors, out_dir)
     return faces
 
 
@@ -80,11 +81,13 @@ def sample_surface(spark: SparkSession, data_dir: str, n: int = 50000, seed: int
     return geo.sample_surface(v, f, n, seed)
 
 
-def crop_box(spark: SparkSession, data_dir: str, lo=(-1.0, -1.0, -1.0), hi=(1.0, 1.0, 1.0), scale: float = 1.0) -> DataFrame:
+def crop_box(
+    spark: SparkSession, data_dir: str, lo=(-1.0, -1.0, -1.0), hi=(1.0, 1.0, 1.0), scale: float = 1.0, out_dir: str | None = None
+) -> DataFrame:
     """Faces lying wholly inside an axis-aligned box; the kept vertices are written alongside."""
     v, f = _vf(spark, data_dir)
     kept_v, kept_f = geo.crop_box(v, f, lo, hi, scale)
-    _write(spark, "cropped-vertices", kept_v)
+    _write(spark, "cropped-vertices", kept_v, out_dir)
     return kept_f
 
 
@@ -99,12 +102,14 @@ def sample_voxels(spark: SparkSession, data_dir: str, n: int = 3000, seed: int =
     return geo.sample_per_mesh(vox, ["ix", "iy", "iz"], n, seed)
 
 
-def clip_by_plane(spark: SparkSession, data_dir: str, axis: str = "y", keep_left: bool = True) -> DataFrame:
-    """Vertices of every mesh cut by an axis plane through its box centre, renumbered,
-    with recomputed normals; the clipped faces are written alongside."""
+def clip_by_plane(
+    spark: SparkSession, data_dir: str, axis: str = "y", keep_left: bool = True, normal=None, point=None, out_dir: str | None = None
+) -> DataFrame:
+    """Vertices of every mesh cut by a plane (by default across ``axis`` at its box centre),
+    renumbered, with recomputed normals; the clipped faces are written alongside."""
     v, f = _vf(spark, data_dir)
-    out_v, out_f = geo.clip_by_plane(v, f, axis, keep_left)
-    _write(spark, "clipped-faces", out_f)
+    out_v, out_f = geo.clip_by_plane(v, f, axis, keep_left, normal, point)
+    _write(spark, "clipped-faces", out_f, out_dir)
     cols = ["mesh_id", "vertex_id", "old_vertex_id", "x", "y", "z", "r", "g", "b", "nx", "ny", "nz"]
     return out_v.select(*cols)
 
@@ -136,17 +141,25 @@ def cleanup(vertices: DataFrame, faces: DataFrame) -> tuple[DataFrame, DataFrame
     return cv, pf, skipped
 
 
-def mesh_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+def mesh_cleanup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cleaned faces of every mesh; cleaned vertices with normals and the list of
     skipped empty meshes are written alongside."""
     v, f = _vf(spark, data_dir)
     cv, cf, skipped = cleanup(v, f)
-    _write(spark, "cleaned-vertices", cv)
-    _write(spark, "skipped-meshes", skipped)
+    _write(spark, "cleaned-vertices", cv, out_dir)
+    _write(spark, "skipped-meshes", skipped, out_dir)
     return cf.select("mesh_id", "face_id", "v0", "v1", "v2")
 
 
-def mesh_prepare(spark: SparkSession, data_dir: str, n_points: int = 50000, n_voxels: int = 3000, seed: int = 0, axis: str = "y") -> DataFrame:
+def mesh_prepare(
+    spark: SparkSession,
+    data_dir: str,
+    n_points: int = 50000,
+    n_voxels: int = 3000,
+    seed: int = 0,
+    axis: str = "y",
+    out_dir: str | None = None,
+) -> DataFrame:
     """The whole preparation of every mesh: clean, scale to 1.8, orient Y up, sample
     surface points, voxelise them and draw display voxels, clip at the box centre
     and colour by height. Points and display voxels are written alongside; the
@@ -156,8 +169,8 @@ def mesh_prepare(spark: SparkSession, data_dir: str, n_points: int = 50000, n_vo
     sv = materialize(geo.orient_y_up(geo.normalize_scale(cv)))
     pts = geo.sample_surface(sv, cf, n_points, seed)
     vox = geo.sample_per_mesh(geo.voxelize(pts), ["ix", "iy", "iz"], n_voxels, seed)
-    _write(spark, "prepared-points", pts)
-    _write(spark, "prepared-voxels", vox)
+    _write(spark, "prepared-points", pts, out_dir)
+    _write(spark, "prepared-voxels", vox, out_dir)
     clipped_v, _ = geo.clip_by_plane(sv.drop("nx", "ny", "nz"), cf, axis, True)
     clipped_v = materialize(clipped_v)
     colours = geo.axis_gradient(clipped_v, axis)

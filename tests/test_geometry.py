@@ -217,3 +217,46 @@ def test_prune_iterative_on_a_fan(spark):
     p = {(3, i): np.array([x, y, z]) for i, x, y, z in verts}
     got = {(r.mesh_id, r.face_id) for r in geo.prune_non_manifold_iterative(v, f).collect()}
     assert got == _sequential_prune([(3, *t) for t in fcs], p)
+
+
+def test_pruning_a_wide_fan_takes_few_rounds(spark):
+    # 300 triangles on one edge, each larger than the one before: all but the last two go.
+    vertices = [(1, 0, 0.0, 0.0, 0.0), (1, 1, 1.0, 0.0, 0.0)] + [(1, k + 2, 0.0, 1.0 + k, 0.0) for k in range(300)]
+    v = spark.createDataFrame(vertices, "mesh_id long, vertex_id long, x double, y double, z double")
+    f = spark.createDataFrame([(1, k, 0, 1, k + 2) for k in range(300)], "mesh_id long, face_id long, v0 long, v1 long, v2 long")
+    cuts = []
+
+    def cut(df):
+        cuts.append(1)
+        return df.checkpoint()
+
+    from fundscope.session import shared_dir
+
+    shared_dir(spark)
+    left = geo.prune_non_manifold_iterative(v, f, cut).collect()
+    assert sorted(r.face_id for r in left) == [298, 299] and len(cuts) <= 5
+
+
+def test_clipping_by_any_plane(spark):
+    points = [(0.0, 0.0, 0.0), (1.0, 0.0, 0.0), (0.0, 1.0, 0.0), (4.0, 4.0, 0.0), (5.0, 4.0, 0.0), (4.0, 5.0, 0.0)]
+    v = spark.createDataFrame([(1, i, *p) for i, p in enumerate(points)], "mesh_id long, vertex_id long, x double, y double, z double")
+    f = spark.createDataFrame([(1, 0, 0, 1, 2), (1, 1, 3, 4, 5)], "mesh_id long, face_id long, v0 long, v1 long, v2 long")
+    for keep_left, want in ((True, [0, 1, 2]), (False, [3, 4, 5])):
+        out, faces = geo.clip_by_plane(v, f, keep_left=keep_left, normal=(1.0, 1.0, 0.0), point=(2.0, 2.0, 0.0))
+        assert sorted(r.old_vertex_id for r in out.collect()) == want and faces.count() == 1
+
+
+def test_second_outputs_go_to_the_named_folder(spark, small_dir, tmp_path):
+    from fundscope.plans import meshes
+
+    middle = spark.read.parquet(f"{small_dir}/vertices.parquet").agg(F.avg("x")).first()[0]
+    faces = meshes.crop_box(spark, small_dir, lo=(-1e6, -1e6, -1e6), hi=(middle, 1e6, 1e6), out_dir=str(tmp_path))
+    kept = spark.read.parquet(str(tmp_path / "cropped-vertices"))
+    corners = faces.selectExpr("mesh_id", "explode(array(v0, v1, v2)) vertex_id").distinct()
+    assert kept.count() > 0 and corners.join(kept, ["mesh_id", "vertex_id"], "left_anti").count() == 0
+    assert kept.where(F.col("x") > middle).count() == 0
+    cleaned = meshes.mesh_cleanup(spark, small_dir, out_dir=str(tmp_path))
+    edges = cleaned.selectExpr("mesh_id", "face_id", "inline(array(struct(v0 a, v1 b), struct(v1 a, v2 b), struct(v2 a, v0 b)))")
+    edges = edges.where("a != b").select("mesh_id", "face_id", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    assert edges.groupBy("mesh_id", "a", "b").count().where("count > 2").count() == 0
+    assert spark.read.parquet(str(tmp_path / "cleaned-vertices")).count() > 0
