@@ -1,135 +1,26 @@
-"""Registry of the named jobs, each a function ``(spark, data_dir, **params) -> DataFrame``."""
+"""The named jobs: every public function of the job modules that takes ``(spark, data_dir, ...)``."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from inspect import isfunction, signature
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fundscope.plans import charts, checks, exports, loading, meshes, monitoring, reports, views
 from fundscope.sources import folder, jdbc
-from fundscope.streaming import samples as streams
+from fundscope.streaming import samples
 
-Job = Callable[..., DataFrame]
+MODULES = [views, reports, checks, monitoring, loading, folder, jdbc, exports, charts, samples, meshes]
 
-JOBS: dict[str, Job] = {
-    # views and reports
-    "objects_derived_founded": views.objects_derived_founded,
-    "company_funding": views.company_funding,
-    "top_investors": views.top_investors,
-    "investor_directory": views.investor_directory,
-    "raised_by_year": views.raised_by_year,
-    "publish_views": views.publish_views,
-    "recent_objects": reports.recent_objects,
-    "round_stats_by_year": reports.round_stats_by_year,
-    "latest_rounds": reports.latest_rounds,
-    "round_stats_by_type": reports.round_stats_by_type,
-    "top_funded_companies": reports.top_funded_companies,
-    "investor_leaderboard": reports.investor_leaderboard,
-    "top_acquirers": reports.top_acquirers,
-    "top_acquirers_normalized": reports.top_acquirers_normalized,
-    "avg_round_by_type": reports.avg_round_by_type,
-    "top_cities": reports.top_cities,
-    "ipo_counts": reports.ipo_counts,
-    "ipo_proceeds": reports.ipo_proceeds,
-    "avg_round_by_country": reports.avg_round_by_country,
-    "serial_fundraisers": reports.serial_fundraisers,
-    "youngest_companies": reports.youngest_companies,
-    "investor_type_mix": reports.investor_type_mix,
-    "top_buyers": reports.top_buyers,
-    "countries_raised": reports.countries_raised,
-    "top_investors_by_year": reports.top_investors_by_year,
-    "round_sizes": reports.round_sizes,
-    "funding_vs_acquisitions": reports.funding_vs_acquisitions,
-    "country_year_leaders": reports.country_year_leaders,
-    "total_raised_by_country": reports.total_raised_by_country,
-    "investor_activity_by_year": reports.investor_activity_by_year,
-    "missing_founded_share": reports.missing_founded_share,
-    "top_round_types": reports.top_round_types,
-    "parse_public_dates": reports.parse_public_dates,
-    "preview_tables": reports.preview_tables,
-    # checks
-    "row_counts": checks.row_counts,
-    "orphan_counts": checks.orphan_counts,
-    "null_counts": checks.null_counts,
-    "join_coverage": checks.join_coverage,
-    "blank_investor_names": checks.blank_investor_names,
-    "warehouse_checks": checks.warehouse_checks,
-    # loading, sources and exports
-    "load_objects": loading.load_objects,
-    "load_people": loading.load_people,
-    "load_offices": loading.load_offices,
-    "load_degrees": loading.load_degrees,
-    "load_milestones": loading.load_milestones,
-    "load_funds": loading.load_funds,
-    "load_funding_rounds": loading.load_funding_rounds,
-    "load_investments": loading.load_investments,
-    "load_acquisitions": loading.load_acquisitions,
-    "load_ipos": loading.load_ipos,
-    "load_relationships": loading.load_relationships,
-    "load_warehouse": loading.load_warehouse,
-    "reload_after_stop": loading.reload_after_stop,
-    "import_table_folder": folder.import_table_folder,
-    "jdbc_transfer": jdbc.jdbc_transfer,
-    "report_exports": exports.report_exports,
-    "chart_bundle": exports.chart_bundle,
-    # charts and profiles
-    "investor_type_share": charts.investor_type_share,
-    "round_size_histogram": charts.round_size_histogram,
-    "investor_year_series": charts.investor_year_series,
-    "winsorized_country_year": charts.winsorized_country_year,
-    "robust_ranges": charts.robust_ranges,
-    "score_extremes": charts.score_extremes,
-    "round_amount_quantiles": charts.round_amount_quantiles,
-    "round_amount_quantiles_approx": charts.round_amount_quantiles_approx,
-    "profile_columns": charts.profile_columns,
-    "parse_flags": charts.parse_flags,
-    "normalize_ids": charts.normalize_ids,
-    # monitoring
-    "instant_values": monitoring.instant_values,
-    "counter_rate": monitoring.counter_rate,
-    "select_series": monitoring.usd_rate_samples,
-    "label_values": monitoring.label_values,
-    "latest_value": monitoring.latest_value,
-    "exporter_uptime": monitoring.exporter_uptime,
-    "database_status": monitoring.database_status,
-    "cache_hit_percent": monitoring.cache_hit_percent,
-    "database_throughput": monitoring.database_throughput,
-    "host_cpu_percent": monitoring.host_cpu_percent,
-    "memory_used_percent": monitoring.memory_used_percent,
-    "threshold_bands": monitoring.threshold_bands,
-    "disk_used_percent": monitoring.disk_used_percent,
-    "host_io_rates": monitoring.host_io_rates,
-    "fx_cross_rate": monitoring.fx_cross_rate,
-    "fx_feed_health": monitoring.fx_feed_health,
-    "database_kpis": monitoring.database_kpis,
-    "host_kpis": monitoring.host_kpis,
-    "fx_kpis": monitoring.fx_kpis,
-    "stream_rate": streams.stream_rate,
-    "stream_latest": streams.stream_latest,
-    # meshes
-    "geometry_stats": meshes.geometry_stats,
-    "weld_vertices": meshes.weld_vertices,
-    "dedup_faces": meshes.dedup_faces,
-    "prune_non_manifold": meshes.prune_non_manifold,
-    "prune_non_manifold_iterative": meshes.prune_non_manifold_iterative,
-    "vertex_normals": meshes.vertex_normals,
-    "normalize_scale": meshes.normalize_scale,
-    "orient_y_up": meshes.orient_y_up,
-    "sample_surface": meshes.sample_surface,
-    "crop_box": meshes.crop_box,
-    "voxelize": meshes.voxelize,
-    "sample_voxels": meshes.sample_voxels,
-    "clip_by_plane": meshes.clip_by_plane,
-    "axis_gradient": meshes.axis_gradient,
-    "axis_extrema": meshes.axis_extrema,
-    "mesh_cleanup": meshes.mesh_cleanup,
-    "mesh_prepare": meshes.mesh_prepare,
+JOBS: dict[str, Callable[..., DataFrame]] = {
+    name: job
+    for module in MODULES
+    for name, job in vars(module).items()
+    if isfunction(job) and job.__module__ == module.__name__ and name[0] != "_" and list(signature(job).parameters)[:2] == ["spark", "data_dir"]
 }
 
 
-def run(spark: SparkSession, name: str, data_dir: str, **params) -> DataFrame:
-    """Run one named job."""
-    if name not in JOBS:
-        raise KeyError(f"unknown job {name!r}; known: {', '.join(sorted(JOBS))}")
-    return JOBS[name](spark, data_dir, **params)
+def run(spark: SparkSession, job: str, data_dir: str, **params) -> DataFrame:
+    """Run one job by name on a data folder."""
+    return JOBS[job](spark, data_dir, **params)
