@@ -21,10 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundscope.llm.anchors import Runs, window_runs
+from fundscope.llm.files import stored
 
 BLOCK_BYTES = 1 << 20  # text that a task turns into arrays at once, unless one text is longer
 BUCKET_RUNS = 8192  # a minimiser with more different runs has its windows dealt out one by one
-BUCKET_BYTES = 2 << 20  # packed text compared at once; whole buckets only
+BUCKET_BYTES = 1 << 20  # packed text compared at once; whole buckets only
 
 
 @dataclass(frozen=True)
@@ -44,9 +45,15 @@ def documents_by_key(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.hash("text").alias("text_key"), "text").repartition("doc_id", "text_key")
 
 
+def _parts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a task holds few texts in Python form."""
+    for batch in batches:
+        yield from (batch.slice(at, rows) for at in range(0, len(batch), rows))
+
+
 def _runs(docs: DataFrame, units: Units) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             texts = [t.as_py() for t in batch.column("text").cast(pa.large_string()).cast(pa.large_binary())]
             sizes = np.cumsum([0, *map(len, texts)])
             at = 0
@@ -67,7 +74,7 @@ def _runs(docs: DataFrame, units: Units) -> DataFrame:
 
 
 def _pieces(texts: DataFrame, doubtful: DataFrame, units: Units) -> DataFrame:
-    """The packed text of doubtful runs: ``(gram, crowded, doc_id, text_key, start, piece)``."""
+    """The packed text of doubtful runs: ``(gram, doc_id, text_key, start, piece)``."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,23 +83,23 @@ def _pieces(texts: DataFrame, doubtful: DataFrame, units: Units) -> DataFrame:
             for row, (text, found) in enumerate(zip(batch.column("text"), runs)):
                 parts = units.split(text.as_py().encode())
                 for run in found.as_py():
-                    pieces[0].append((row, run["gram"], run["crowded"], run["start"]))
+                    pieces[0].append((row, run["gram"], run["start"]))
                     pieces[1].append(units.join(parts[run["start"] : run["start"] + run["windows"] + units.window - 1]))
                     size += len(pieces[1][-1])
                 if size > 8 * BLOCK_BYTES or row == len(runs) - 1:
-                    owner, gram, crowded, start = zip(*pieces[0]) if pieces[0] else ((), (), (), ())
+                    owner, gram, start = zip(*pieces[0]) if pieces[0] else ((), (), ())
                     owner = pa.array(owner, pa.int64())
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(gram, pa.int64()), pa.array(crowded, pa.bool_()), batch.column("doc_id").take(owner), batch.column("text_key").take(owner),
+                        [pa.array(gram, pa.int64()), batch.column("doc_id").take(owner), batch.column("text_key").take(owner),
                          pa.array(start, pa.int32()), pa.array(pieces[1], pa.binary())],
-                        ["gram", "crowded", "doc_id", "text_key", "start", "piece"],
+                        ["gram", "doc_id", "text_key", "start", "piece"],
                     )
                     pieces, size = [[], []], 0
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    wanted = doubtful.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("gram", "crowded", "start", "windows")).alias("runs"))
+    wanted = doubtful.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("gram", "start", "windows")).alias("runs"))
     return texts.join(wanted, ["doc_id", "text_key"]).mapInArrow(
-        pack, f"gram bigint, crowded boolean, doc_id {kind}, text_key int, start int, piece binary"
+        pack, f"gram bigint, doc_id {kind}, text_key int, start int, piece binary"
     )
 
 
@@ -157,22 +164,28 @@ def repeated_windows(
     ``removes(place, first place, count)`` decides for a window that occurs ``count`` times;
     ``compare`` does so for the rows of whole buckets.
     """
-    runs, place = _runs(docs, units), F.struct("doc_id", "text_key", "start")
-    content = runs.groupBy("gram", "content").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    variants = content.groupBy("gram").agg(F.count("*").alias("variants")).where("variants > 1")
-    known = content.join(variants, "gram", "left").where("n > 1 or variants > 1").drop("gram").withColumnRenamed("content", "same")
-    found = runs.join(known, F.col("content") == F.col("same"))
+    runs, place = stored(_runs(docs, units), "windows"), F.struct("doc_id", "text_key", "start")
+    # Most minimisers occur once. Two hashes of the others tell copies and variants apart.
+    often = runs.groupBy("gram").agg(F.count("*").alias("n_runs"), F.min("content").alias("a"), F.max("content").alias("b")).where("n_runs > 1")
+    # Stored first: only a join of two shuffled tables has its hot keys split.
+    often = stored(often.select("gram", "n_runs", (F.col("a") != F.col("b")).alias("varied")), "minimisers")
+    runs = stored(runs.join(often, "gram"), "runs")
+    contents = stored(runs.groupBy("gram", "content").agg(F.min(place).alias("first"), F.count("*").alias("n")), "contents")
     settled = (F.col("n") > 1) & removes(place, F.col("first"), F.col("n"))
-    copies = found.where(settled).select("doc_id", "text_key", "start", "windows")
     # A copy in the first document stands for all others, and its own windows may yet have an earlier source.
-    doubtful = found.where((F.col("variants") > 1) & ((place == F.col("first")) | ~settled)).withColumn("crowded", F.col("variants") > BUCKET_RUNS)
-    pieces = _pieces(texts, doubtful, units)
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    compared = (
-        pieces.where("not crowded").repartition("gram").sortWithinPartitions("gram", "doc_id", "text_key", "start")
-        .mapInArrow(_by_bucket(compare), f"doc_id {kind}, text_key int, start int, windows int")
+    doubtful = F.col("varied") & ((place == F.col("first")) | ~settled)
+    found = stored(
+        runs.join(contents, ["gram", "content"]).withColumns({"settled": settled, "doubtful": doubtful, "crowded": F.col("n_runs") > BUCKET_RUNS})
+        .where("settled or doubtful").select("gram", "doc_id", "text_key", "start", "windows", "settled", "doubtful", "crowded"),
+        "repeats",
     )
-    spans = copies.union(compared).union(_one_by_one(pieces.where("crowded"), units, removes))
+    spans = found.where("settled").select("doc_id", "text_key", "start", "windows")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    calm = _pieces(texts, found.where("doubtful and not crowded"), units).repartition("gram").sortWithinPartitions("gram", "doc_id", "text_key", "start")
+    spans = spans.union(calm.mapInArrow(_by_bucket(compare), f"doc_id {kind}, text_key int, start int, windows int"))
+    crowded = found.where("doubtful and crowded")
+    if not crowded.isEmpty():
+        spans = spans.union(_one_by_one(_pieces(texts, crowded, units), units, removes))
     return spans.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
 
 
@@ -191,7 +204,7 @@ def without_repeats(texts: DataFrame, spans: DataFrame, units: Units) -> DataFra
     """``(doc_id, n_units, n_removed, n_spans, kept)`` for every document; ``kept`` is what its spans leave."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             counts, kept = [], []
             for text, found in zip(batch.column("text"), batch.column("spans")):
                 parts = units.split((text.as_py() or "").encode())

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundscope.llm.anchors import mix
 from fundscope.llm.passages import BYTE_VALUES
 from fundscope.llm.repeats import Units, documents_by_key, repeated_windows, without_repeats
 from fundscope.sources.tables import read_table
@@ -17,44 +18,47 @@ GRAM_BYTES = 64
 
 
 def suffix_ranks(text: np.ndarray, depth: int) -> np.ndarray:
-    """Rank of every suffix by its first ``depth`` bytes (8 or more); equal beginnings share a rank.
+    """Rank of every suffix that has ``depth`` bytes (64 or more) by them; equal beginnings share a rank.
 
-    Prefix doubling: ranks by the first 2h bytes follow from pairs of ranks by h bytes. Suffixes
-    whose beginning is already unique drop out of the later sorts.
+    The alphabet is that of hashed 64-byte strings, so suffixes with equal beginnings stand together
+    although their order isn't that of the bytes. Prefix doubling does the rest: ranks by the first 2h
+    bytes follow from pairs of ranks by h bytes, and suffixes that are already unique drop out.
     """
-    n = len(text)
-    beginning = np.r_[text, np.zeros(8, np.uint8)].astype(np.uint64)
-    for width in (1, 2, 4):
-        beginning = (beginning[:-width] << np.uint64(8 * width)) | beginning[width:]
-    beginning = beginning[:n]
-    order = np.argsort(beginning)
-    ordered = beginning[order]
-    first = np.maximum.accumulate(np.where(np.r_[True, ordered[1:] != ordered[:-1]], np.arange(n), 0))
-    rank = np.empty(n + depth, np.int64)
-    rank[n:] = -1  # behind the end
-    rank[order] = first
-    size = np.bincount(first, minlength=n)
-    active = np.flatnonzero(size[rank[:n]] > 1)
-    known = 8
+    letters = text.astype(np.uint64)
+    for size in (1, 2, 4):
+        letters = (letters[:-size] << np.uint64(8 * size)) | letters[size:]
+    for size in (8, 16, 32):
+        letters = mix(letters[:-size] * np.uint64(0x9E3779B97F4A7C15) + letters[size:])
+    n, known = len(letters), 64
+    order = np.argsort(letters)
+    letters = letters[order]
+    first = np.flatnonzero(np.r_[True, letters[1:] != letters[:-1]]).astype(np.int32)
+    sizes = np.diff(np.r_[first, n])
+    rank = np.full(n + depth, -1, np.int32)  # -1 behind the end
+    rank[order] = np.repeat(first, sizes)
+    active = np.sort(order[np.repeat(sizes > 1, sizes)]).astype(np.int32)
+    del letters, order
     while known < depth and len(active):
         step = min(known, depth - known)
-        pair = rank[active] * (n + 1) + rank[active + step] + 1
+        pair = rank[active].astype(np.int64) << 32 | (rank[active + step] + 1)
         order = np.argsort(pair)
         active, pair = active[order], pair[order]
-        old, at = rank[active], np.arange(len(active))
-        group = np.maximum.accumulate(np.where(np.r_[True, old[1:] != old[:-1]], at, 0))
-        new = np.r_[True, pair[1:] != pair[:-1]]
-        own = np.maximum.accumulate(np.where(new, at, 0))
-        rank[active] = old + own - group
+        new = np.flatnonzero(np.r_[True, pair[1:] != pair[:-1]]).astype(np.int32)
+        sizes, old = np.diff(np.r_[new, len(active)]), (pair[new] >> 32).astype(np.int32)
+        del order, pair
+        # A group's rank is its old one plus the places before it in the old group.
+        group = np.maximum.accumulate(np.where(np.r_[True, old[1:] != old[:-1]], new, 0))
+        rank[active] = np.repeat(old + new - group, sizes)
+        active = active[np.repeat(sizes > 1, sizes)]
         known += step
-        active = active[np.bincount(own, minlength=len(active))[own] > 1]
-    return rank[:n]
+    return rank[: len(text) - depth + 1]
 
 
 def previous_smaller(values: np.ndarray) -> np.ndarray:
     """For each place the nearest earlier place with a value no greater, or -1; pointers jump together."""
     at = np.arange(len(values)) - 1
-    while len(wrong := np.flatnonzero((at >= 0) & (values[at] > values))):
+    wrong = np.arange(1, len(values))
+    while len(wrong := wrong[(at[wrong] >= 0) & (values[at[wrong]] > values[wrong])]):
         at[wrong] = at[at[wrong]]
     return at
 
@@ -71,13 +75,15 @@ def has_previous_factor(text: np.ndarray, starts: np.ndarray, depth: int) -> np.
 
 def _matches(rank: np.ndarray, position: np.ndarray) -> np.ndarray:
     order = np.lexsort((position, rank))
-    rank, position = rank[order], position[order]
-    before = previous_smaller(position)
-    after = len(position) - 1 - previous_smaller(position[::-1])[::-1]
-    found = (before >= 0) & (rank[before] == rank)
-    found |= (after < len(position)) & (rank[np.minimum(after, len(position) - 1)] == rank)
-    out = np.empty(len(order), bool)
-    out[order] = found
+    same = rank[order[1:]] == rank[order[:-1]]
+    order = order[np.r_[same, False] | np.r_[False, same]]  # the others match nothing that long
+    ranks, places = rank[order], position[order]
+    before = previous_smaller(places)
+    after = len(places) - 1 - previous_smaller(places[::-1])[::-1]
+    found = (before >= 0) & (ranks[before] == ranks)
+    found |= (after < len(places)) & (ranks[np.minimum(after, len(places) - 1)] == ranks)
+    out = np.zeros(len(rank), bool)
+    out[order[found]] = True
     return out
 
 

@@ -85,8 +85,11 @@ def test_odd_rows(spark):
 def test_longest_previous_factors():
     rng = np.random.default_rng(3)
     for letters in (1, 2, 4):
-        text = rng.integers(97, 97 + letters, 300).astype(np.uint8)
-        data, starts = text.tobytes(), np.arange(300 - 11)
-        want = [data.find(data[i : i + 11]) < i for i in starts]
-        assert has_previous_factor(text, starts, 11).tolist() == want
-        assert previous_smaller(text).tolist() == [max((j for j in range(i) if text[j] <= text[i]), default=-1) for i in range(300)]
+        text = rng.integers(97, 97 + letters, 700).astype(np.uint8)
+        text[300:550] = text[40:290]
+        data = text.tobytes()
+        for depth in (64, 100, 200):
+            starts = np.arange(700 - depth + 1)
+            want = [data.find(data[i : i + depth]) < i for i in starts]
+            assert has_previous_factor(text, starts, depth).tolist() == want
+        assert previous_smaller(text).tolist() == [max((j for j in range(i) if text[j] <= text[i]), default=-1) for i in range(700)]
