@@ -45,15 +45,16 @@ def _fingerprints(shingle: int):
         for batch in batches:
             texts = batch.column("text").cast(pa.large_string()).cast(pa.large_binary())
             found = np.array([fingerprint(t.as_py() or b"", shingle) for t in texts], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(found.view(np.int64))], ["doc_id", "text_key", "fp"])
 
     return run
 
 
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """``(doc_id, fp)``: the fingerprint of every document as a signed 64-bit number."""
+    """``(doc_id, text_key, fp)``: the fingerprint of every document as a signed 64-bit number, and a hash of its text."""
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(_fingerprints(shingle), f"doc_id {kind}, fp bigint")
+    keyed = docs.select("doc_id", F.hash("text").alias("text_key"), "text")
+    return keyed.mapInArrow(_fingerprints(shingle), f"doc_id {kind}, text_key int, fp bigint")
 
 
 def _masks(bits: int) -> list[int]:
@@ -184,7 +185,7 @@ def near_links(fps: DataFrame, bits: int) -> DataFrame:
 
 
 def simhash_groups(docs: DataFrame, shingle: int, bits: int) -> DataFrame:
-    """``(doc_id, fp, component_id, keeper)``: near-duplicate groups over the fingerprints of all documents.
+    """``(doc_id, text_key, fp, component_id, keeper)``: near-duplicate groups over the fingerprints of all documents.
 
     Fingerprints at ``bits`` or fewer differing bits are linked, and links are followed to the end.
     ``component_id`` is the smallest doc_id of the group and ``keeper`` the fingerprint of that
@@ -199,7 +200,7 @@ def simhash_groups(docs: DataFrame, shingle: int, bits: int) -> DataFrame:
     named = distinct.join(roots, "fp", "left").select("fp", "least", F.coalesce("root", "fp").alias("root"))
     groups = named.groupBy("root").agg(F.min("least").alias("least"))
     groups = named.select("fp", "root").join(groups, "root").select("fp", F.col("least.doc_id").alias("component_id"), F.col("least.fp").alias("keeper"))
-    return marked.join(groups, "fp").select("doc_id", "fp", "component_id", "keeper")
+    return marked.join(groups, "fp").select("doc_id", "text_key", "fp", "component_id", "keeper")
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int, bits: int) -> DataFrame:
@@ -208,9 +209,9 @@ def keep_one_of_each(docs: DataFrame, shingle: int, bits: int) -> DataFrame:
     Of exact repeats of that row, and of groups without any doc_id, one row stays.
     """
     groups = simhash_groups(docs, shingle, bits)
-    keepers = groups.where("fp = keeper and doc_id <=> component_id").select("doc_id", "fp").distinct()
-    packed = docs.select(F.struct("*").alias("row"), "doc_id")
-    both = packed.join(keepers, packed["doc_id"].eqNullSafe(keepers["doc_id"])).select("row", "fp")
+    keepers = groups.where("fp = keeper and doc_id <=> component_id").select("doc_id", "text_key", "fp").distinct()
+    packed = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.hash("text").alias("key"))
+    both = packed.join(keepers, (F.col("key") == F.col("text_key")) & F.col("id").eqNullSafe(F.col("doc_id"))).select("row", "fp")
     return both.dropDuplicates(["fp"]).select("row.*")
 
 

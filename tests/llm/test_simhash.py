@@ -71,3 +71,5 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(kept.collect(), key=str) == sorted([(1, "same text here now", "y"), (None, "quite another line of words", "z"), (5, None, "n")], key=str)
     assert keep_one_of_each(docs.limit(0), 4, 4).count() == 0
+    mixed = spark.createDataFrame([(1, "one text of its own"), (1, "and quite another one")], "doc_id long, text string")
+    assert keep_one_of_each(mixed, 4, 4).count() == 2
