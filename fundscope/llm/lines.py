@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundscope.llm.files import stored
 from fundscope.sources.tables import read_table
 
 WINDOW_LINES = 3
@@ -51,6 +52,7 @@ def repeated_lines(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
         rows.groupBy("wide", "narrow").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
         .select("wide", "narrow", "first")
     )
+    firsts = stored(firsts, "windows")  # only a join of two shuffled tables has its hot keys split
     later = rows.join(firsts, ["wide", "narrow"]).where(place != F.col("first"))
     return later.groupBy("doc_id", "text_key").agg(F.array_distinct(F.flatten(F.collect_list("covered"))).alias("covered"))
 
