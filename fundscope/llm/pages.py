@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundscope.llm.files import stored
 from fundscope.sources.tables import read_table
 
 LEAST_PAGES = 10  # pages that must have a path before its importance counts
@@ -205,7 +206,9 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     kind = pages.schema["page_id"].dataType.simpleString()
     known = pages.select("page_id", "url", "html", F.xxhash64(F.lower(F.try_parse_url("url", F.lit("HOST")))).alias("site"))
     known = known.withColumn("site", F.when(F.try_parse_url("url", F.lit("HOST")).isNotNull(), F.col("site")))
-    return known.join(dull_paths(known), "site", "left").select("page_id", "url", "html", "dull").mapInArrow(
+    # Stored, so that its size is known when the join is planned: a small table goes to the pages, not they to it.
+    dull = stored(dull_paths(known), "dull")
+    return known.join(dull, "site", "left").select("page_id", "url", "html", "dull").mapInArrow(
         _texts, f"page_id {kind}, url string, text string"
     )
 
