@@ -1,11 +1,10 @@
 import hashlib
-import os
 import random
 
 import pytest
 from tokenizers import Tokenizer
 
-from fundscope.llm.bpe import WordBpe, bpe_round_trip, decoder, default_tokenizer, encode_documents
+from fundscope.llm.bpe import WordBpe, bpe_round_trip, default_tokenizer, encode_and_decode, encode_documents
 from fundscope.llm.lexicon import compile_words, numbers
 
 
@@ -23,7 +22,8 @@ def test_words_equal_the_library(library):
     rng = random.Random(5)
     texts = ODD + ["".join(rng.choice("abcde'st 1é.\n<|Σß") for _ in range(200)) for _ in range(50)]
     for text in texts:
-        assert [i for w in rules.words(text) for i in rules.merged(w)] == library.encode(text, add_special_tokens=False).ids, text
+        ids, counts = rules.merge(rules.words(text))
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids and counts.sum() == len(ids), text
 
 
 def test_lexicon_numbers_words_in_order():
@@ -49,10 +49,11 @@ def test_documents_equal_the_library(spark, small_dir, library):
 
 def test_odd_rows(spark, library):
     docs = spark.createDataFrame([*((i, t, "x") for i, t in enumerate(ODD)), (None, None, None), (1, ODD[1], "x")], "doc_id long, text string, ids string")
-    out = encode_documents(docs, default_tokenizer())
-    rows = out.withColumn("back", decoder(default_tokenizer())("token_ids")).collect()
+    for r in encode_documents(docs, default_tokenizer()).collect():
+        assert r.ids in ("x", None) and r.token_ids == library.encode(r.text or "", add_special_tokens=False).ids
+    rows = encode_and_decode(docs, default_tokenizer()).collect()
     assert len(rows) == len(ODD) + 2
     for r in rows:
-        assert r.token_ids == library.encode(r.text or "", add_special_tokens=False).ids
-        assert r.back == library.decode(r.token_ids, skip_special_tokens=False)
+        assert r.token_ids == library.encode("" if r.doc_id is None else ODD[r.doc_id], add_special_tokens=False).ids
+        assert r.decoded == library.decode(r.token_ids, skip_special_tokens=False)
     assert encode_documents(docs.limit(0), default_tokenizer()).count() == 0
