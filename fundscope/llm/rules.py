@@ -16,8 +16,8 @@ from fundscope.sources.tables import read_table
 BLANKS = " \t\n\x0b\f\r"
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
-# Character classes of the histogram; what none of them takes is the last bin.
-CLASSES = [r"\p{Ll}", r"\p{Lu}", r"\p{N}", r"[\x20\x09-\x0D]", r"[.,;:!?'\"()\-]"]
+# Bins of the character histogram; the others are mostly small letters and sentence marks.
+CLASSES = ["symbols", "capitals", "digits", "blanks", "others"]
 COMMON_WORDS = 20
 LANGUAGE_SHARE = 0.01  # languages with less of the corpus are compared with the whole of it
 LEAST_WORDS = 50  # shorter texts say too little for a histogram
@@ -33,7 +33,7 @@ def _languages(docs: DataFrame) -> DataFrame:
 
     At most ``1 / LANGUAGE_SHARE + 1`` rows, whatever the size of the corpus.
     """
-    counts = docs.select("lang", F.explode(_words(F.lower("text"))).alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
+    counts = docs.select("lang", F.explode(_words(F.col("text"))).alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
     counts = materialize(counts)
     sizes = counts.groupBy("lang").agg(F.sum("n").alias("size")).where("lang is not null")
     total = counts.agg(F.sum("n")).first()[0] or 0
@@ -63,29 +63,31 @@ def _repeat_words(docs: DataFrame, size: int = 5) -> DataFrame:
 
 def _counts(docs: DataFrame) -> DataFrame:
     """The counts of every rule and both histograms, one row for each document."""
-    known = F.broadcast(_languages(docs))
-    whole = known.where("lang is null").select(F.col("common").alias("_any"))
-    docs = docs.join(known.where("lang is not null").select("lang", F.col("common").alias("_own")), "lang", "left").join(whole, how="left")
+    known = materialize(_languages(docs))
+    whole = known.where("lang is null").first()
+    own = known.where("lang is not null").select("lang", F.col("common").alias("_own"))
+    docs = docs.join(F.broadcast(own), "lang", "left")
     docs = docs.select(
         "doc_id", "text", F.when(F.col("_own").isNotNull(), F.col("lang")).alias("ref"),
-        F.coalesce("_own", "_any", F.array().cast("array<string>")).alias("_common"),
+        F.coalesce("_own", F.array(*map(F.lit, whole.common if whole else [])).cast("array<string>")).alias("_common"),
         F.coalesce(_words(F.col("text")), F.array().cast("array<string>")).alias("_words"),
         F.filter(F.split("text", "\n", -1), lambda line: F.btrim(line, F.lit(BLANKS)) != "").alias("_lines"),
     )
-    docs = docs.withColumn("_places", F.transform("_words", lambda w: F.array_position("_common", F.lower(w))))
+    docs = docs.withColumn("_places", F.transform("_words", lambda w: F.array_position("_common", w)))
     bins = F.sequence(F.lit(0).cast("long"), F.lit(COMMON_WORDS).cast("long"))
-    classes = [F.regexp_count("text", F.lit(c)) for c in CLASSES]
+    count = lambda pattern: F.coalesce(F.regexp_count("text", F.lit(pattern)), F.lit(0)).cast("long")
     docs = _repeat_words(docs).select(
         "doc_id", "ref", "n_repeat_words",
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
-        F.coalesce(F.regexp_count("text", F.lit(SYMBOLS)), F.lit(0)).cast("long").alias("n_symbols"),
+        count(SYMBOLS).alias("n_symbols"), count(r"\p{Lu}").alias("capitals"), count(r"\p{N}").alias("digits"),
+        F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("size"),
         F.coalesce(F.size("_lines") - F.size(F.array_distinct("_lines")), F.lit(0)).cast("long").alias("n_dup_lines"),
         F.transform(bins, lambda k: (F.size("_places") - F.size(F.array_remove("_places", k))).cast("long")).alias("words"),
-        F.transform(F.array(F.length("text"), *classes), lambda n: F.coalesce(n, F.lit(0)).cast("long")).alias("characters"),
     )
-    rest = F.aggregate(F.slice("characters", 2, len(CLASSES)), F.get("characters", F.lit(0)), lambda a, n: a - n)
-    return docs.withColumn("characters", F.concat(F.slice("characters", 2, len(CLASSES)), F.array(rest)))
+    others = F.col("word_chars") - F.col("n_symbols") - F.col("capitals") - F.col("digits")
+    characters = F.array("n_symbols", "capitals", "digits", F.col("size") - F.col("word_chars"), others)
+    return docs.withColumn("characters", characters).drop("capitals", "digits", "size")
 
 
 def _distance(a: Column, b: Column) -> Column:
@@ -107,7 +109,7 @@ def judge(docs: DataFrame) -> DataFrame:
     count as empty ones; repeated rows each get their row.
     """
     counts = materialize(_counts(docs))
-    bins = {"characters": len(CLASSES) + 1, "words": COMMON_WORDS + 1}
+    bins = {"characters": len(CLASSES), "words": COMMON_WORDS + 1}
     sums = [F.array(*[F.sum(F.get(name, F.lit(i))) for i in range(n)]).alias(f"ref_{name}") for name, n in bins.items()]
     refs = counts.groupBy("ref").agg(*sums)
     judged = counts.join(F.broadcast(refs), counts["ref"].eqNullSafe(refs["ref"]), "left")
