@@ -154,33 +154,39 @@ def _key(value: str) -> int:
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What each page has at each path: the path itself (kind 0), its texts (1), the layout around it (2)."""
+    """The main content of each page, and what it has at each path: the path itself (kind 0), its texts (1), the layout around it (2)."""
     for batch in batches:
-        sites, rows = [], []
-        for site, html in zip(batch.column("site").to_pylist(), batch.column("html")):
+        contents, rows, ends = [], [], [0]
+        for html in batch.column("html"):
             blocks, layouts = parse(html.as_py() or "")
             around = dict(layouts)
             found = {(_key(b.path), 1, _key(b.text)) for b in blocks}
             for path in {b.path for b in blocks}:
                 found |= {(_key(path), 0, 0), (_key(path), 2, _key(around.get(path.rpartition("/")[0], "")))}
-            rows += found
-            sites += [site] * len(found)
+            rows += sorted(found)
+            ends.append(len(rows))
+            contents.append(_key(main_text(blocks, set())))
         columns = zip(*rows) if rows else ((), (), ())
         kinds = (pa.int64(), pa.int32(), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(sites, pa.int64()), *map(pa.array, columns, kinds)], ["site", "path", "kind", "feature"])
+        features = pa.StructArray.from_arrays([*map(pa.array, columns, kinds)], ["path", "kind", "feature"])
+        features = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), features)
+        yield pa.RecordBatch.from_arrays([batch.column("site"), pa.array(contents, pa.int64()), features], ["site", "content", "features"])
 
 
 def dull_paths(pages: DataFrame) -> DataFrame:
     """``(site, dull)``: the paths of every site that carry little of their own.
 
-    With m pages at a path, a text that n of them share has entropy log n / log m. Content importance
-    is one less the mean entropy of the distinct texts, so copies of one article don't make articles
-    dull; layout importance is the entropy of the layouts around the path.
+    Pages of a site with the same main content, judged by names alone, count as one page: copies of an
+    article say nothing about its paths. With m pages at a path, a text that n of them share has entropy
+    log n / log m. Content importance is one less the mean entropy of the distinct texts; layout
+    importance is the entropy of the layouts around the path.
     """
-    counts = (
-        pages.where("site is not null").select("site", "html").mapInArrow(_features, "site bigint, path bigint, kind int, feature bigint")
-        .groupBy("site", "path", "kind", "feature").agg(F.count("*").alias("n"))
+    features = "features array<struct<path: bigint, kind: int, feature: bigint>>"
+    single = (
+        pages.where("site is not null").select("site", "html").mapInArrow(_features, f"site bigint, content bigint, {features}")
+        .groupBy("site", "content").agg(F.min("features").alias("features"))
     )
+    counts = single.select("site", F.inline("features")).groupBy("site", "path", "kind", "feature").agg(F.count("*").alias("n"))
     of = lambda kind, value: F.when(F.col("kind") == kind, value)
     n, m = F.col("n"), F.log("m")
     paths = counts.groupBy("site", "path").agg(

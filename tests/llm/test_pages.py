@@ -44,3 +44,13 @@ def test_articles_of_the_table(spark, mid_dir):
         article = re.search("<article>(.*)</article>", pages[r.page_id], re.S)[1]
         want = " ".join(unescape(re.sub(r"</?(?:p|h1|br)>", " ", article.replace("<b>", ""))).split())
         assert r.text == want and r.n_chars == len(want)
+
+
+def test_copied_articles_stay_whole(spark):
+    html = "<body><div class=top>Our site</div><article><h1>Story {0}</h1><p>It was {0}.</p>{1}</article></body>"
+    copied = [(i, f"http://copies.example/{i}", html.format(i % 4, "")) for i in range(12)]
+    # One article has a table, which no other page has, and twelve addresses.
+    table = [(100 + i, f"http://table.example/{i}", html.format(max(i, 11), "<table><tr><td>Sum</table>" if i < 12 else "")) for i in range(40)]
+    texts = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(copied + table, "page_id long, url string, html string")).collect()}
+    assert all(texts[i] == f"Story {i % 4} It was {i % 4}." for i in range(12))
+    assert all(texts[100 + i] == f"Story {max(i, 11)} It was {max(i, 11)}." + " Sum" * (i < 12) for i in range(40))
