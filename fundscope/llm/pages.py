@@ -33,11 +33,13 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
           "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
 NOISE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
 MAIN = {"article", "main"}
+WHOLE = {"html", "body", *MAIN}  # their names tell what the page has, not what they are
+# "with-sidebar" and "comments-open" say what an element has, too.
 NOISE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed|s)?|promo(?:tion)?|menu|nav(?:igation|bar)?|breadcrumbs?|sidebar"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed|s)?|promo(?:tion)?|menu|nav(?:igation|bar)?|breadcrumbs?|sidebar"
     r"|footer|cookies?|consent|notice|popup|modal|overlay|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|comments?|replies"
-    r"|disqus|widget|toolbar|pagination|pager|copyright|contentinfo|complementary|search)(?:$|[\s_-])", re.I)
-HEADER_NAME = re.compile(r"(?:^|[\s_-])(?:header|masthead|topbar)(?:$|[\s_-])", re.I)
+    r"|disqus|widget|toolbar|pagination|pager|copyright|contentinfo|complementary|search)(?:$|[\s_-](?!(?:open|closed)\b))", re.I)
+HEADER_NAME = re.compile(r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?:header|masthead|topbar)(?:$|[\s_-])", re.I)
 # A start tag ends an open element of these kinds, unless one of the containers stands between.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CONTAINERS = {"ul", "ol", "dl", "table", "select"}
@@ -51,26 +53,47 @@ class Block(NamedTuple):
 
 
 class _Element:
-    __slots__ = ("children", "main", "name", "noise", "path")
+    __slots__ = ("children", "doubted", "main", "name", "named", "noise", "path")
 
-    def __init__(self, name: str, path: str, noise: bool, main: bool):
-        self.name, self.path, self.noise, self.main, self.children = name, path, noise, main, []
+    def __init__(self, name: str, path: str, noise: bool, named: bool, main: str, doubted: bool):
+        self.name, self.path, self.children = name, path, []
+        self.noise, self.named = noise, named  # noise at all, and by no more than a class, id or role
+        self.main, self.doubted = main, doubted  # the marked element around, and whether that stands in noise by name
 
 
 def _opened(name: str, attributes: str, parent: _Element) -> _Element:
-    noise, main = parent.noise or name in NOISE, parent.main or name in MAIN
+    noise, named, main, doubted = parent.noise, parent.named, parent.main, parent.doubted
+    if name in MAIN:
+        if not main and named:
+            noise, named, doubted = False, False, True
+        main = name
+    sure = noise and not named or name in NOISE or name == "header" and not parent.main
     label = ""
     if attributes:
         found = {(a or h).lower(): v.strip("\"'") for a, v, h in ATTRIBUTE.findall(attributes)}
         label = (found.get("class", "") or found.get("id", "")).replace("/", " ")
         names = " ".join(found.get(k, "") for k in ("class", "id", "role"))
         hidden = "hidden" in found or re.search(r"display\s*:\s*none", found.get("style", ""), re.I)
-        noise = noise or bool(hidden or NOISE_NAME.search(names) or not parent.main and HEADER_NAME.search(names))
-    noise = noise or name == "header" and not parent.main
+        sure = sure or bool(hidden)
+        # An article inside an article is a comment or the like, and its name counts.
+        if name not in WHOLE or parent.main == "article":
+            named = named or bool(NOISE_NAME.search(names) or not parent.main and HEADER_NAME.search(names))
+    noise, named = sure or named, named and not sure
     if name in INLINE:
-        return _Element(name, parent.path, noise, main)
+        return _Element(name, parent.path, noise, named, main, doubted)
     parent.children.append(name)
-    return _Element(name, f"{parent.path}/{name}.{label}" if label else f"{parent.path}/{name}", noise, main)
+    return _Element(name, f"{parent.path}/{name}.{label}" if label else f"{parent.path}/{name}", noise, named, main, doubted)
+
+
+def _settled(blocks: list[Block], doubted: list[bool]) -> list[Block]:
+    """Blocks of marked elements in noise by name are noise if the page has another article, or more text elsewhere."""
+    if not any(doubted):
+        return blocks
+    inside = sum(len(b.text) for b, d in zip(blocks, doubted) if d and not b.noise)
+    others = [b for b, d in zip(blocks, doubted) if not d and not b.noise]
+    if any(b.main for b in others) or sum(len(b.text) for b in others) > inside:
+        return [b._replace(noise=b.noise or d) for b, d in zip(blocks, doubted)]
+    return blocks
 
 
 def parse(html: str) -> tuple[list[Block], list[tuple[str, str]]]:
@@ -78,12 +101,13 @@ def parse(html: str) -> tuple[list[Block], list[tuple[str, str]]]:
 
     Broken markup is read as browsers do: missing end tags are implied, stray ones ignored.
     """
-    stack, text, blocks, layouts = [_Element("", "", False, False)], [], [], []
+    stack, text, blocks, layouts, doubted = [_Element("", "", False, False, "", False)], [], [], [], []
 
     def flush() -> None:
         if text and (joined := " ".join("".join(text).split())):
             top = next(e for e in reversed(stack) if e.name not in INLINE)
-            blocks.append(Block(top.path, joined, top.noise, top.main))
+            blocks.append(Block(top.path, joined, top.noise, bool(top.main)))
+            doubted.append(top.doubted)
         text.clear()
 
     def close(depth: int) -> None:
@@ -139,7 +163,7 @@ def parse(html: str) -> tuple[list[Block], list[tuple[str, str]]]:
     add(html[at:])
     close(1)
     flush()
-    return blocks, layouts
+    return _settled(blocks, doubted), layouts
 
 
 def main_text(blocks: list[Block], dull: set[int]) -> str:

@@ -24,6 +24,24 @@ def test_broken_markup():
         assert main_text(parse(html)[0], set()) == want, html
 
 
+def test_names_of_what_holds_the_article():
+    page = "<html class='no-js has-header'><body{}><div class=top>Our site</div><div{}><p>Lead<article{}><p>The story itself</article></div><div class=sidebar>More</div>"
+    for body, around, article in ((" class=has-sidebar", "", ""), (" class='single comments-open'", "", ""), (" class='search menu'", "", ""), ("", " class='content with-sidebar'", ""),
+                                  ("", " id=widget", ""), ("", "", " class='post related'"), (" id=header", " class='sidebar left'", " role=main id=banner")):
+        assert main_text(parse(page.format(body, around, article))[0], set()) == "The story itself"
+    cases = {
+        "<div class='with-sidebar'><p>No article marked</div><div class=sidebar>More": "No article marked",
+        "<div class=related><article>Another story</article></div><article>This one</article>": "This one",
+        "<div>A story without any mark</div><div class=comments><article>I agree</article></div>": "A story without any mark",
+        "<main class='has-sidebar'>Story<div class=comments><article>I agree</article></div></main>": "Story",
+        "<article>Story<article class=comment>I agree</article></article>": "Story",
+        "<nav><article>Teaser</article></nav><div class=comments-open hidden><article>Draft</article></div>Rest": "Rest",
+        "<div id=comments class=comments-open>I agree</div>Rest": "Rest",
+    }
+    for html, want in cases.items():
+        assert main_text(parse(html)[0], set()) == want, html
+
+
 def test_repeated_parts_of_a_site_go(spark):
     # Nothing in the names tells the parts apart here; only the site's own pages do.
     html = "<body><div class=x>{}</div><div class=y><p>Story {} was {}.</p><p>More of {}.</p></div><div class=z>Made by us</div></body>"
