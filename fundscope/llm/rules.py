@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from fundscope.llm.files import stored
 from fundscope.session import materialize
 from fundscope.sources.tables import read_table
 
@@ -19,7 +20,7 @@ SYMBOLS = r"[#*$%&|<>]"
 # Bins of the character histogram; the others are mostly small letters and sentence marks.
 CLASSES = ["symbols", "capitals", "digits", "blanks", "others"]
 COMMON_WORDS = 20
-LANGUAGE_SHARE = 0.01  # languages with less of the corpus are compared with the whole of it
+LANGUAGE_WORDS = 1000  # languages with fewer running words are compared with the whole corpus
 LEAST_WORDS = 50  # shorter texts say too little for a histogram
 FAR_CHARACTERS, FAR_WORDS = 0.25, 0.45
 
@@ -29,20 +30,20 @@ def _words(text: Column) -> Column:
 
 
 def _languages(docs: DataFrame) -> DataFrame:
-    """``(lang, common)``: the commonest words of every language with a fair share of the words, and of all (null).
+    """``(lang, common, ref_words)``: the commonest words of every language with enough words, and of all texts (null).
 
-    At most ``1 / LANGUAGE_SHARE + 1`` rows, whatever the size of the corpus.
+    ``ref_words`` counts the other words first, then each common one.
     """
     counts = docs.select("lang", F.explode(_words(F.col("text"))).alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
     counts = materialize(counts)
-    sizes = counts.groupBy("lang").agg(F.sum("n").alias("size")).where("lang is not null")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    large = [r.lang for r in sizes.where(F.col("size") >= max(1.0, LANGUAGE_SHARE * total)).collect()]
-    ranked = counts.where(F.col("lang").isin(large)).unionByName(
-        counts.groupBy("word").agg(F.sum("n").alias("n")).withColumn("lang", F.lit(None).cast(docs.schema["lang"].dataType))
-    )
+    nothing = F.lit(None).cast(docs.schema["lang"].dataType)
+    sizes = counts.where("lang is not null").groupBy("lang").agg(F.sum("n").alias("size")).where(F.col("size") >= LANGUAGE_WORDS)
+    sizes = sizes.unionByName(counts.agg(F.sum("n").alias("size")).withColumn("lang", nothing)).withColumnRenamed("lang", "of")
+    ranked = counts.where("lang is not null").unionByName(counts.groupBy("word").agg(F.sum("n").alias("n")).withColumn("lang", nothing))
     top = ranked.withColumn("rank", F.row_number().over(W.partitionBy("lang").orderBy(F.desc("n"), "word"))).where(F.col("rank") <= COMMON_WORDS)
-    return top.groupBy("lang").agg(F.transform(F.array_sort(F.collect_list(F.struct("rank", "word"))), lambda x: x["word"]).alias("common"))
+    top = top.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("rank", "word", "n"))).alias("top"), F.sum("n").alias("among"))
+    seen = F.concat(F.array(F.col("size") - F.col("among")), F.col("top")["n"], F.array_repeat(F.lit(0).cast("long"), COMMON_WORDS - F.size("top")))
+    return top.join(sizes, F.col("lang").eqNullSafe(F.col("of"))).select("lang", F.col("top")["word"].alias("common"), seen.alias("ref_words"))
 
 
 def _repeat_words(docs: DataFrame, size: int = 5) -> DataFrame:
@@ -61,15 +62,15 @@ def _repeat_words(docs: DataFrame, size: int = 5) -> DataFrame:
     return docs.withColumn("n_repeat_words", F.coalesce(total, F.lit(0).cast("long")))
 
 
-def _counts(docs: DataFrame) -> DataFrame:
-    """The counts of every rule and both histograms, one row for each document."""
-    known = materialize(_languages(docs))
-    whole = known.where("lang is null").first()
-    own = known.where("lang is not null").select("lang", F.col("common").alias("_own"))
-    docs = docs.join(F.broadcast(own), "lang", "left")
+def _counts(docs: DataFrame, own: DataFrame, common: list[str]) -> DataFrame:
+    """The counts of every rule and both histograms, one row for each document.
+
+    Words are looked up among the common ones of the text's language in ``own``, or else among ``common``.
+    """
+    docs = docs.join(own.select("lang", F.col("common").alias("_own")), "lang", "left")
     docs = docs.select(
         "doc_id", "text", F.when(F.col("_own").isNotNull(), F.col("lang")).alias("ref"),
-        F.coalesce("_own", F.array(*map(F.lit, whole.common if whole else [])).cast("array<string>")).alias("_common"),
+        F.coalesce("_own", F.array(*map(F.lit, common)).cast("array<string>")).alias("_common"),
         F.coalesce(_words(F.col("text")), F.array().cast("array<string>")).alias("_words"),
         F.filter(F.split("text", "\n", -1), lambda line: F.btrim(line, F.lit(BLANKS)) != "").alias("_lines"),
     )
@@ -105,14 +106,18 @@ def judge(docs: DataFrame) -> DataFrame:
     ``base_failed``: fewer than 10 words, or over a fifth of the words in repeated five-word windows.
     ``kept``: not so, and both histograms are close enough to those of the language, which are summed
     over all documents in it. Texts of fewer than ``LEAST_WORDS`` words are not held against a
-    histogram. Small, unknown and null languages are compared with the whole corpus. Null texts
-    count as empty ones; repeated rows each get their row.
+    histogram. Languages of fewer than ``LANGUAGE_WORDS`` words and texts without a language are
+    compared with the whole corpus. Null texts count as empty ones; repeated rows each get their row.
     """
-    counts = materialize(_counts(docs))
-    bins = {"characters": len(CLASSES), "words": COMMON_WORDS + 1}
-    sums = [F.array(*[F.sum(F.get(name, F.lit(i))) for i in range(n)]).alias(f"ref_{name}") for name, n in bins.items()]
-    refs = counts.groupBy("ref").agg(*sums)
-    judged = counts.join(F.broadcast(refs), counts["ref"].eqNullSafe(refs["ref"]), "left")
+    # Tables with a row for each language are stored, so that their size is known when joins are planned: small ones go to the texts.
+    known = stored(_languages(docs), "languages")
+    own, whole = known.where("lang is not null"), known.where("lang is null").first()
+    counts = materialize(_counts(docs, own, whole.common if whole else []))
+    sums = lambda name: F.array(*[F.coalesce(F.sum(F.get(name, F.lit(i))), F.lit(0)) for i in range(len(CLASSES))]).alias("ref_characters")
+    characters = stored(counts.groupBy("ref").agg(sums("characters")), "characters")
+    judged = counts.join(characters.where("ref is not null"), "ref", "left").join(own.select(F.col("lang").alias("ref"), "ref_words"), "ref", "left")
+    of_all = {"ref_characters": characters.agg(sums("ref_characters")).first()[0], "ref_words": whole.ref_words if whole else []}
+    judged = judged.withColumns({name: F.coalesce(name, F.array(*map(F.lit, n)).cast("array<bigint>")) for name, n in of_all.items()})
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     far = (F.col("character_distance") > FAR_CHARACTERS) | (F.col("word_distance") > FAR_WORDS)
     return judged.select(

@@ -1,3 +1,4 @@
+import random
 import re
 import time
 from collections import Counter
@@ -42,6 +43,25 @@ def test_texts_unlike_their_language_go(spark):
     assert all(kept[i] == (i < 60) for i in kept) and {60, 61, 62} <= set(kept)
 
 
+def test_small_languages_have_their_own_reference(spark):
+    schema = "doc_id long, text string, lang string"
+    mixed = lambda words, i: " ".join(random.Random(i).choices(words, k=80))
+    small = [(i, mixed("ja se on ei oli kun mutta vanha mylly joen rannalla kaupungin vieressä aina niin kuin ennen".split(), i), "fi") for i in range(30)]
+    small.append((30, " ".join(f"sana{k}" for k in range(80)), "fi"))  # made-up junk: none of the language's common words
+    large = [(1000 + i, " ".join([mixed(PLAIN.split(), i)] * 40), "en") for i in range(100)]
+    columns = ("doc_id", "kept", "character_distance", "word_distance")
+    alone = {r.doc_id: r for r in judge(spark.createDataFrame(small, schema)).select(*columns).collect()}
+    among = {r.doc_id: r for r in judge(spark.createDataFrame(small + large, schema)).select(*columns).collect()}
+    assert all(among[i] == alone[i] for i in range(31)) and [i for i in range(31) if not among[i].kept] == [30]
+
+
+def test_texts_without_a_language_are_compared_with_all(spark):
+    words = PLAIN.split() * 4
+    docs = spark.createDataFrame([(i, " ".join(words), "en") for i in range(30)] + [(30, " ".join(words), None), (31, "x9 " * 100, None)], "doc_id long, text string, lang string")
+    rows = {r.doc_id: r for r in judge(docs).collect()}
+    assert rows[30].word_distance < 0.1 < 0.4 < rows[31].word_distance and rows[30].character_distance < 0.1
+
+
 def test_long_texts_take_linear_time(spark):
     text = " ".join(f"word{i % 50_000}" for i in range(200_000))
     began = time.time()
