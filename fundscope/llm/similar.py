@@ -19,13 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundscope.llm.anchors import mix
-from fundscope.llm.files import stored
+from fundscope.llm.files import shuffles_freed, stored
 from fundscope.llm.graph import component_roots
 from fundscope.llm.simhash import LOWER
 from fundscope.sources.tables import read_table
 
 SHARED = 2  # keys that similar sets have in common, at least
 GROUP_SETS = 256  # sets of one bucket that a task compares with each other, or with as many others
+BUNDLE_ROWS = 2000  # rows of jobs that a worker takes at once
+BITS = 4096  # a set's parity bits where single sets are compared
 
 
 def shingle_set(text: bytes, size: int) -> np.ndarray:
@@ -102,12 +104,19 @@ def _sketches(size: int, percent: int):
     return run
 
 
+def parity_bits(items: np.ndarray) -> np.ndarray:
+    """``BITS`` bits, one of which every item flips. Two sets differ in no more bits than items."""
+    odd = np.bincount((items % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1
+    return np.packbits(odd.astype(bool))
+
+
 def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, text in zip(*batch.columns):
-                hashes = shingle_set(text.as_py() or b"", size).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array([name.as_py()]), pa.array([hashes], pa.list_(pa.int64()))], ["set", "items"])
+                items = shingle_set(text.as_py() or b"", size)
+                columns = [pa.array([name.as_py()]), pa.array([items.view(np.int64)], pa.list_(pa.int64())), pa.array([parity_bits(items).tobytes()])]
+                yield pa.RecordBatch.from_arrays(columns, ["set", "items", "bits"])
 
     return run
 
@@ -117,25 +126,49 @@ def _similar(a: Column, b: Column, percent: int) -> Column:
     return 100 * both >= percent * (F.size(a) + F.size(b) - both)
 
 
+def _by_job(table: pa.Table) -> Iterator[pa.Table]:
+    table = table.sort_by([("job", "ascending"), ("part", "ascending")])
+    keys = np.stack([table["job"].to_numpy(), table["part"].to_numpy()])
+    cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1
+    for start, end in zip([0, *cuts], [*cuts, table.num_rows]):
+        yield table.slice(start, end - start)
+
+
+def _candidates(percent: int):
+    """Of many jobs, the sets that have another set close enough by their parity bits, and apart so far."""
+
+    def near(job: pa.Table) -> pa.Table:
+        roots, sizes, left = (job[c].to_numpy() for c in ("root", "n", "left"))
+        bits = np.frombuffer(b"".join(job["bits"].to_pylist()), np.uint64).reshape(len(roots), -1)
+        keep = np.zeros(len(roots), bool)
+        for i in np.flatnonzero(left):
+            apart = np.bitwise_count(bits ^ bits[i]).sum(1, dtype=np.int64)
+            close = (apart <= most_apart(sizes, sizes[i], percent)) & (roots != roots[i])
+            keep |= close
+            keep[i] |= close.any()
+        return job.filter(pa.array(keep)).drop_columns(["bits", "n", "bundle"])
+
+    return lambda table: pa.concat_tables(map(near, _by_job(table)))
+
+
 def _compare(percent: int):
-    """Links between the sets of one job, enough to connect all that are similar."""
+    """Links between the sets of each job, enough to connect all that are similar."""
 
-    def run(table: pa.Table) -> pa.Table:
-        names, roots, left = (table[c].to_numpy() for c in ("set", "root", "left"))
-        sets = [np.asarray(x.values).view(np.uint64) for x in table["items"]]
+    def links(job: pa.Table) -> Iterator[tuple[int, int]]:
+        names, roots, left = (job[c].to_numpy() for c in ("set", "root", "left"))
+        sets = [x.values.to_numpy() for x in job["items"]]
         sizes = np.array([len(x) for x in sets])
-        bits = np.zeros((len(sets), 64), np.uint64)
-        for row, items in zip(bits, sets):  # 4096 parity bits each
-            np.bitwise_xor.at(row, (items >> np.uint64(6) & np.uint64(63)).astype(np.int64), np.uint64(1) << (items & np.uint64(63)))
-        label, found = np.unique(roots, return_inverse=True)[1], []
+        label = np.unique(roots, return_inverse=True)[1]
         for i in np.flatnonzero(left):
-            apart = np.bitwise_count(bits ^ bits[i]).sum(1, dtype=np.int64)  # never more than the true difference
-            for j in np.flatnonzero(apart <= most_apart(sizes, sizes[i], percent)):
+            for j in np.flatnonzero(abs(sizes - sizes[i]) <= most_apart(sizes, sizes[i], percent)):
                 if label[i] != label[j]:
                     both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
                     if 100 * both >= percent * (sizes[i] + sizes[j] - both):
-                        found.append((names[i], names[j]))
+                        yield names[i], names[j]
                         label[label == label[j]] = label[i]
+
+    def run(table: pa.Table) -> pa.Table:
+        found = [pair for job in _by_job(table) for pair in links(job)]
         a, b = zip(*found) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
@@ -174,19 +207,20 @@ def _jobs(members: DataFrame, roots: DataFrame) -> DataFrame:
     return small.union(lefts).union(rights)
 
 
-def similar_groups(docs: DataFrame, shingle: int = 4, percent: int = 85) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)``: groups of documents with mostly the same word runs.
+def _more_links(jobs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``(a, b)``: links that the jobs find. Parity bits first tell which sets are worth a closer look."""
 
-    Two documents are linked if their sets of ``shingle``-word runs overlap in ``percent`` of their
-    union or more, and links are followed to the end; ``component_id`` is the smallest ``doc_id`` of a
-    group. Words are compared with A-Z in lower case; a text of fewer words is one run. Null, empty
-    and blank texts have no runs and stay alone. Rows without ``doc_id`` belong to groups but never name one
-    that has an id.
+    def bundled(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bundle", F.pmod(F.xxhash64("job", "part"), F.lit(1 + rows.count() // BUNDLE_ROWS)))
 
-    Equal sets are folded first. Each bucket of equal sketch words then compares its sets with the
-    least of them, which connects groups of near copies at once; only buckets with sets that are still
-    apart are compared further. Sets are told apart by 64-bit hashes.
-    """
+    kinds = "job long, part long, left boolean, set long, root long"
+    sketched = bundled(jobs).join(sets.select("set", F.size("items").cast("long").alias("n"), "bits"), "set").select("job", "part", "left", "set", "root", "n", "bits", "bundle")
+    near = stored(sketched.groupBy("bundle").applyInArrow(_candidates(percent), kinds), "near")
+    return bundled(near).join(sets.select("set", "items"), "set").groupBy("bundle").applyInArrow(_compare(percent), "a long, b long")
+
+
+def _linked(docs: DataFrame, shingle: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The sketches of all documents, and ``(node, root)`` for every set that is similar to another one."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
     rows = keyed.mapInArrow(_sketches(shingle, percent), f"doc_id {kind}, text_key long, set long, n long, band int, own boolean, keys array<long>")
@@ -201,15 +235,32 @@ def similar_groups(docs: DataFrame, shingle: int = 4, percent: int = 85) -> Data
     places = rows.where("own").select("set", "text_key", "doc_id").join(wanted, "set", "left_semi").groupBy("set").agg(first).select("set", "first.*")
     same = (keyed["text_key"] == places["text_key"]) & keyed["doc_id"].eqNullSafe(places["doc_id"])
     texts = keyed.join(places, same).select("set", "text")
-    sets = stored(texts.mapInArrow(_sets(shingle), "set long, items array<long>").dropDuplicates(["set"]), "sets")
+    sets = stored(texts.mapInArrow(_sets(shingle), "set long, items array<long>, bits binary").dropDuplicates(["set"]), "sets")
 
     of = lambda c: sets.select(F.col("set").alias(c), F.col("items").alias(f"{c}_items"))
     links = stored(pairs.join(of("a"), "a").join(of("b"), "b").where(_similar(F.col("a_items"), F.col("b_items"), percent)).select("a", "b"), "links")
     roots = component_roots(links)
     jobs = stored(_jobs(members.select("bucket", "band", "set"), roots), "jobs")
     if not jobs.isEmpty():
-        more = jobs.join(sets, "set").groupBy("job", "part").applyInArrow(_compare(percent), "a long, b long")
-        roots = component_roots(links.union(stored(more, "links")))
+        roots = component_roots(links.union(stored(_more_links(jobs, sets, percent), "links")))
+    return rows, roots
+
+
+def similar_groups(docs: DataFrame, shingle: int = 4, percent: int = 85) -> DataFrame:
+    """``(doc_id, n_shingles, component_id)``: groups of documents with mostly the same word runs.
+
+    Two documents are linked if their sets of ``shingle``-word runs overlap in ``percent`` of their
+    union or more, and links are followed to the end; ``component_id`` is the smallest ``doc_id`` of a
+    group. Words are compared with A-Z in lower case; a text of fewer words is one run. Null, empty
+    and blank texts have no runs and stay alone. Rows without ``doc_id`` belong to groups but never name one
+    that has an id.
+
+    Equal sets are folded first. Each bucket of equal sketch words then compares its sets with the
+    least of them, which connects groups of near copies at once; only buckets with sets that are still
+    apart are compared further. Sets are told apart by 64-bit hashes.
+    """
+    with shuffles_freed(docs.sparkSession):
+        rows, roots = _linked(docs, shingle, percent)
 
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id")
     own = rows.where("own")
