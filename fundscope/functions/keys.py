@@ -114,3 +114,9 @@ def iso_date_only(col: Column | str) -> Column:
 def country_or_unknown(col: Column | str, unknown: str = "UNK") -> Column:
     """The country code, or a placeholder when NULL or ''."""
     return F.coalesce(blank_to_null(col), F.lit(unknown))
+
+
+def company_ref(col: Column | str, kind: str = "c") -> Column:
+    """A normalised reference; digits alone, N, become ``c:N`` (or another ``kind``)."""
+    ref = norm_id(col)
+    return F.when(ref.rlike(r"^[0-9]+\z"), F.concat(F.lit(f"{kind}:"), ref)).otherwise(ref)

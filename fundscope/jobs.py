@@ -7,11 +7,11 @@ from inspect import isfunction, signature
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundscope.plans import charts, checks, exports, loading, meshes, monitoring, reports, views
+from fundscope.plans import charts, checks, companies, curated, exports, incidents, loading, meshes, monitoring, reports, views
 from fundscope.sources import folder, jdbc
 from fundscope.streaming import samples
 
-MODULES = [views, reports, checks, monitoring, loading, folder, jdbc, exports, charts, samples, meshes]
+MODULES = [views, reports, companies, curated, checks, monitoring, incidents, loading, folder, jdbc, exports, charts, samples, meshes]
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
