@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -17,9 +18,20 @@ COVERAGE = 0.8  # share of an item's words that tiles must cover
 BLOCK_BYTES = 4 << 20  # text of test items that one pass over the documents compares
 # ASCII letters in lower case, digits and all bytes above ASCII as they are, everything else a space.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
+# UTF-8 characters of scripts without spaces: Thai and Lao, Myanmar, Khmer, kana, and the blocks of Han.
+UNSPACED = re.compile(
+    rb"\xe0[\xb8-\xbb][\x80-\xbf]|\xe1[\x80-\x82\x9e\x9f][\x80-\xbf]|\xe3[\x81-\x83\x90-\xbf][\x80-\xbf]|[\xe4-\xe9][\x80-\xbf]{2}"
+    rb"|\xef[\xa4-\xab][\x80-\xbf]|\xf0[\xa0-\xbf][\x80-\xbf]{2}"
+)
 _BASE, _MASK = 0x9E3779B97F4A7C15, (1 << 64) - 1
 
 
+def split_words(text: bytes) -> list[bytes]:
+    """Words in lower case; each character of a script without spaces is a word."""
+    text = text.translate(WORD_BYTES)
+    return (text if text.isascii() else UNSPACED.sub(rb" \g<0> ", text)).split()
+
+
 def _longest_matches(item: list[int], doc: list[int], free_item: list[bool], free_doc: list[bool], size: int) -> list[tuple[int, int, int]]:
     """Maximal matches of at least ``size`` unmarked words, as ``(length, item start, doc start)``.
 
@@ -84,10 +96,13 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[object, str]], least: int = LEAST_MATCH):
         self.least, self.vocabulary, self.items = least, {}, []
+        self.short = [defaultdict(list) for _ in range(least)]  # items too short for a tile, by length
         seeds, owners = [], []
         for item_id, text in items:
-            words = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in text.encode().translate(WORD_BYTES).split()]
-            if len(words) >= least:
+            words = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in split_words(text.encode())]
+            if 0 < len(words) < least:
+                self.short[len(words)][tuple(words)].append(item_id)
+            elif words:
                 found = np.unique(self._seeds(np.array(words, np.uint64)))
                 seeds.append(found)
                 owners.append(np.full(len(found), len(self.items)))
@@ -102,12 +117,25 @@ class ItemIndex:
             value = value * np.uint64(_BASE) + words[k : k + len(value)]
         return value
 
+    def _short_matches(self, ids: list[int]) -> list[dict]:
+        """Items of fewer words than a tile that stand in the text as a whole."""
+        found = []
+        for size, items in enumerate(self.short):
+            if items:
+                for words in items.keys() & set(zip(*(ids[k:] for k in range(size)))):
+                    found += [{"item_id": i, "n_matched": size, "n_words": size} for i in items[words]]
+        return found
+
     def matches(self, text: bytes, coverage: float) -> list[dict]:
         """Items of which the text holds at least ``coverage``, with the words covered."""
-        words = text.translate(WORD_BYTES).split()
-        if len(words) < self.least or not len(self.seeds):
-            return []
+        words = split_words(text)
         ids = np.fromiter(map(self.vocabulary.get, words, np.zeros(len(words), np.int64)), np.uint64, len(words))
+        short = self._short_matches(ids.tolist()) if any(self.short) else []
+        return short + self._tiled_matches(ids, coverage)
+
+    def _tiled_matches(self, ids: np.ndarray, coverage: float) -> list[dict]:
+        if len(ids) < self.least or not len(self.seeds):
+            return []
         value = self._seeds(ids)
         first = np.searchsorted(self.seeds, value)
         hits = np.flatnonzero(self.seeds[np.minimum(first, len(self.seeds) - 1)] == value)
@@ -160,8 +188,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COV
     """``(doc_id, item_id, n_matched, n_words)`` for every document that holds a test item.
 
     A document holds an item when tiles of ``LEAST_MATCH`` or more words, in any order, cover the
-    share ``coverage`` of the item's words. Case and ASCII punctuation don't count. Null or empty
-    texts match nothing, nor do items of fewer than ``LEAST_MATCH`` words; repeated rows each report.
+    share ``coverage`` of the item's words. An item of fewer words must stand in the document as it is.
+    Case and ASCII punctuation don't count, and each character of scripts without spaces is a word. Null
+    or empty texts match nothing; repeated rows each report.
     """
     parts = [docs.select("doc_id", F.inline(leaks("text"))) for leaks in _passes(benchmark, coverage)]
     found = parts[0]

@@ -8,6 +8,7 @@ themselves (element names, classes, roles) decides where a host has too few page
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -22,23 +23,30 @@ from fundscope.sources.tables import read_table
 
 LEAST_PAGES = 10  # pages that must have a path before its importance counts
 IMPORTANT = 0.5
+LONG_PATH = 2000  # characters; a longer path is shortened to its hash before it grows on
 LAYOUT_SHARE = 0.2  # weight of layout against content in the importance of a path
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*'|["'])*+)>|<[!?/][^>]*>""", re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|style)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)|\b(hidden)\b""", re.I)
 # Elements whose content is not markup; all are skipped up to their end tag.
-RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "math", "object"}
+RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "object", "annotation", "annotation-xml"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
-          "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
+          "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
+          "math", "semantics", "mstyle", "mrow", "mi", "mn", "mo", "mtext", "mfrac", "msqrt", "mroot", "msub", "msup", "msubsup", "munder", "mover", "munderover"}
 NOISE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
 MAIN = {"article", "main"}
 WHOLE = {"html", "body", *MAIN}  # their names tell what the page has, not what they are
 # "with-sidebar" and "comments-open" say what an element has, too.
-NOISE_NAME = re.compile(
-    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed|s)?|promo(?:tion)?|menu|nav(?:igation|bar)?|breadcrumbs?|sidebar"
+NOISE_WORDS = (
+    r"(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed|s)?|promo(?:tion)?|menu|nav(?:igation|bar)?|breadcrumbs?|sidebar"
     r"|footer|cookies?|consent|notice|popup|modal|overlay|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|comments?|replies"
-    r"|disqus|widget|toolbar|pagination|pager|copyright|contentinfo|complementary|search)(?:$|[\s_-](?!(?:open|closed)\b))", re.I)
+    r"|disqus|widget|toolbar|pagination|pager|copyright|contentinfo|complementary|search)"
+)
+NOISE_NAME = re.compile(rf"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-]){NOISE_WORDS}(?:$|[\s_-](?!(?:open|closed)\b))", re.I)
+# Inside an article such words are often its subject, so a class must be one, with no more than a kind of box behind it.
+NOISE_CLASS = re.compile(
+    rf"(?:^|\s){NOISE_WORDS}(?:[_-](?:{NOISE_WORDS}|area|bar|block|box|buttons?|container|form|icons?|items?|links?|list|panel|posts?|section|slot|stories|thread|unit|wrapper))*(?:$|\s)", re.I)
 HEADER_NAME = re.compile(r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?:header|masthead|topbar)(?:$|[\s_-])", re.I)
 # A start tag ends an open element of these kinds, unless one of the containers stands between.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -77,12 +85,16 @@ def _opened(name: str, attributes: str, parent: _Element) -> _Element:
         sure = sure or bool(hidden)
         # An article inside an article is a comment or the like, and its name counts.
         if name not in WHOLE or parent.main == "article":
-            named = named or bool(NOISE_NAME.search(names) or not parent.main and HEADER_NAME.search(names))
+            if parent.main == "article":
+                named = named or bool(NOISE_CLASS.search(f"{found.get('class', '')} {found.get('role', '')}"))
+            else:
+                named = named or bool(NOISE_NAME.search(names) or not parent.main and HEADER_NAME.search(names))
     noise, named = sure or named, named and not sure
     if name in INLINE:
         return _Element(name, parent.path, noise, named, main, doubted)
     parent.children.append(name)
-    return _Element(name, f"{parent.path}/{name}.{label}" if label else f"{parent.path}/{name}", noise, named, main, doubted)
+    above = parent.path if len(parent.path) < LONG_PATH else f"/{_key(parent.path):x}"
+    return _Element(name, f"{above}/{name}.{label}" if label else f"{above}/{name}", noise, named, main, doubted)
 
 
 def _settled(blocks: list[Block], doubted: list[bool]) -> list[Block]:
@@ -102,6 +114,7 @@ def parse(html: str) -> tuple[list[Block], list[tuple[str, str]]]:
     Broken markup is read as browsers do: missing end tags are implied, stray ones ignored.
     """
     stack, text, blocks, layouts, doubted = [_Element("", "", False, False, "", False)], [], [], [], []
+    opened: Counter[str] = Counter()  # open elements by name
 
     def flush() -> None:
         if text and (joined := " ".join("".join(text).split())):
@@ -114,11 +127,14 @@ def parse(html: str) -> tuple[list[Block], list[tuple[str, str]]]:
         if any(e.name not in INLINE for e in stack[depth:]):
             flush()
         for element in stack[depth:]:
+            opened[element.name] -= 1
             if element.children:
                 layouts.append((element.path, " ".join(element.children)))
         del stack[depth:]
 
     def open_at(names: set[str], stops: set[str]) -> int:
+        if not any(opened[name] for name in names):
+            return 0
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth].name in names:
                 return depth
@@ -131,10 +147,12 @@ def parse(html: str) -> tuple[list[Block], list[tuple[str, str]]]:
         if part and not (top.noise and top.name in INLINE and not next(e for e in reversed(stack) if e.name not in INLINE).noise):
             text.append(unescape(part) if "&" in part else part)
 
-    at = 0
-    while token := TOKEN.search(html, at):
+    at, last = 0, html.rfind(">") + 1  # no tag ends after this, so none is looked for
+    while token := TOKEN.search(html, at, last):
         add(html[at : token.start()])
         at = token.end()
+        if token[0].startswith("<!--") and not token[0].endswith("-->"):
+            at = len(html)
         if not token[2]:
             continue
         name = token[2].lower()
@@ -160,19 +178,41 @@ def parse(html: str) -> tuple[list[Block], list[tuple[str, str]]]:
                 close(depth)
             flush()
         stack.append(_opened(name, token[3], stack[-1]))
-    add(html[at:])
+        opened[name] += 1
+    add(html[at:].partition("<!--")[0])
     close(1)
     flush()
     return _settled(blocks, doubted), layouts
 
 
 def main_text(blocks: list[Block], dull: set[int]) -> str:
-    """Join the blocks that are neither noise by name nor on a dull path; inside the article, if one is marked."""
-    kept = [b for b in blocks if not b.noise and (not dull or _key(b.path) not in dull)]
+    """Join the blocks that are neither noise by name nor on a dull path; inside the article, if one is marked.
+
+    Articles of a site often share their headings. Within a marked article a dull path therefore only goes
+    if all that its parent holds is dull, and never for the article as a whole.
+    """
+    if dull:
+        flat = [_key(b.path) in dull for b in blocks]
+        lively = set()
+        for block, bare in zip(blocks, flat):
+            above = block.path
+            while not bare and above and above not in lively:
+                lively.add(above)
+                above = above.rpartition("/")[0]
+        blocks = [b for b, bare in zip(blocks, flat) if not bare or _in_article(above := b.path.rpartition("/")[0]) and (above in lively or _is_article(above))]
+    kept = [b for b in blocks if not b.noise]
     marked = [b for b in kept if b.main]
     return " ".join(b.text for b in marked or kept)
 
 
+def _is_article(path: str) -> bool:
+    return path.rpartition("/")[2].partition(".")[0] == "article"
+
+
+def _in_article(path: str) -> bool:
+    return "/article" in path and any(step.partition(".")[0] == "article" for step in path.split("/"))
+
+
 def _key(value: str) -> int:
     return xxhash.xxh64_intdigest(value) - (1 << 63)
 
@@ -231,10 +271,10 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text)``: the main text of every page, an empty string if it has none.
 
     Null or empty html gives an empty text. Pages without a readable url belong to no site and are
-    judged by element names alone. Repeated rows each get their text.
+    judged by element names alone. Repeated rows each get their text. Bytes that are no UTF-8 become U+FFFD.
     """
     kind = pages.schema["page_id"].dataType.simpleString()
-    known = pages.select("page_id", "url", "html", F.xxhash64(F.lower(F.try_parse_url("url", F.lit("HOST")))).alias("site"))
+    known = pages.select("page_id", "url", F.make_valid_utf8("html").alias("html"), F.xxhash64(F.lower(F.try_parse_url("url", F.lit("HOST")))).alias("site"))
     known = known.withColumn("site", F.when(F.try_parse_url("url", F.lit("HOST")).isNotNull(), F.col("site")))
     # Stored, so that its size is known when the join is planned: a small table goes to the pages, not they to it.
     dull = stored(dull_paths(known), "dull")

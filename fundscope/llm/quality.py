@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fundscope.sources.tables import read_table
 
 FIT_ROWS = 2_000  # labelled documents of each class that a fit reads at most
-FIT_CHARS = 20_000  # longer texts are left out of the fit, so that its sample has a size bound
+FIT_CHARS = 20_000  # characters that a fit reads of a text; a longer one gives pieces spread over its whole length
 DICTIONARY_BYTES = 1 << 16
 PIECE = 512  # texts are compressed in pieces: over a long run the text itself would serve as dictionary
 LEVEL = 3
@@ -96,16 +96,24 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
 
 
+def _excerpt(text: Column) -> Column:
+    """The text, or pieces of it at even distances, ``FIT_CHARS`` characters in all."""
+    pieces = FIT_CHARS // PIECE
+    starts = F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)), lambda i: 1 + F.floor(i * (F.length(text) - PIECE) / (pieces - 1)).cast("int"))
+    return F.when(F.length(text) <= FIT_CHARS, text).otherwise(F.array_join(F.transform(starts, lambda at: F.substr(text, at, F.lit(PIECE))), ""))
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Learn from the labelled documents that are not held out, ``FIT_ROWS`` of each class at most.
 
     The ids come first, by hash order over all labels; only their texts reach the driver.
     """
     usable = labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", "quality").distinct()
-    known = docs.where(F.length("text") <= FIT_CHARS).select("doc_id").join(usable, "doc_id")
+    filled = docs.where("text is not null")
+    known = filled.select("doc_id").join(usable, "doc_id")
     order = F.xxhash64("doc_id")
     picked = [known.where(F.col("quality") == q).distinct().orderBy(order, "doc_id").limit(FIT_ROWS) for q in (0, 1)]
-    texts = docs.select("doc_id", "text").where(F.length("text") <= FIT_CHARS)
+    texts = filled.select("doc_id", _excerpt(F.col("text")).alias("text"))
     rows = texts.join(F.broadcast(picked[0].union(picked[1])), "doc_id").orderBy(order, "doc_id", "quality", "text").limit(2 * FIT_ROWS).collect()
     return fit_model(*[[r.text.encode() for r in rows if r.quality == q] for q in (0, 1)])
 

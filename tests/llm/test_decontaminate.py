@@ -47,11 +47,20 @@ def docs_and_items(spark):
 def test_leaks_and_odd_rows(spark, monkeypatch):
     docs, items = docs_and_items(spark)
     want = [(None, 10, 15, 15), (1, 10, 15, 15), (2, 10, 15, 15), (6, 10, 15, 15), (7, 10, 15, 15)]
+    want += [(i, 13, 2, 2) for i in (None, 1, 2, 6, 6, 7)]  # too short for a tile, but there as a whole
     for block in (decontaminate.BLOCK_BYTES, 40):  # one pass over the documents, then several
         monkeypatch.setattr(decontaminate, "BLOCK_BYTES", block)
         assert sorted(map(tuple, benchmark_leaks(docs, items).collect()), key=str) == sorted(want, key=str)
         kept = drop_leaks(docs, items)
         assert kept.columns == docs.columns
-        assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6]
+        assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5]
     assert drop_leaks(docs, items.limit(0)).count() == 9
     assert benchmark_leaks(docs.limit(0), items).count() == 0
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    texts = [(1, "It was the Seven rivers, again."), (2, "seven of the rivers"), (3, "他说：今天天气很好我们去公园散步吧。然后"), (4, "今天天气不好"), (5, "วันนี้อากาศดีมาก ok")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    items = [(1, "seven rivers again"), (2, "今天天气很好，我们去公园散步吧"), (3, "อากาศดี"), (4, "天气")]
+    got = {tuple(r)[:2] for r in benchmark_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert got == {(1, 1), (3, 2), (3, 4), (4, 4), (5, 3)}

@@ -72,3 +72,32 @@ def test_copied_articles_stay_whole(spark):
     texts = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(copied + table, "page_id long, url string, html string")).collect()}
     assert all(texts[i] == f"Story {i % 4} It was {i % 4}." for i in range(12))
     assert all(texts[100 + i] == f"Story {max(i, 11)} It was {max(i, 11)}." + " Sum" * (i < 12) for i in range(40))
+
+
+def test_words_of_the_subject_are_no_noise():
+    page = "<article><h2 id='search-trees'>Search trees</h2><p>Text</p><section id='related-work' class='related-work'><p>Others did so</p></section>{}</article>"
+    assert main_text(parse(page.format(""))[0], set()) == "Search trees Text Others did so"
+    for noise in ("related-posts", "share buttons", "ad-slot", "x comments-list"):
+        assert main_text(parse(page.format(f"<div class='{noise}'>Go away</div>"))[0], set()) == "Search trees Text Others did so"
+    assert main_text(parse("<p>Let <math><mi>x</mi><annotation>x tex</annotation></math> be")[0], set()) == "Let x be"
+
+
+def test_headings_that_all_articles_share_stay(spark):
+    html = "<body><div>Our site</div><article><h1>Dish {0}</h1><h2>Ingredients</h2><p>{0} eggs</p><h2>Method</h2><p>Boil {0} times</p><div><p>Like us</p></div></article>"
+    pages = spark.createDataFrame([(i, f"http://food.example/{i}", html.format(i)) for i in range(30)], "page_id long, url string, html string")
+    broken = spark.sql("select 99L, 'http://other.example/', cast(x'3C703E61FF62' as string)")
+    texts = {r.page_id: r.text for r in extract_pages(pages.union(broken)).collect()}
+    assert texts.pop(99) == "a�b"
+    assert texts == {i: f"Dish {i} Ingredients {i} eggs Method Boil {i} times" for i in range(30)}
+
+
+def test_odd_pages_take_linear_time():
+    from time import process_time
+
+    for unit in ("x<y ", "<div>", "<b>", "<p>x", "<!-- ", "<a '", "</b>", "&lt;"):
+        took = []
+        for size in (60_000, 480_000):
+            start = process_time()
+            parse(unit * (size // len(unit)))
+            took.append(process_time() - start)
+        assert took[1] < 0.5 + 20 * took[0], unit

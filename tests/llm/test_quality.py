@@ -29,3 +29,11 @@ def test_odd_rows(spark):
     assert keep_good(docs.limit(0), labels).count() == 0
     prior = quality_score(fit_quality(docs, labels.limit(0)))
     assert {r[0] for r in docs.select(prior("text")).collect()} == {0.5}
+
+
+def test_long_labelled_texts_teach_too(spark):
+    # Made-up texts, all longer than what a fit reads of one.
+    texts = {i: " ".join(("river stone %d wind" if i % 2 else "## $$ %d || !!") % ((i + 3) * k) for k in range(2500)) for i in range(40)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in texts], "doc_id long, quality int")
+    assert {r.doc_id for r in keep_good(docs, labels).collect()} == {i for i in texts if i % 2}
