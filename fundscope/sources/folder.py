@@ -26,21 +26,21 @@ def _read(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     return spark.read.format(fmt).load(path)
 
 
-def import_folder(spark: SparkSession, folder: str, store: str, files: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
-    """Store each present ``<name>.<fmt>`` of ``folder`` as table ``<store>/<name>``,
+def import_folder(spark: SparkSession, folder: str, store: str, files: list[str] | None = None, fmt: str | None = None) -> DataFrame:
+    """Store each present ``<name>.parquet``, or else ``<name>.csv``, of ``folder`` as table ``<store>/<name>``,
     replacing an earlier table, with the file's own column names and types (inferred
-    for CSV). Missing files are skipped and reported. Output: ``table_name,
+    for CSV). ``fmt`` looks for files of one kind only. Missing files are skipped and reported. Output: ``table_name,
     row_count`` (NULL when missing) and ``status`` ('loaded' or 'missing')."""
     rows = []
     for name in files or EXPECTED_FILES:
-        src = f"{folder.rstrip('/')}/{name}.{fmt}"
-        if not _exists(spark, src):
+        kind = next((k for k in ([fmt] if fmt else ["parquet", "csv"]) if _exists(spark, f"{folder.rstrip('/')}/{name}.{k}")), None)
+        if kind is None:
             rows.append(spark.range(1).select(
                 F.lit(name).alias("table_name"), F.lit(None).cast("bigint").alias("row_count"), F.lit("missing").alias("status")
             ))
             continue
         dst = f"{store.rstrip('/')}/{name}"
-        _read(spark, src, fmt).write.mode("overwrite").parquet(dst)
+        _read(spark, f"{folder.rstrip('/')}/{name}.{kind}", kind).write.mode("overwrite").parquet(dst)
         stored = spark.read.parquet(dst)
         rows.append(stored.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count", F.lit("loaded").alias("status")

@@ -67,3 +67,12 @@ def test_jdbc_rows_come_back_whole(spark, small_dir):
     rounds = spark.read.parquet(os.path.join(small_dir, "funding_rounds.parquet"))
     want = {tuple(r) for r in rounds.groupBy("funding_round_type").agg(F.count("*"), F.sum("raised_amount_usd")).collect()}
     assert {tuple(r) for r in jdbc_transfer(spark, small_dir).collect()} == want
+
+
+def test_folder_import_takes_parquet_before_csv(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "people.parquet"))
+    (tmp_path / "people.csv").write_text("id\n1\n")
+    (tmp_path / "ipos.csv").write_text('id,name\n1,"a, b"\n2,\n')
+    got = {tuple(r) for r in import_folder(spark, str(tmp_path), str(tmp_path / "store"), ["people", "ipos", "funds"]).collect()}
+    assert got == {("people", 3, "loaded"), ("ipos", 2, "loaded"), ("funds", None, "missing")}
+    assert dict(spark.read.parquet(str(tmp_path / "store/ipos")).dtypes) == {"id": "int", "name": "string"}
