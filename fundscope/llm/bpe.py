@@ -135,10 +135,10 @@ def _lexicon(path: str) -> dict[str, np.ndarray]:
 
 
 def _blocks(texts: pa.Array) -> Iterator[list[str]]:
-    """Texts in order, about ``BLOCK_BYTES`` at a time; null texts are empty."""
+    """Texts in order, about ``BLOCK_BYTES`` at a time; null texts are empty, bytes that aren't UTF-8 become U+FFFD."""
     block, size = [], 0
-    for text in texts:
-        block.append(text.as_py() or "")
+    for text in texts.cast(pa.large_binary()):
+        block.append((text.as_py() or b"").decode(errors="replace"))
         size += len(block[-1])
         if size >= BLOCK_BYTES:
             yield block

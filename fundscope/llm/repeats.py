@@ -80,8 +80,8 @@ def _pieces(texts: DataFrame, doubtful: DataFrame, units: Units) -> DataFrame:
         for batch in batches:
             runs = batch.column("runs")
             pieces, size = [[], []], 0
-            for row, (text, found) in enumerate(zip(batch.column("text"), runs)):
-                parts = units.split(text.as_py().encode())
+            for row, (text, found) in enumerate(zip(batch.column("text").cast(pa.large_binary()), runs)):
+                parts = units.split(text.as_py())
                 for run in found.as_py():
                     pieces[0].append((row, run["gram"], run["start"]))
                     pieces[1].append(units.join(parts[run["start"] : run["start"] + run["windows"] + units.window - 1]))
@@ -206,8 +206,8 @@ def without_repeats(texts: DataFrame, spans: DataFrame, units: Units) -> DataFra
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _parts(batches):
             counts, kept = [], []
-            for text, found in zip(batch.column("text"), batch.column("spans")):
-                parts = units.split((text.as_py() or "").encode())
+            for text, found in zip(batch.column("text").cast(pa.large_binary()), batch.column("spans")):
+                parts = units.split(text.as_py() or b"")
                 ranges = covered_units(found.as_py(), units.window)
                 edges = [0, *(edge for r in ranges for edge in r), len(parts)]
                 kept.append(units.glue([units.join(parts[a:b]) for a, b in zip(edges[::2], edges[1::2]) if a < b]))

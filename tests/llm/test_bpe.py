@@ -2,6 +2,7 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fundscope.llm.bpe import WordBpe, bpe_round_trip, default_tokenizer, encode_and_decode, encode_documents
@@ -57,3 +58,11 @@ def test_odd_rows(spark, library):
         assert r.token_ids == library.encode("" if r.doc_id is None else ODD[r.doc_id], add_special_tokens=False).ids
         assert r.decoded == library.decode(r.token_ids, skip_special_tokens=False)
     assert encode_documents(docs.limit(0), default_tokenizer()).count() == 0
+
+
+def test_bytes_that_are_not_utf8(spark, library):
+    """A made-up row with a stray byte FF, which is read as the replacement character."""
+    docs = spark.createDataFrame([(1, b"caf\xff the end")], "doc_id long, text binary").withColumn("text", F.col("text").cast("string"))
+    want = library.encode("caf\ufffd the end", add_special_tokens=False).ids
+    assert encode_documents(docs, default_tokenizer()).select("token_ids").first()[0] == want
+    assert encode_and_decode(docs, default_tokenizer()).first().token_ids == want

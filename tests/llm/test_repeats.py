@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fundscope.llm import repeats
 from fundscope.llm.passages import remove_repeated_passages
@@ -82,6 +83,16 @@ def test_odd_rows(spark):
         assert empty.count() == 0
 
 
+def test_bytes_that_are_not_utf8(spark):
+    """Made-up rows with a stray byte FF; it counts as part of a word and stays as it is."""
+    long = b" ".join(b"w\xff%d" % i for i in range(120))
+    docs = spark.createDataFrame([(1, long), (2, b"new\xff " + long)], "doc_id long, text binary").withColumn("text", F.col("text").cast("string"))
+    words = remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", F.col("text").cast("binary")).collect()
+    assert {r[0]: (r[1], r[2], bytes(r[3])) for r in words} == {1: (120, 0, long), 2: (121, 120, b"new\xff")}
+    kept = {r.doc_id: bytes(r.kept) for r in remove_repeated_bytes(docs).collect()}
+    assert kept == {1: long, 2: b"new\xff "}
+
+
 def test_longest_previous_factors():
     rng = np.random.default_rng(3)
     for letters in (1, 2, 4):
