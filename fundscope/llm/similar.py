@@ -24,7 +24,7 @@ from fundscope.llm.graph import component_roots
 from fundscope.llm.simhash import LOWER
 from fundscope.sources.tables import read_table
 
-SHARED = 2  # keys that similar sets have in common, at least
+SHARED = 4  # keys that similar sets have in common, at least
 GROUP_SETS = 256  # sets of one bucket that a task compares with each other, or with as many others
 BUNDLE_ROWS = 2000  # rows of jobs that a worker takes at once
 BITS = 4096  # a set's parity bits where single sets are compared
@@ -135,7 +135,10 @@ def _by_job(table: pa.Table) -> Iterator[pa.Table]:
 
 
 def _candidates(percent: int):
-    """Of many jobs, the sets that have another set close enough by their parity bits, and apart so far."""
+    """Of many jobs, the sets that have another set close enough by their parity bits, and apart so far.
+
+    A job is named for what is left of it, so that equal ones can be folded.
+    """
 
     def near(job: pa.Table) -> pa.Table:
         roots, sizes, left = (job[c].to_numpy() for c in ("root", "n", "left"))
@@ -146,7 +149,9 @@ def _candidates(percent: int):
             close = (apart <= most_apart(sizes, sizes[i], percent)) & (roots != roots[i])
             keep |= close
             keep[i] |= close.any()
-        return job.filter(pa.array(keep)).drop_columns(["bits", "n", "bundle"])
+        rest = job.filter(pa.array(keep)).select(["left", "set", "root"]).sort_by([("set", "ascending"), ("left", "ascending")])
+        name = xxhash.xxh3_64_intdigest(rest["set"].to_numpy().tobytes() + rest["left"].to_numpy().tobytes()) - (1 << 63)
+        return rest.add_column(0, "job", pa.array([name] * len(rest), pa.int64()))
 
     return lambda table: pa.concat_tables(map(near, _by_job(table)))
 
@@ -213,22 +218,35 @@ def _more_links(jobs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def bundled(rows: DataFrame) -> DataFrame:
         return rows.withColumn("bundle", F.pmod(F.xxhash64("job", "part"), F.lit(1 + rows.count() // BUNDLE_ROWS)))
 
-    kinds = "job long, part long, left boolean, set long, root long"
     sketched = bundled(jobs).join(sets.select("set", F.size("items").cast("long").alias("n"), "bits"), "set").select("job", "part", "left", "set", "root", "n", "bits", "bundle")
-    near = stored(sketched.groupBy("bundle").applyInArrow(_candidates(percent), kinds), "near")
+    near = sketched.groupBy("bundle").applyInArrow(_candidates(percent), "job long, left boolean, set long, root long")
+    near = stored(near.distinct().withColumn("part", F.lit(0).cast("long")), "near")
     return bundled(near).join(sets.select("set", "items"), "set").groupBy("bundle").applyInArrow(_compare(percent), "a long, b long")
 
 
+def _members(words: DataFrame) -> DataFrame:
+    """``(bucket, set, band, least)``: the sets that meet others in ``SHARED`` buckets or more, as similar sets do."""
+
+    def shared(rows: DataFrame) -> DataFrame:
+        ends = rows.groupBy("bucket").agg(F.min("set").alias("least"), F.max("set").alias("most"))
+        return stored(ends.where("least != most").select("bucket", "least"), "shared")
+
+    met = stored(words.join(shared(words).select("bucket"), "bucket").distinct(), "meetings")
+    often = met.groupBy("set", "band").agg(F.count("*").alias("times")).where(F.col("times") >= SHARED)
+    met = stored(met.join(stored(often.select("set", "band"), "often"), ["set", "band"]), "meetings")
+    return stored(met.join(shared(met), "bucket").select("bucket", "set", "band", "least"), "members")
+
+
 def _linked(docs: DataFrame, shingle: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """The sketches of all documents, and ``(node, root)`` for every set that is similar to another one."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
     rows = keyed.mapInArrow(_sketches(shingle, percent), f"doc_id {kind}, text_key long, set long, n long, band int, own boolean, keys array<long>")
     rows = stored(rows, "sketches")
-    words = rows.where("n > 0").select("set", "band", F.explode("keys").alias("bucket"))
-    shared = words.groupBy("bucket").agg(F.min("set").alias("least"), F.max("set").alias("most")).where("least != most").select("bucket", "least")
-    members = stored(words.join(stored(shared, "shared"), "bucket").distinct(), "meetings")
-    pairs = stored(members.where("set != least").select(F.col("set").alias("a"), F.col("least").alias("b")).distinct(), "pairs")
+    members = _members(rows.where("n > 0").select("set", "band", F.explode("keys").alias("bucket")))
+    pairs = members.where("set != least").groupBy(F.col("set").alias("a"), F.col("least").alias("b"), "band").agg(F.count("*").alias("times"))
+    # Similar sets that meet less often under the least set share a bucket with a third one; the jobs below compare them.
+    pairs = stored(pairs.where(F.col("times") >= SHARED).select("a", "b").distinct(), "pairs")
 
     wanted = members.select("set").distinct()
     first = F.min(F.struct("text_key", "doc_id")).alias("first")
