@@ -23,18 +23,19 @@ from fundscope.session import new_work_dir
 from fundscope.sources.tables import read_table, table_path
 
 US = 1_000_000
+FILES_PER_BATCH = 100
 END_OF_INPUT = "9999-01-01 00:00:00"  # later than any sample
 LATEST_BANDS = [(10.0, "yellow"), (50.0, "dark-red")]
 
 
-def sample_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
+def sample_stream(spark: SparkSession, path: str, schema, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Samples arriving as Parquet files at ``path`` (a folder, a file or a glob),
-    oldest file first."""
+    oldest files first, ``files_per_batch`` in each micro-batch."""
     if path.endswith(".parquet"):
         # The file source lists folders; a one-name glob lets it take a single file.
         parent, name = path.rstrip("/").rsplit("/", 1)
         path = f"{parent}/{{{name}}}"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def _window_rate(pts: Column, end_us: Column, window: int) -> tuple[Column, Column]:
@@ -108,11 +109,13 @@ def run_stream_rate(
         run()
 
 
-def stream_rate(spark: SparkSession, data_dir: str, window: int = 60, slide: int = 60, lateness: int = 600) -> DataFrame:
+def stream_rate(
+    spark: SparkSession, data_dir: str, window: int = 60, slide: int = 60, lateness: int = 600, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Counter rates over sliding windows of the samples read as a stream, the last windows included."""
     schema = read_table(spark, data_dir, "samples").schema
     base = new_work_dir(spark, "stream-rate")
-    stream = sample_stream(spark, table_path(data_dir, "samples"), schema)
+    stream = sample_stream(spark, table_path(data_dir, "samples"), schema, files_per_batch)
     run_stream_rate(stream, f"{base}/out", f"{base}/checkpoint", window, slide, lateness, finish=True)
     return spark.read.parquet(f"{base}/out").select("metric", "labels", "window_end", "rate")
 
@@ -123,35 +126,25 @@ def latest_state(stream: DataFrame) -> DataFrame:
     return agg.select("metric", "labels", "r.ts", "r.value")
 
 
-def run_stream_latest(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Run the latest-value state until the available input is processed; every
-    micro-batch's updated rows are written under their batch id (replays overwrite)."""
+def run_stream_latest(stream: DataFrame, checkpoint: str) -> None:
+    """Bring the latest values below ``checkpoint`` up to date with the available input.
 
-    def write_batch(df: DataFrame, batch_id: int) -> None:
-        df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
-
-    q = (
-        latest_state(stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    They live in the stream's state only, so what is stored grows with the number of series, not of batches."""
+    query = latest_state(stream).writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint)
+    query.trigger(availableNow=True).start().awaitTermination()
 
 
-def final_latest(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The final state: the newest emitted row per series, with its colour band."""
-    rows = spark.read.parquet(f"{out_dir}/batch=*")
-    last = rows.groupBy("metric", "labels").agg(F.max_by(F.struct("ts", "value"), "batch_id").alias("r"))
+def final_latest(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The newest sample of every series as of the last finished batch, with its colour band."""
+    state = spark.read.format("statestore").load(checkpoint)
+    sample = state.schema["value"].dataType.names[0]  # the aggregate keeps the sample first, then its time
+    last = state.select("key.metric", "key.labels", F.col("value")[sample].alias("r"))
     return last.select("metric", "labels", "r.ts", "r.value", band(F.col("r.value"), LATEST_BANDS, "green").alias("band"))
 
 
-def stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Running latest value and threshold band per series over the samples read as a stream."""
     schema = read_table(spark, data_dir, "samples").schema
-    base = new_work_dir(spark, "stream-latest")
-    stream = sample_stream(spark, table_path(data_dir, "samples"), schema)
-    run_stream_latest(stream, f"{base}/out", f"{base}/checkpoint")
-    return final_latest(spark, f"{base}/out")
+    checkpoint = new_work_dir(spark, "stream-latest")
+    run_stream_latest(sample_stream(spark, table_path(data_dir, "samples"), schema, files_per_batch), checkpoint)
+    return final_latest(spark, checkpoint)

@@ -62,11 +62,14 @@ def test_finished_stream_has_every_window(spark, tmp_path):
 
 
 def test_stream_latest_older_arrival_never_wins(spark, tmp_path):
-    src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
-    _write(spark, [("m", "{}", T0 + dt.timedelta(seconds=60), 60.0)], src, "p1")
+    src, ck = str(tmp_path / "in"), str(tmp_path / "ck")
     schema = spark.createDataFrame([], SCHEMA).schema
-    run_stream_latest(sample_stream(spark, f"{src}/*/*.parquet", schema), out, ck)
-    _write(spark, [("m", "{}", T0 + dt.timedelta(seconds=30), 5.0), ("n", "{}", T0, 12.0)], src, "p2")
-    run_stream_latest(sample_stream(spark, f"{src}/*/*.parquet", schema), out, ck)
-    res = {r.metric: (r.value, r.band) for r in final_latest(spark, out).collect()}
-    assert res == {"m": (60.0, "dark-red"), "n": (12.0, "yellow")}
+    stream = lambda: sample_stream(spark, f"{src}/*/*.parquet", schema, files_per_batch=1)
+    _write(spark, [("m", "{}", T0 + dt.timedelta(seconds=60), 60.0)], src, "p1")
+    run_stream_latest(stream(), ck)
+    _write(spark, [("m", "{}", T0 + dt.timedelta(seconds=30), 5.0), ("n", "{}", T0, 12.0), (None, None, T0, 1.0)], src, "p2")
+    _write(spark, [("n", "{}", T0 + dt.timedelta(seconds=5), 9.0)], src, "p3")
+    for _ in range(2):  # a restart without new files changes nothing
+        run_stream_latest(stream(), ck)
+        res = {r.metric: (r.value, r.band) for r in final_latest(spark, ck).collect()}
+        assert res == {"m": (60.0, "dark-red"), "n": (9.0, "green"), None: (1.0, "green")}
