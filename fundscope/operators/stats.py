@@ -1,9 +1,8 @@
 """Distribution operators: shares, equal-width histograms, quantiles, score scales, profiles.
 
-Exact grouped quantiles are computed without holding a whole group in one task:
-approximate quantile sketches (bounded memory, partial aggregation) cut each group
-into value blocks, block counts give every target rank's block, and only the few
-blocks that hold a target rank are ranked exactly.
+Exact grouped quantiles are computed without holding a huge group in one task:
+approximate quantile sketches (bounded memory, partial aggregation) cut it into value
+blocks, again and again, until the few blocks that hold a target rank are small.
 """
 
 from __future__ import annotations
@@ -11,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundscope.session import materialize
+
 
 def share_of_total(df: DataFrame, value: str, out: str = "share_pct") -> DataFrame:
     """Adds ``out`` = 100 x value / total over all rows (total as a scalar subquery)."""
@@ -27,8 +28,6 @@ def histogram(values: DataFrame, col: str, bins: int = 30) -> DataFrame:
     checkpointed, so the bounds and the bin counts read that small table instead of
     recomputing the input twice.
     """
-    from fundscope.session import materialize
-
     vc = materialize(
         values.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
         .groupBy("v").agg(F.count(F.lit(1)).alias("m"))
@@ -56,51 +55,59 @@ def small_quantile(col: Column, p: float) -> Column:
     return F.percentile(col, F.lit(p))
 
 
-def grouped_quantiles(df: DataFrame, group: str, value: str, probs: list[float], blocks: int = 256, sketch_accuracy: int = 10000) -> DataFrame:
+def _target_blocks(rows: DataFrame, wanted: DataFrame, blocks: int, accuracy: int) -> tuple[DataFrame, DataFrame]:
+    """Cut every block of ``rows(g, blk, v, m)`` into up to ``blocks`` ranges of values and keep those that hold a
+    rank of ``wanted(g, blk, r, at)``; ``at`` counts from the start of the block."""
+    cuts = [i / blocks for i in range(1, blocks)]
+    bounds = rows.groupBy("g", "blk").agg(F.array_distinct(F.percentile_approx("v", cuts, accuracy)).alias("bounds"))
+    below = F.size(F.filter("bounds", lambda b: b < F.col("v")))
+    rows = rows.join(bounds, ["g", "blk"]).select("g", "blk", (F.col("blk") * blocks + below).alias("part"), "v", "m")
+    before = Window.partitionBy("g", "blk").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy("g", "blk", "part").agg(F.sum("m").alias("c")).withColumn("first", F.coalesce(F.sum("c").over(before), F.lit(0)))
+    wanted = wanted.join(counts, ["g", "blk"]).where((F.col("at") >= F.col("first")) & (F.col("at") < F.col("first") + F.col("c")))
+    wanted = materialize(wanted.select("g", F.col("part").alias("blk"), "r", (F.col("at") - F.col("first")).alias("at")))
+    rows = rows.select("g", F.col("part").alias("blk"), "v", "m")
+    return materialize(rows.join(wanted.select("g", "blk").distinct(), ["g", "blk"], "left_semi")), wanted
+
+
+def grouped_quantiles(
+    df: DataFrame, group: str, value: str, probs: list[float], blocks: int = 256, sketch_accuracy: int = 10000, most_ranked: int = 1_000_000
+) -> DataFrame:
     """Exact linear-interpolation quantiles per group: ``(group, p, q)``.
 
     With a group's n sorted values v0..v(n-1) and h = p(n-1):
     q = v(floor h) + (h - floor h)(v(floor h + 1) - v(floor h)).
 
-    1. A bounded-memory sketch per group gives ``blocks - 1`` value boundaries.
-    2. Values are folded to (group, block, value, multiplicity) by a partial
-       aggregation, so a hot repeated value is one row; block totals and a running
-       sum over a group's few blocks give each block's first rank.
-    3. Only the blocks holding a target rank floor(h) or floor(h) + 1 are ranked
-       exactly, in windows keyed by (group, block).
+    1. Values are folded to (group, value, multiplicity) by a partial aggregation, so a
+       hot repeated value is one row, and stored.
+    2. While a group, or what is left of it, has more than ``most_ranked`` different values,
+       a bounded-memory sketch cuts it into ``blocks`` ranges of values, and only the ranges
+       that hold a target rank floor(h) or floor(h) + 1 go on.
+    3. What is left is ranked exactly, so no task ranks more than ``most_ranked`` values of a group.
     NULL is a group of its own.
     """
     gk = F.concat(F.when(F.col(group).isNull(), F.lit("0")).otherwise(F.lit("1")), F.coalesce(F.col(group).cast("string"), F.lit("")))
     v = df.select(gk.alias("g"), F.col(group).alias("grp"), F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
-    names = v.groupBy("g").agg(F.first("grp").alias("grp"))
-    cuts = [i / blocks for i in range(1, blocks)]
-    bounds = v.groupBy("g").agg(
-        F.array_distinct(F.percentile_approx("v", cuts, sketch_accuracy)).alias("bounds"), F.count(F.lit(1)).alias("n")
-    )
-    # block = number of distinct boundaries strictly below the value
-    vb = v.join(bounds.select("g", "bounds"), "g").select(
-        "g", F.size(F.filter("bounds", lambda b: b < F.col("v"))).alias("blk"), "v"
-    )
-    dv = vb.groupBy("g", "blk", "v").agg(F.count(F.lit(1)).alias("m"))
-    counts = dv.groupBy("g", "blk").agg(F.sum("m").alias("c"))
-    wb = Window.partitionBy("g").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("first", F.coalesce(F.sum("c").over(wb), F.lit(0)))
-    counts = counts.withColumn("last", F.col("first") + F.col("c") - 1)
-    targets = bounds.select("g", "n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
+    values = materialize(v.groupBy("g", "v").agg(F.first("grp").alias("grp"), F.count(F.lit(1)).alias("m")))
+    totals = values.groupBy("g").agg(F.first("grp").alias("grp"), F.sum("m").alias("n"))
+    targets = totals.select("g", "grp", "n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
     targets = targets.withColumn("h", F.col("p") * (F.col("n") - 1))
     targets = targets.withColumn("r0", F.floor("h").cast("long")).withColumn("r1", F.least(F.col("r0") + 1, F.col("n") - 1))
-    need = targets.select("g", F.explode(F.array("r0", "r1")).alias("r")).distinct()
-    need = need.join(counts, "g").where(F.col("r").between(F.col("first"), F.col("last"))).select("g", "blk", "first", "r")
-    ranked = dv.join(need.select("g", "blk", "first").distinct(), ["g", "blk"])
+
+    first_block = F.lit(0).cast("long").alias("blk")
+    rows = values.select("g", first_block, "v", "m")
+    wanted = targets.select("g", first_block, F.explode(F.array("r0", "r1")).alias("r")).distinct().withColumn("at", F.col("r"))
+    while (rows.groupBy("g", "blk").count().agg(F.max("count")).first()[0] or 0) > most_ranked:
+        rows, wanted = _target_blocks(rows, wanted, blocks, sketch_accuracy)
+
     w = Window.partitionBy("g", "blk").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = ranked.withColumn("hi", F.col("first") + F.sum("m").over(w) - 1).withColumn("lo", F.col("hi") - F.col("m") + 1)
-    at = need.join(ranked.select("g", "blk", "lo", "hi", "v"), ["g", "blk"]).where(F.col("r").between(F.col("lo"), F.col("hi")))
-    at = at.select("g", "r", "v")
-    t = targets.join(at.withColumnRenamed("r", "r0").withColumnRenamed("v", "v0"), ["g", "r0"]).join(
-        at.withColumnRenamed("r", "r1").withColumnRenamed("v", "v1"), ["g", "r1"]
+    ranked = rows.withColumn("end", F.sum("m").over(w))
+    found = wanted.join(ranked, ["g", "blk"]).where((F.col("at") < F.col("end")) & (F.col("at") >= F.col("end") - F.col("m"))).select("g", "r", "v")
+    t = targets.join(found.withColumnRenamed("r", "r0").withColumnRenamed("v", "v0"), ["g", "r0"]).join(
+        found.withColumnRenamed("r", "r1").withColumnRenamed("v", "v1"), ["g", "r1"]
     )
     q = F.col("v0") + (F.col("h") - F.col("r0")) * (F.col("v1") - F.col("v0"))
-    return t.join(names, "g").select(F.col("grp").alias(group), "p", q.alias("q"))
+    return t.select(F.col("grp").alias(group), "p", q.alias("q"))
 
 
 def approx_grouped_quantiles(df: DataFrame, group: str, value: str, probs: list[float], accuracy: int = 1000) -> DataFrame:

@@ -22,6 +22,25 @@ def test_grouped_quantiles_match_numpy(spark):
             assert got[(g, p)] == pytest.approx(np.quantile(vals, p, method="linear"))
 
 
+def test_huge_groups_are_narrowed_until_few_values_are_ranked(spark, monkeypatch):
+    values = np.random.default_rng(8).integers(0, 900, 4000).astype(float)
+    rows = [("big", v) for v in values.tolist()] + [("small", 1.0), ("small", 2.0), (None, 7.0)]
+    cuts, narrow = [], stats._target_blocks
+
+    def counted(*args):
+        found = narrow(*args)
+        cuts.append(found[0].groupBy("g", "blk").count().agg({"count": "max"}).first()[0])
+        return found
+
+    monkeypatch.setattr(stats, "_target_blocks", counted)
+    probs = [0.0, 0.02, 0.5, 0.77, 1.0]
+    got = {(r.g, r.p): r.q for r in stats.grouped_quantiles(spark.createDataFrame(rows, "g string, v double"), "g", "v", probs, blocks=4, most_ranked=20).collect()}
+    assert len(cuts) > 2 and cuts == sorted(cuts, reverse=True) and cuts[-1] <= 20
+    for p in probs:
+        assert got["big", p] == pytest.approx(np.quantile(values, p))
+        assert got["small", p] == pytest.approx(1 + p) and got[None, p] == 7
+
+
 def test_quantile_example(spark):
     df = spark.createDataFrame([("t", 1.0), ("t", 2.0), ("t", 10.0)], "g string, v double")
     got = {r.p: r.q for r in stats.grouped_quantiles(df, "g", "v", [0.05, 0.98]).collect()}
