@@ -30,6 +30,27 @@ def test_staging_read_fails_on_malformed_line(spark, tmp_path):
         read_staging_csv(spark, str(tmp_path / "bad.csv"), ["a", "b", "c"]).collect()
 
 
+def test_large_file_is_read_by_many_tasks(spark, tmp_path):
+    # made-up rows: some fields hold several lines, quotes, or text that looks like records; one is longer than a chunk
+    texts = ["plain", 'a\nb\n"c",\n', "", None, '1,"x"\n2,"y"\n\n', " é\r\nü ", "\n", "long\n" * 900]
+    rows = [(str(i), texts[i * 7 % 11 % 8 if i % 50 else 7], str(-i)) for i in range(600)]
+    quoted = lambda v: "" if v is None else '"' + v.replace('"', '""') + '"'
+    for name, part, end in (("a.csv", rows[:590], "\n"), ("b.csv", rows[590:], "\r\n")):
+        lines = ['"id","first\nsecond","n"', *(",".join(map(quoted, r)) for r in part)]
+        (tmp_path / name).write_bytes((end.join(lines) + end).encode())
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    for key in before:
+        spark.conf.set(key, "1000")
+    try:
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 50
+        got = read_staging_csv(spark, str(tmp_path), ["id", "text", "odd `name`"])
+        assert sorted(map(tuple, got.collect())) == sorted(rows)
+        assert got.columns == ["id", "text", "odd `name`"] and got.count() == len(rows)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_cast_strict_and_lenient(spark):
     schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("d", T.DateType()), T.StructField("s", T.StringType())])
     text = spark.createDataFrame([("1", "2001-03-04", ""), ("", "", " x "), ("oops", "2001-02-30", None)], "n string, d string, s string")
@@ -49,6 +70,13 @@ def test_export_csv_single_file_round_trip(spark, tmp_path):
     assert not os.path.exists(str(tmp_path / "out.csv.parts"))
 
 
+def test_export_keeps_the_order_of_many_partitions(spark, tmp_path):
+    rows = spark.range(0, 5000, 1, 40).selectExpr("id", "hash(id) AS h").repartitionByRange(25, "h").sortWithinPartitions("h")
+    lines = open(export_csv(rows, str(tmp_path / "out.csv")), encoding="utf-8").read().splitlines()[1:]
+    hashes = [int(line.split(",")[1]) for line in lines]
+    assert len(hashes) == 5000 and hashes == sorted(hashes)
+
+
 def test_import_folder_reports_missing(spark, data_root, tmp_path):
     (tmp_path / "in").mkdir()
     for name in os.listdir(os.path.join(data_root, "sf0.001")):
