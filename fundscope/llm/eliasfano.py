@@ -8,7 +8,7 @@ _ONE = np.uint64(1)
 
 
 def encode(values: np.ndarray) -> dict[str, np.ndarray]:
-    """Arrays that hold the ascending, distinct 64-bit ``values`` in about 2 + log2(range / count) bits each."""
+    """Arrays that hold the ascending 64-bit ``values`` in about 2 + log2(range / count) bits each."""
     n = len(values)
     top = int(values[-1]) if n else 0
     width = max(0, (top // max(1, n)).bit_length() - 1)
@@ -25,14 +25,15 @@ def encode(values: np.ndarray) -> dict[str, np.ndarray]:
     flags = np.zeros((n + (top >> width) + 2 + 63) // 64 * 64, np.uint8)
     flags[(values >> np.uint64(width)).astype(np.int64) + np.arange(n)] = 1
     high = np.packbits(flags, bitorder="little").view("<u8").astype(np.uint64)
-    gaps = np.cumsum(64 - np.bitwise_count(high).astype(np.int64))
-    return {"low": low, "high": high, "gaps": np.r_[0, gaps[:-1]], "shape": np.array([n, width, top >> width])}
+    ones = np.cumsum(np.r_[0, np.bitwise_count(high[:-1]).astype(np.int64)])
+    return {"low": low, "high": high, "ones": ones, "gaps": np.arange(0, 64 * len(ones), 64) - ones, "shape": np.array([n, width, top >> width])}
 
 
-def _gap(code: dict[str, np.ndarray], number: np.ndarray) -> np.ndarray:
-    """Position of the zero bit with each ``number`` (from 0) among the high bits."""
-    word = np.searchsorted(code["gaps"], number, "right") - 1
-    left, bits, at = number - code["gaps"][word], ~code["high"][word], word << 6
+def _bit(code: dict[str, np.ndarray], kind: str, number: np.ndarray) -> np.ndarray:
+    """Position of the one or zero bit (``ones`` or ``gaps``) with each ``number``, from 0, among the high bits."""
+    word = np.searchsorted(code[kind], number, "right") - 1
+    bits = code["high"][word] if kind == "ones" else ~code["high"][word]
+    left, at = number - code[kind][word], word << 6
     for width in (32, 16, 8, 4, 2, 1):
         count = np.bitwise_count(bits & np.uint64((1 << width) - 1))
         beyond = left >= count
@@ -50,8 +51,18 @@ def _low(code: dict[str, np.ndarray], index: np.ndarray, width: int) -> np.ndarr
     return bits & np.uint64((1 << width) - 1)
 
 
-def find(code: dict[str, np.ndarray], keys: np.ndarray) -> np.ndarray:
-    """Index of every key, or -1: its successor is searched among the numbers that share its high bits."""
+def get(code: dict[str, np.ndarray], index: np.ndarray) -> np.ndarray:
+    """The numbers at the given places."""
+    width = int(code["shape"][1])
+    high = (_bit(code, "ones", index) - index).astype(np.uint64)
+    return (high << np.uint64(width)) | _low(code, index, width)
+
+
+def find(code: dict[str, np.ndarray], keys: np.ndarray, start: np.ndarray | None = None, stop: np.ndarray | None = None) -> np.ndarray:
+    """Index of every key, or -1: its successor is searched among the numbers that share its high bits.
+
+    With ``start`` and ``stop``, each key is searched between these places only. Numbers must differ there.
+    """
     n, width, top = code["shape"].tolist()
     out = np.full(len(keys), -1)
     high = keys >> np.uint64(width)
@@ -59,8 +70,11 @@ def find(code: dict[str, np.ndarray], keys: np.ndarray) -> np.ndarray:
     if not n or not len(asked):
         return out
     high, low = high[asked].astype(np.int64), keys[asked] & np.uint64((1 << width) - 1)
-    first = np.where(high > 0, _gap(code, np.maximum(high - 1, 0)) + 1 - high, 0)
-    end = stop = _gap(code, high) - high
+    first = np.where(high > 0, _bit(code, "gaps", np.maximum(high - 1, 0)) + 1 - high, 0)
+    end = _bit(code, "gaps", high) - high
+    if start is not None:
+        first, end = np.maximum(first, start[asked]), np.minimum(end, stop[asked])
+    stop = end
     while len(open_ := np.flatnonzero(first < end)):
         middle = (first[open_] + end[open_]) >> 1
         less = _low(code, middle, width) < low[open_]

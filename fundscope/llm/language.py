@@ -1,7 +1,8 @@
 """Language-model scores from an n-gram trie in Elias-Fano code.
 
-The first level of the trie has the words, the second the words seen after each word. Both are split
-into pieces of bounded size that tasks build side by side in the shared folder and every worker maps.
+The first level of the trie has the words, the second the words seen after each word, its successors.
+Monotone pointers lead from a word to its successors, and a pair is searched among these only. Both levels
+are split into pieces of bounded size that tasks build side by side in the shared folder and every worker maps.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundscope.llm.eliasfano import encode, find
+from fundscope.llm.eliasfano import encode, find, get
 from fundscope.llm.files import map_arrays, stored, write_arrays
 from fundscope.llm.passages import word_values
 from fundscope.llm.simhash import LOWER
@@ -39,7 +40,8 @@ class Model(NamedTuple):
     once: int
     twice: int
     starts: tuple[int, ...]  # number of the first word of every piece of the word level
-    pair_pieces: int
+    passed: tuple[int, ...]  # running tokens of all pieces before it
+    piece_tokens: int
 
     @property
     def discount(self) -> float:
@@ -68,26 +70,65 @@ def _arrays(path: str) -> dict[str, np.ndarray]:
     return map_arrays(path)
 
 
-def _piece_of(keys: np.ndarray, pieces: int) -> np.ndarray:
-    return (keys >> np.uint64(1)).astype(np.int64) % pieces
+class Words(NamedTuple):
+    number: np.ndarray  # -1 for unknown words
+    count: np.ndarray
+    passed: np.ndarray  # running tokens of all words with smaller numbers
 
 
-def _look_up(folder: str, pieces: int, keys: np.ndarray, value: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(piece, place in it or -1, value or 0)`` of every key on one level of the trie."""
-    piece = _piece_of(keys, pieces)
-    places, values = np.full(len(keys), -1), np.zeros(len(keys), np.int64)
+def _numbered(model: Model, keys: np.ndarray) -> Words:
+    """What the word level knows of every word."""
+    piece = (keys >> np.uint64(1)).astype(np.int64) % len(model.starts)
+    found = Words(np.full(len(keys), -1), np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64))
     for p in np.unique(piece).tolist():
-        own, arrays = np.flatnonzero(piece == p), _arrays(f"{folder}/{p}")
+        own, arrays = np.flatnonzero(piece == p), _arrays(f"{model.path}/words/{p}")
         if arrays:
-            places[own] = at = find(arrays, keys[own])
-            values[own[at >= 0]] = arrays[value][at[at >= 0]]
-    return piece, places, values
+            at = find(arrays, keys[own])
+            own, at = own[at >= 0], at[at >= 0]
+            found.number[own] = at + model.starts[p]
+            found.count[own] = arrays["ends"][at + 1] - arrays["ends"][at]
+            found.passed[own] = arrays["ends"][at] + model.passed[p]
+    return found
 
 
-def _numbered(model: Model, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``(number or -1, count)`` of every word."""
-    piece, place, counts = _look_up(f"{model.path}/words", len(model.starts), keys, "counts")
-    return np.where(place >= 0, place + np.array(model.starts)[piece], -1), counts
+def _pair_piece(model: Model, count: np.ndarray, passed: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """The piece of the pair level that holds each pair.
+
+    A piece has the successors of neighbouring words, behind about ``piece_tokens`` running tokens. Those of a
+    more frequent word are dealt to several pieces by their numbers.
+    """
+    first = passed // model.piece_tokens
+    spans = (passed + count - 1) // model.piece_tokens - first + 1
+    return first + after * spans // model.words
+
+
+def _successor_arrays(before: np.ndarray, after: np.ndarray) -> dict[str, np.ndarray]:
+    """One piece of the pair level, from sorted pairs of word numbers.
+
+    ``pointers`` has the place of each word's first successor. In ``successors`` the numbers of a word's
+    successors, from 1, are raised by the last entry of the word before, so that all of them ascend.
+    """
+    last = np.flatnonzero(np.r_[before[1:] != before[:-1], True])
+    raised = np.r_[0, np.cumsum(after[last] + 1)]
+    sizes = np.diff(last, prepend=-1)
+    levels = {
+        "pointers": np.searchsorted(before, np.arange(before[0], before[-1] + 2)),
+        "successors": after + 1 + np.repeat(raised[:-1], sizes),
+    }
+    coded = {f"{level}-{name}": array for level, values in levels.items() for name, array in encode(values.astype(np.uint64)).items()}
+    return coded | {"first": before[:1]}
+
+
+def _find_successors(arrays: dict[str, np.ndarray], before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Place of every pair in a piece, or -1: ``after`` is searched among the successors of ``before``."""
+    pointers, successors = ({k.partition("-")[2]: v for k, v in arrays.items() if k.startswith(f"{level}-")} for level in ("pointers", "successors"))
+    context = before - arrays["first"][0]
+    known = np.flatnonzero((context >= 0) & (context < pointers["shape"][0] - 1))
+    out, context = np.full(len(before), -1), context[known]
+    start, stop = (get(pointers, x).astype(np.int64) for x in (context, context + 1))
+    raised = np.where(start > 0, get(successors, np.maximum(start - 1, 0)), 0).astype(np.uint64)
+    out[known] = find(successors, after[known].astype(np.uint64) + np.uint64(1) + raised, start, stop)
+    return out
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,8 +153,9 @@ def _write_words(path: str):
     def write(table: pa.Table) -> pa.Table:
         keys, piece = table["word"].to_numpy().view(np.uint64), table["piece"][0].as_py()
         order = np.argsort(keys)
-        write_arrays(f"{path}/words/{piece}", encode(keys[order]) | {"counts": table["n"].to_numpy()[order]})
-        return pa.table({"piece": pa.array([piece], pa.int32()), "size": pa.array([len(keys)], pa.int64())})
+        ends = np.cumsum(np.r_[0, table["n"].to_numpy()[order]])
+        write_arrays(f"{path}/words/{piece}", encode(keys[order]) | {"ends": ends})
+        return pa.table({"piece": pa.array([piece], pa.int32()), "size": pa.array([len(keys)], pa.int64()), "tokens": pa.array(ends[-1:], pa.int64())})
 
     return write
 
@@ -121,13 +163,13 @@ def _write_words(path: str):
 def _count_pairs(model: Model):
     """Pairs of a word and its predecessor, counted over much text at a time.
 
-    A pair's key is ``predecessor * words + word``. Sorted keys leave as their differences, one packed
-    row for each piece of the trie, so few bytes and rows are shuffled.
+    On its way, a pair is the number ``predecessor * words + word``. Sorted numbers leave as their differences,
+    one packed row for each piece of the trie, so few bytes and rows are shuffled.
     """
 
-    def packed(pairs: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(pairs), return_counts=True)
-        piece, rows = _piece_of(keys, model.pair_pieces), []
+    def packed(pairs: list[np.ndarray], pieces: list[np.ndarray]) -> pa.RecordBatch:
+        keys, first, counts = np.unique(np.concatenate(pairs), return_index=True, return_counts=True)
+        piece, rows = np.concatenate(pieces)[first], []
         for p in np.unique(piece).tolist():
             own = piece == p
             steps = np.diff(keys[own], prepend=np.uint64(0))
@@ -137,18 +179,19 @@ def _count_pairs(model: Model):
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["piece", "steps", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, size = [], 0
+        pairs, pieces, size = [], [], 0
         for batch in batches:
             for _, values, _ in _tokens(batch):
                 words, place = np.unique(np.r_[END, values], return_inverse=True)
-                number = _numbered(model, words)[0][place].astype(np.uint64)
-                pairs.append(number[:-1] * np.uint64(model.words) + number[1:])
+                number, count, passed = (x[place] for x in _numbered(model, words))
+                pairs.append(number[:-1].astype(np.uint64) * np.uint64(model.words) + number[1:].astype(np.uint64))
+                pieces.append(_pair_piece(model, count[:-1], passed[:-1], number[1:]).astype(np.int32))
                 size += len(values)
                 if size > FLUSH_TOKENS:
-                    yield packed(pairs)
-                    pairs, size = [], 0
+                    yield packed(pairs, pieces)
+                    pairs, pieces, size = [], [], 0
         if size:
-            yield packed(pairs)
+            yield packed(pairs, pieces)
 
     return run
 
@@ -165,14 +208,16 @@ def _write_pairs(model: Model):
         keys, counts = keys[order], counts[order]
         first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
         keys, counts = keys[first], np.add.reduceat(counts, first, dtype=np.int64)
-        before = (keys // np.uint64(model.words)).astype(np.int64)
+        before, after = (x.astype(np.int64) for x in np.divmod(keys, np.uint64(model.words)))
         piece = np.searchsorted(model.starts, before, "right") - 1
         total = np.empty(len(keys), np.int64)
         for p in np.unique(piece).tolist():
-            total[piece == p] = _arrays(f"{model.path}/words/{p}")["counts"][before[piece == p] - model.starts[p]]
+            own, ends = piece == p, _arrays(f"{model.path}/words/{p}")["ends"]
+            at = before[own] - model.starts[p]
+            total[own] = ends[at + 1] - ends[at]
         costs = np.rint(-STEPS * np.log10(counts / (total + PRIOR))).astype(np.uint16)
         piece = table["piece"][0].as_py()
-        write_arrays(f"{model.path}/pairs/{piece}", encode(keys) | {"costs": costs})
+        write_arrays(f"{model.path}/pairs/{piece}", _successor_arrays(before, after) | {"costs": costs})
         return pa.table({"piece": pa.array([piece], pa.int32()), "size": pa.array([len(keys)], pa.int64())})
 
     return write
@@ -190,31 +235,42 @@ def train(docs: DataFrame) -> Model:
     tokens, kinds, once, twice = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), seen(1), seen(2)).first()
     pieces = 1 + kinds // PIECE_WORDS
     piece = (F.shiftrightunsigned("word", 1) % pieces).cast("int")
-    written = words.withColumn("piece", piece).groupBy("piece").applyInArrow(_write_words(path), "piece int, size bigint").collect()
-    sizes = dict(map(tuple, written))
-    starts = np.cumsum([0, *(sizes.get(p, 0) for p in range(pieces - 1))])
-    model = Model(path, tokens, kinds, once, twice, tuple(starts.tolist()), 1 + tokens // PIECE_TOKENS)
+    written = words.withColumn("piece", piece).groupBy("piece").applyInArrow(_write_words(path), "piece int, size bigint, tokens bigint").collect()
+    sizes = {r.piece: (r.size, r.tokens) for r in written}
+    starts, passed = np.cumsum([(0, 0), *(sizes.get(p, (0, 0)) for p in range(pieces - 1))], axis=0).T.tolist()
+    model = Model(path, tokens, kinds, once, twice, tuple(starts), tuple(passed), PIECE_TOKENS)
     pairs = docs.select("text").mapInArrow(_count_pairs(model), "piece int, steps binary, counts binary")
     pairs.groupBy("piece").applyInArrow(_write_pairs(model), "piece int, size bigint").collect()
     return model
 
 
+def _followed(model: Model, number: np.ndarray, count: np.ndarray, passed: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """The share that the pair level gives to every pair of known words, 0 for pairs never seen."""
+    piece = _pair_piece(model, count[before], passed[before], number[after])
+    order = np.argsort(piece, kind="stable")
+    chance = np.zeros(len(piece))
+    for own in np.split(order, np.flatnonzero(np.diff(piece[order])) + 1) if len(order) else ():
+        arrays = _arrays(f"{model.path}/pairs/{piece[own[0]]}")
+        if arrays:
+            at = _find_successors(arrays, number[before[own]], number[after[own]])
+            chance[own[at >= 0]] = 10 ** (arrays["costs"][at[at >= 0]] / -STEPS)
+    return chance
+
+
 def _scores(model: Model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
             for _, values, ends in _tokens(batch):
                 words, place = np.unique(np.r_[END, values], return_inverse=True)
-                number, count = _numbered(model, words)
+                number, count, passed = _numbered(model, words)
                 base = np.log10((count + 0.5) / (model.tokens + 0.5 * (model.words + 1)))
                 alone = np.where(count > 0, (count - model.discount) / max(1, model.tokens), model.unseen if model.tokens else 1.0)
                 before, word = place[:-1], place[1:]
                 chance = PRIOR * alone[word] / (count[before] + PRIOR)
                 both = np.flatnonzero((count[before] > 0) & (count[word] > 0))
-                keys = number[before[both]].astype(np.uint64) * np.uint64(model.words) + number[word[both]].astype(np.uint64)
-                keys, back = np.unique(keys, return_inverse=True)
-                _, at, cost = _look_up(f"{model.path}/pairs", model.pair_pieces, keys, "costs")
-                chance[both] += np.where(at >= 0, 10 ** (-cost / STEPS), 0)[back]
+                pairs, back = np.unique(before[both] * len(words) + word[both], return_inverse=True)
+                chance[both] += _followed(model, number, count, passed, *np.divmod(pairs, len(words)))[back]
                 first = np.r_[0, ends[:-1]]
                 parts.append([np.diff(ends, prepend=0), *(np.add.reduceat(x, first) for x in ((count[word] > 0).astype(np.int64), base[word], np.log10(chance)))])
             if parts:

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 
 from fundscope.llm import language
-from fundscope.llm.eliasfano import encode, find
+from fundscope.llm.eliasfano import encode, find, get
 
 
 def test_coded_numbers_are_found():
@@ -20,6 +20,23 @@ def test_coded_numbers_are_found():
         assert find(encode(values), asked).tolist() == [place.get(v, -1) for v in asked.tolist()]
 
 
+def test_coded_numbers_come_back():
+    rng = np.random.default_rng(2)
+    for count, top in ((1, 1), (7, 3), (3000, 900), (3000, 1 << 50)):  # repeats included
+        values = np.sort(rng.integers(0, top, count, np.uint64))
+        assert get(encode(values), np.arange(count)).tolist() == values.tolist()
+
+
+def test_pairs_are_searched_among_the_successors_of_their_word():
+    rng = np.random.default_rng(3)
+    pairs = {(int(u), int(w)) for u, w in rng.integers(0, 60, (900, 2)) if u % 7} | {(0, 0), (59, 59)}  # some words have no successor
+    before, after = np.array(sorted((u + 100, w) for u, w in pairs)).T
+    place = {(u, w): i for i, (u, w) in enumerate(zip(before.tolist(), after.tolist()))}
+    asked = np.array([(u, w) for u in range(95, 170) for w in range(62)])
+    found = language._find_successors(language._successor_arrays(before, after), *asked.T)
+    assert found.tolist() == [place.get(tuple(pair), -1) for pair in asked.tolist()]
+
+
 def tokens(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     return ["".join(c.lower() if c < "\x80" else c for c in w) for w in words] + [None]
