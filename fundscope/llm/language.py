@@ -94,12 +94,10 @@ def _numbered(model: Model, keys: np.ndarray) -> Words:
 def _pair_piece(model: Model, count: np.ndarray, passed: np.ndarray, after: np.ndarray) -> np.ndarray:
     """The piece of the pair level that holds each pair.
 
-    A piece has the successors of neighbouring words, behind about ``piece_tokens`` running tokens. Those of a
-    more frequent word are dealt to several pieces by their numbers.
+    A piece has the successors of neighbouring words, behind about ``piece_tokens`` running tokens. Where a
+    word's tokens reach into the next pieces, so do its successors, in the order of their numbers.
     """
-    first = passed // model.piece_tokens
-    spans = (passed + count - 1) // model.piece_tokens - first + 1
-    return first + after * spans // model.words
+    return (passed + (after / model.words * count).astype(np.int64)) // model.piece_tokens
 
 
 def _successor_arrays(before: np.ndarray, after: np.ndarray) -> dict[str, np.ndarray]:
@@ -206,19 +204,23 @@ def _write_pairs(model: Model):
         keys, counts = np.concatenate(keys), np.concatenate(counts)
         order = np.argsort(keys)
         keys, counts = keys[order], counts[order]
+        del order
         first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
         keys, counts = keys[first], np.add.reduceat(counts, first, dtype=np.int64)
+        del first
         before, after = (x.astype(np.int64) for x in np.divmod(keys, np.uint64(model.words)))
+        del keys
         piece = np.searchsorted(model.starts, before, "right") - 1
-        total = np.empty(len(keys), np.int64)
+        total = np.empty(len(before), np.int64)
         for p in np.unique(piece).tolist():
             own, ends = piece == p, _arrays(f"{model.path}/words/{p}")["ends"]
             at = before[own] - model.starts[p]
             total[own] = ends[at + 1] - ends[at]
         costs = np.rint(-STEPS * np.log10(counts / (total + PRIOR))).astype(np.uint16)
+        del counts, total, piece
         piece = table["piece"][0].as_py()
         write_arrays(f"{model.path}/pairs/{piece}", _successor_arrays(before, after) | {"costs": costs})
-        return pa.table({"piece": pa.array([piece], pa.int32()), "size": pa.array([len(keys)], pa.int64())})
+        return pa.table({"piece": pa.array([piece], pa.int32()), "size": pa.array([len(costs)], pa.int64())})
 
     return write
 
