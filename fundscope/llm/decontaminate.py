@@ -110,6 +110,7 @@ class ItemIndex:
         seeds, owners = np.concatenate([np.empty(0, np.uint64), *seeds]), np.concatenate([np.empty(0, np.int64), *owners])
         order = np.argsort(seeds, kind="stable")
         self.seeds, self.owners = seeds[order], owners[order]
+        self.sizes = np.array([len(words) for _, words in self.items], np.int64)
 
     def _seeds(self, words: np.ndarray) -> np.ndarray:
         value = np.zeros(max(0, len(words) - self.least + 1), np.uint64)
@@ -141,18 +142,21 @@ class ItemIndex:
         hits = np.flatnonzero(self.seeds[np.minimum(first, len(self.seeds) - 1)] == value)
         if not len(hits):
             return []
-        last = np.searchsorted(self.seeds, value[hits], "right")
-        places = defaultdict(list)
-        for at, a, b in zip(hits.tolist(), first[hits].tolist(), last.tolist()):
-            for owner in self.owners[a:b].tolist():
-                places[owner].append(at)
-        found = []
-        for owner, at in sorted(places.items()):
-            item_id, item = self.items[owner]
-            # Only words that a shared seed covers can be tiled; a zero, in no item, parts their runs.
-            covered = np.unique(np.add.outer(at, np.arange(self.least)))
-            runs = np.insert(ids[covered], np.flatnonzero(np.diff(covered) > 1) + 1, 0).tolist()
-            if len(covered) >= coverage * len(item) and (n := tiled_words(item, runs, self.least)) >= coverage * len(item):
+        counts = np.searchsorted(self.seeds, value[hits], "right") - first[hits]
+        owners = self.owners[np.arange(counts.sum()) + np.repeat(first[hits] - np.cumsum(counts) + counts, counts)]
+        order = np.argsort(owners, kind="stable")
+        owners, places = owners[order], np.repeat(hits, counts)[order]
+        # Only words that a shared seed covers can be tiled: items with too few of them are left out at once.
+        starts = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1]])
+        steps = np.minimum(np.diff(places, append=0), self.least)
+        steps[np.r_[starts[1:], len(places)] - 1] = self.least
+        hopeful = np.flatnonzero(np.add.reduceat(steps, starts) >= coverage * self.sizes[owners[starts]])
+        ends, found = np.r_[starts[1:], len(places)], []
+        for start, end in zip(starts[hopeful].tolist(), ends[hopeful].tolist()):
+            item_id, item = self.items[owners[start]]
+            covered = np.unique(np.add.outer(places[start:end], np.arange(self.least)))
+            runs = np.insert(ids[covered], np.flatnonzero(np.diff(covered) > 1) + 1, 0).tolist()  # a zero, in no item, parts the runs
+            if (n := tiled_words(item, runs, self.least)) >= coverage * len(item):
                 found.append({"item_id": item_id, "n_matched": n, "n_words": len(item)})
         return found
 

@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from fundscope.llm import decontaminate
 from fundscope.llm.decontaminate import benchmark_leaks, drop_leaks, tiled_words
 
@@ -64,3 +66,21 @@ def test_short_items_and_scripts_without_spaces(spark):
     items = [(1, "seven rivers again"), (2, "今天天气很好，我们去公园散步吧"), (3, "อากาศดี"), (4, "天气")]
     got = {tuple(r)[:2] for r in benchmark_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
     assert got == {(1, 1), (3, 2), (3, 4), (4, 4), (5, 3)}
+
+
+def test_items_of_one_template_are_told_apart():
+    # made-up benchmark items that share most phrases but not enough of them
+    rng = np.random.default_rng(4)
+    phrase = "which of the following is the best answer to"
+    items = [(i, f"{phrase} " + " ".join(f"w{x}" for x in rng.integers(0, 5000, 14))) for i in range(3000)]
+    index = decontaminate.ItemIndex(items)
+    texts = [phrase, f"so {phrase} this {phrase}", f"{items[7][1]} and {items[2900][1]}", items[5][1].replace(phrase, "") + phrase]
+    number = {}
+    numbered = lambda text: [number.setdefault(w, len(number) + 1) for w in decontaminate.split_words(text.encode())]
+    for text in texts:
+        doc, want = numbered(text), {}
+        for item_id, item in items:
+            words = numbered(item)
+            if (n := decontaminate.tiled_words(words, doc)) >= 0.8 * len(words):
+                want[item_id] = n
+        assert {m["item_id"]: m["n_matched"] for m in index.matches(text.encode(), 0.8)} == want
