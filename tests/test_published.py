@@ -43,3 +43,11 @@ def test_series_hold_the_report_in_order_of_years(spark, mid_dir):
     for r in report:
         want.setdefault(r.investor, []).append((r.year, r.raised_usd))
     assert points == {k: sorted(v, key=lambda p: (p[0] is None, p[0] or 0)) for k, v in want.items()}
+
+
+def test_previews_are_whole_rows_of_the_table(spark, small_dir):
+    for table, n in (("objects", 7), ("ipos", 1_000_000)):
+        rows = spark.read.parquet(f"{small_dir}/{table}.parquet")
+        shown = reports.preview_tables(spark, small_dir, table, n)
+        assert shown.columns == rows.columns and shown.count() == min(n, rows.count())
+        assert shown.exceptAll(rows).isEmpty()
