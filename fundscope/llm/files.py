@@ -7,16 +7,11 @@ from contextlib import contextmanager
 
 import numpy as np
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from fundscope.session import new_work_dir
+from fundscope.session import stored
 
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read back: computed once, and safe when executors go."""
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["map_arrays", "shuffles_freed", "stored", "write_arrays"]
 
 
 @contextmanager

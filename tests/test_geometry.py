@@ -152,6 +152,19 @@ def test_sample_surface_exact_count_on_faces_and_deterministic(spark, mesh):
         assert r.z == pytest.approx(2.0) and -1e-9 <= r.x <= 2 + 1e-9 and -1e-9 <= r.y <= 4 + 1e-9
 
 
+def test_sampled_points_follow_the_areas_closely(spark):
+    # 60 triangles side by side, the k-th of area (k + 1) / 2; every mesh has an id gap that starts a new block of ids
+    v = [(1, 3 * k + c, 100.0 * k + x * (k + 1), y, 0.0) for k in range(60) for c, (x, y) in enumerate(((0, 0.0), (1, 0.0), (0, 1.0)))]
+    f = [(1, k if k < 30 else k + 5000, 3 * k, 3 * k + 1, 3 * k + 2) for k in range(60)]
+    v, f = spark.createDataFrame(v, "mesh_id long, vertex_id long, x double, y double, z double"), spark.createDataFrame(f, FSCHEMA)
+    n, total = 5000, sum(range(1, 61))
+    rows = geo.sample_surface(v, f, n, seed=3).collect()
+    assert sorted(r.point_id for r in rows) == list(range(n))
+    for k in range(60):
+        assert abs(sum(r.x // 100 == k for r in rows) - n * (k + 1) / total) < 2
+    assert len({r.x // 100 for r in rows if r.point_id < 500}) > 50
+
+
 def test_running_sum_across_blocks(spark):
     rows = [(g, i, float(i % 7)) for g in (1, 2) for i in range(50)]
     df = spark.createDataFrame(rows, "g bigint, i bigint, v double")
