@@ -68,6 +68,11 @@ def test_weld_maps_to_smallest_equal_vertex(mesh):
     assert got[10] == (1, 2, 4) and got[9] == (0, 1, 99)
 
 
+def test_only_merged_vertices_are_mapped(mesh):
+    got = {(r.mesh_id, r.vertex_id, r.survivor) for r in geo.weld_map(mesh[0]).collect()}
+    assert got == {(1, 5, 1), (1, 6, 0)}
+
+
 def test_vertex_normals_brute_force(mesh):
     v, f = mesh
     p = _pos()
@@ -100,6 +105,18 @@ def test_prune_non_manifold_one_pass(mesh):
     assert got == exp
 
 
+def test_only_faces_on_over_shared_edges_get_an_area(mesh):
+    v, f = mesh
+    p, edges = _pos(), {}
+    for m, fid, a, b, c in _faces():
+        for e in {tuple(sorted(x)) for x in ((a, b), (b, c), (c, a)) if x[0] != x[1]}:
+            edges.setdefault((m, *e), {})[fid] = pytest.approx(_area(p, m, a, b, c))
+    got = {}
+    for r in geo.shared_edges(v, f).collect():
+        got.setdefault((r.mesh_id, r.e0, r.e1), {})[r.face_id] = r.area
+    assert got == {e: fs for e, fs in edges.items() if len(fs) > 2}
+
+
 def test_normalize_scale_example(spark):
     v = spark.createDataFrame([(7, 0, 0.0, 0.0, 0.0), (7, 1, 1.0, 2.0, 4.0)], "mesh_id bigint, vertex_id bigint, x double, y double, z double")
     rows = {r.vertex_id: (r.x, r.y, r.z) for r in geo.normalize_scale(v, 1.8).collect()}
