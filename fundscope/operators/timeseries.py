@@ -133,13 +133,12 @@ def instant(samples: DataFrame, g: Grid, lookback: int = 300, keep: list[str] |
     s = samples.select(*SERIES, *keep, ts_us().alias("t"), "value")
     first, last = _covered_steps(g, F.col("t"), lb)
     s = s.withColumn("b", first)
-    newest = s.groupBy(*SERIES, "b").agg(
-        F.max_by(F.struct("t", "value", *keep), "t").alias("r")
-    ).select(*SERIES, "b", "r.*")
+    # Plain values rather than a struct of them, so that Spark aggregates by hashing and needn't sort all samples.
+    newest = s.groupBy(*SERIES, "b").agg(F.max("t").alias("t"), *[F.max_by(c, "t").alias(c) for c in ("value", *keep)])
     first, last = _covered_steps(g, F.col("t"), lb)
     x = newest.withColumn("k", F.explode(_steps_between(F.col("b"), last)))
-    out = x.groupBy(*SERIES, "k").agg(F.max_by(F.struct("value", *keep), "t").alias("r"))
-    return out.select(*SERIES, "k", g.ts("k").alias("ts"), "r.*")
+    out = x.groupBy(*SERIES, "k").agg(*[F.max_by(c, "t").alias(c) for c in ("value", *keep)])
+    return out.select(*SERIES, "k", g.ts("k").alias("ts"), "value", *keep)
 
 
 def with_previous(samples: DataFrame, window: int, chunk: int = 3600) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from fundscope.operators import timeseries as ts
 from fundscope.operators.timeseries import grid, instant, label, rate
 from fundscope.sources.tables import read_table
 
@@ -140,3 +141,10 @@ def test_combine_default_and_age(spark):
     epoch = T0.timestamp() - 120
     aged = age(spark.createDataFrame([(0, epoch)], "k long, value double"), g, 60.0).first()
     assert aged.value == pytest.approx(2.0)
+
+
+def test_newest_samples_are_found_without_sorting_all(spark):
+    rows = [("m", "{}", dt.datetime(2026, 1, 1, 0, 0, 7 * i), float(i)) for i in range(8)]
+    s = spark.createDataFrame(rows, "metric string, labels string, ts timestamp, value double")
+    out = ts.instant(s, ts.grid(s, start=0, end=60 * ts.US, step=60))
+    assert "SortAggregate" not in out._jdf.queryExecution().toString()
