@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 SERIES = ["metric", "labels"]
 US = 1_000_000
+TASK_SAMPLES = 500_000  # samples that one task sorts, on average
 
 
 def label(name: str, labels: Column | str = "labels") -> Column:
@@ -150,7 +151,8 @@ def with_previous(samples: DataFrame, window: int, chunk: int = 3600) -> DataFra
     the last ``window`` seconds of a chunk are also copied into the next chunk as
     carry rows, so one shuffle by ``(series, chunk)`` and one ``lag`` give every
     relevant predecessor, and no task ever holds a whole series. Repeated rows are
-    dropped inside the same partitioning.
+    dropped inside the same partitioning. Many samples are dealt to more tasks, so that
+    none needs more memory than usual.
     """
     ch = int(max(chunk, window) * US)
     w_us = int(window * US)
@@ -161,7 +163,9 @@ def with_previous(samples: DataFrame, window: int, chunk: int = 3600) -> DataFra
     copy = F.struct((c + 1).alias("c"), F.lit(True).alias("carry"))
     s = s.select(*SERIES, "t", "value", F.explode(F.when(near_next, F.array(own, copy)).otherwise(F.array(own))).alias("x"))
     s = s.select(*SERIES, "t", "value", "x.c", "x.carry")
-    s = s.repartition(*SERIES, "c").dropDuplicates([*SERIES, "c", "t"])
+    tasks = samples.count() // TASK_SAMPLES
+    usual = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    s = s.repartition(*([tasks] if tasks > usual else []), *SERIES, "c").dropDuplicates([*SERIES, "c", "t"])
     w = Window.partitionBy(*SERIES, "c").orderBy("t")
     s = s.withColumn("pt", F.lag("t").over(w)).withColumn("pv", F.lag("value").over(w))
     return s.where(~F.col("carry")).select(*SERIES, "t", "value", "pt", "pv")

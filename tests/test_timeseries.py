@@ -148,3 +148,12 @@ def test_newest_samples_are_found_without_sorting_all(spark):
     s = spark.createDataFrame(rows, "metric string, labels string, ts timestamp, value double")
     out = ts.instant(s, ts.grid(s, start=0, end=60 * ts.US, step=60))
     assert "SortAggregate" not in out._jdf.queryExecution().toString()
+
+
+def test_many_samples_are_dealt_to_more_tasks(spark, monkeypatch):
+    rows = [("a_total", "{}", dt.datetime(2026, 1, 1, i // 60, i % 60), float(i % 50)) for i in range(600)]
+    s = spark.createDataFrame(rows, "metric string, labels string, ts timestamp, value double")
+    usual = sorted(map(tuple, ts.with_previous(s, 120).collect()), key=str)
+    monkeypatch.setattr(ts, "TASK_SAMPLES", 20)
+    dealt = ts.with_previous(s, 120)
+    assert dealt.rdd.getNumPartitions() == 30 and sorted(map(tuple, dealt.collect()), key=str) == usual
