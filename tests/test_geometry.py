@@ -267,6 +267,22 @@ def test_pruning_a_wide_fan_takes_few_rounds(spark):
     assert sorted(r.face_id for r in left) == [298, 299] and len(cuts) <= 5
 
 
+def test_pruning_long_chains_takes_one_step(spark):
+    # Made-up meshes of 40 random faces on eight vertices: almost every edge is over-shared and removals depend on each other.
+    rng = np.random.default_rng(5)
+    p = {(m, i): rng.integers(0, 4, 3).astype(float) for m in range(6) for i in range(8)}
+    fcs = [(m, k, *map(int, rng.integers(0, 8, 3))) for m in range(6) for k in range(40)]
+    v = spark.createDataFrame([(*k, *map(float, x)) for k, x in p.items()], "mesh_id long, vertex_id long, x double, y double, z double")
+    cuts = []
+
+    def cut(df):
+        cuts.append(1)
+        return df.localCheckpoint()
+
+    left = geo.prune_non_manifold_iterative(v, spark.createDataFrame(fcs, FSCHEMA), cut).collect()
+    assert {(r.mesh_id, r.face_id) for r in left} == _sequential_prune(fcs, p) and len(cuts) == 1
+
+
 def test_clipping_by_any_plane(spark):
     points = [(0.0, 0.0, 0.0), (1.0, 0.0, 0.0), (0.0, 1.0, 0.0), (4.0, 4.0, 0.0), (5.0, 4.0, 0.0), (4.0, 5.0, 0.0)]
     v = spark.createDataFrame([(1, i, *p) for i, p in enumerate(points)], "mesh_id long, vertex_id long, x double, y double, z double")
