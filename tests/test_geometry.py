@@ -208,6 +208,18 @@ def test_sample_per_mesh_bounds(spark):
     assert {r.mesh_id: r["count"] for r in got} == {1: 4, 2: 3}
 
 
+def test_mesh_values_travel_to_the_rows(spark, mesh, capsys):
+    v, f = mesh
+    points = v.repartition(3)
+    for rows in (geo.normalize_scale(points), geo.orient_y_up(points), geo.axis_gradient(points)):
+        rows.explain()
+        plan = capsys.readouterr().out
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    fp = geo.face_points(v, f)
+    assert sorted(geo.sample_surface(v, f, 50, points=fp).collect()) == sorted(geo.sample_surface(v, f, 50).collect())
+    assert {r.old_vertex_id for r in geo.clip_by_plane(v, f, points=fp)[0].collect()} == {r.old_vertex_id for r in geo.clip_by_plane(v, f)[0].collect()}
+
+
 def _sequential_prune(faces, p):
     remaining = {(m, fid): (a, b, c) for m, fid, a, b, c in faces}
 
