@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundscope.llm.anchors import mix
@@ -224,17 +224,19 @@ def _more_links(jobs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return bundled(near).join(sets.select("set", "items"), "set").groupBy("bundle").applyInArrow(_compare(percent), "a long, b long")
 
 
-def _members(words: DataFrame) -> DataFrame:
-    """``(bucket, set, band, least)``: the sets that meet others in ``SHARED`` buckets or more, as similar sets do."""
+def _shared(rows: DataFrame) -> DataFrame:
+    """The rows of buckets with more than one set, and the ``least`` set of each; rows are dealt out once."""
+    bucket = Window.partitionBy("bucket")
+    ends = rows.withColumns({"least": F.min("set").over(bucket), "most": F.max("set").over(bucket)})
+    return ends.where("least != most").drop("most")
 
-    def shared(rows: DataFrame) -> DataFrame:
-        ends = rows.groupBy("bucket").agg(F.min("set").alias("least"), F.max("set").alias("most"))
-        return stored(ends.where("least != most").select("bucket", "least"), "shared")
 
-    met = stored(words.join(shared(words).select("bucket"), "bucket").distinct(), "meetings")
+def _members(words: DataFrame) -> DataFrame:
+    """``(bucket, set, band, least)``: the sets that meet others in ``SHARED`` buckets or more, as similar sets do."""
+    met = stored(_shared(words).select("bucket", "set", "band").distinct(), "meetings")
     often = met.groupBy("set", "band").agg(F.count("*").alias("times")).where(F.col("times") >= SHARED)
     met = stored(met.join(stored(often.select("set", "band"), "often"), ["set", "band"]), "meetings")
-    return stored(met.join(shared(met), "bucket").select("bucket", "set", "band", "least"), "members")
+    return stored(_shared(met).select("bucket", "set", "band", "least"), "members")
 
 
 def _linked(docs: DataFrame, shingle: int, percent: int) -> tuple[DataFrame, DataFrame]:

@@ -92,3 +92,19 @@ def test_repeated_rows_missing_ids_and_empty_table(spark):
 def test_sets_keep_the_order_of_words():
     assert len(np.intersect1d(shingle_set(b"a b c d", 4), shingle_set(b"b a c d", 4))) == 0
     assert shingle_set(b"A  b\tC d", 4).tolist() == shingle_set(b"a b c D\n", 4).tolist()
+
+
+def test_sketch_words_are_dealt_out_once(spark, monkeypatch, capsys):
+    plans, keep = [], similar.stored
+
+    def seen(df, name):
+        df.explain()
+        plans.append(capsys.readouterr().out)
+        return keep(df, name)
+
+    monkeypatch.setattr(similar, "stored", seen)
+    # sets 1 and 2 meet in four buckets, set 3 meets them in one, set 4 (twice) meets none
+    rows = [(s, 0, b) for s in (1, 2) for b in range(4)] + [(3, 0, 0), (3, 0, 8), (4, 0, 9), (4, 0, 9)]
+    members = similar._members(spark.createDataFrame(rows, "set long, band int, bucket long"))
+    assert sorted(map(tuple, members.collect())) == sorted((b, s, 0, 1) for s in (1, 2) for b in range(4))
+    assert plans[0].count("Exchange hashpartitioning") == 1
