@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -151,7 +152,8 @@ def _candidates(percent: int):
             keep[i] |= close.any()
         rest = job.filter(pa.array(keep)).select(["left", "set", "root"]).sort_by([("set", "ascending"), ("left", "ascending")])
         name = xxhash.xxh3_64_intdigest(rest["set"].to_numpy().tobytes() + rest["left"].to_numpy().tobytes()) - (1 << 63)
-        return rest.add_column(0, "job", pa.array([name] * len(rest), pa.int64()))
+        lead = rest["set"].to_numpy()[:1].repeat(len(rest))
+        return rest.add_column(0, "job", pa.array([name] * len(rest), pa.int64())).append_column("lead", pa.array(lead))
 
     return lambda table: pa.concat_tables(map(near, _by_job(table)))
 
@@ -173,6 +175,10 @@ def _compare(percent: int):
                         label[label == label[j]] = label[i]
 
     def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        jobs, owner = pc.list_flatten(table["jobs"]).combine_chunks(), pc.list_parent_indices(table["jobs"])
+        columns = {name: pc.struct_field(jobs, name) for name in ("job", "part", "left", "root")}
+        table = pa.table(columns | {name: table[name].take(owner) for name in ("set", "items")})
         found = [pair for job in _by_job(table) for pair in links(job)]
         a, b = zip(*found) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
@@ -215,13 +221,18 @@ def _jobs(members: DataFrame, roots: DataFrame) -> DataFrame:
 def _more_links(jobs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``(a, b)``: links that the jobs find. Parity bits first tell which sets are worth a closer look."""
 
-    def bundled(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bundle", F.pmod(F.xxhash64("job", "part"), F.lit(1 + rows.count() // BUNDLE_ROWS)))
-
-    sketched = bundled(jobs).join(sets.select("set", F.size("items").cast("long").alias("n"), "bits"), "set").select("job", "part", "left", "set", "root", "n", "bits", "bundle")
-    near = sketched.groupBy("bundle").applyInArrow(_candidates(percent), "job long, left boolean, set long, root long")
+    bundles = lambda rows: F.lit(1 + rows.count() // BUNDLE_ROWS)
+    sketched = jobs.withColumn("bundle", F.pmod(F.xxhash64("job", "part"), bundles(jobs)))
+    sketched = sketched.join(sets.select("set", F.size("items").cast("long").alias("n"), "bits"), "set").select("job", "part", "left", "set", "root", "n", "bits", "bundle")
+    near = sketched.groupBy("bundle").applyInArrow(_candidates(percent), "job long, left boolean, set long, root long, lead long")
     near = stored(near.distinct().withColumn("part", F.lit(0).cast("long")), "near")
-    return bundled(near).join(sets.select("set", "items"), "set").groupBy("bundle").applyInArrow(_compare(percent), "a long, b long")
+
+    # Jobs with the same least set have most others in common as well: together, they need each set once.
+    shares = near.groupBy("lead").agg((1 + F.floor(F.count("*") / BUNDLE_ROWS)).alias("shares"))
+    share = F.pmod(F.xxhash64("job"), F.col("shares"))
+    near = near.join(shares, "lead").withColumn("bundle", F.pmod(F.xxhash64("lead", share), bundles(near)))
+    near = stored(near.groupBy("bundle", "set").agg(F.collect_list(F.struct("job", "part", "left", "root")).alias("jobs")), "bundles")
+    return near.join(sets.select("set", "items"), "set").groupBy("bundle").applyInArrow(_compare(percent), "a long, b long")
 
 
 def _shared(rows: DataFrame) -> DataFrame:
