@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import numpy as np
 from pyarrow import fs
@@ -11,19 +11,33 @@ from pyspark.sql import SparkSession
 
 from fundscope.session import stored
 
-__all__ = ["map_arrays", "shuffles_freed", "stored", "write_arrays"]
+__all__ = ["map_arrays", "rows_filtered", "shuffles_freed", "stored", "write_arrays"]
 
 
 @contextmanager
-def shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Within, Spark deletes a query's shuffle files as soon as the query ends, for jobs that store every step."""
-    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "true")
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def shuffles_freed(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within, Spark deletes a query's shuffle files as soon as the query ends, for jobs that store every step."""
+    return _settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
+def rows_filtered(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within, a join shuffles few rows without a partner: Spark drops most by a Bloom filter of the other side's keys.
+
+    The other side must be a table read with a comparison, and estimated at 1 GB or less.
+    """
+    sizes = "spark.sql.optimizer.runtime.bloomFilter."
+    return _settings(spark, {f"{sizes}enabled": "true", f"{sizes}applicationSideScanSizeThreshold": "0", f"{sizes}creationSideThreshold": "1g"})
 
 
 def write_arrays(path: str, arrays: dict[str, np.ndarray]) -> None:

@@ -10,7 +10,7 @@ sketches are made for bands of sizes.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundscope.llm.anchors import mix
-from fundscope.llm.files import shuffles_freed, stored
+from fundscope.llm.files import rows_filtered, shuffles_freed, stored
 from fundscope.llm.graph import component_roots
 from fundscope.llm.simhash import LOWER
 from fundscope.sources.tables import read_table
@@ -28,6 +28,7 @@ from fundscope.sources.tables import read_table
 SHARED = 4  # keys that similar sets have in common, at least
 GROUP_SETS = 256  # sets of one bucket that a task compares with each other, or with as many others
 BUNDLE_ROWS = 2000  # rows of jobs that a worker takes at once
+TURNS = 2  # sketch words are dealt out in so many turns, each of which frees its shuffle files
 BITS = 4096  # a set's parity bits where single sets are compared
 
 
@@ -195,18 +196,21 @@ def _jobs(members: DataFrame, roots: DataFrame) -> DataFrame:
     """
     named = members.join(roots.withColumnRenamed("node", "set"), "set", "left")
     named = stored(named.select("bucket", "band", "set", F.coalesce("root", "set").alias("root")), "members")
-    groups = named.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set")).alias("x"), F.bit_xor(F.xxhash64("set", F.lit(1))).alias("y"))
+    groups = named.groupBy("bucket", "root").agg(F.min("band").alias("band"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("set")).alias("x"), F.bit_xor(F.xxhash64("set", F.lit(1))).alias("y"))
     buckets = groups.groupBy("bucket").agg(
-        F.sum("n").alias("sets"), F.count("*").alias("groups"), F.max(F.struct("n", "root")).alias("main"), F.bit_xor("x").alias("x"), F.bit_xor("y").alias("y")
+        F.min("band").alias("band"), F.sum("n").alias("sets"), F.count("*").alias("groups"), F.max(F.struct("n", "root")).alias("main"), F.bit_xor("x").alias("x"), F.bit_xor("y").alias("y")
     )
-    buckets = stored(buckets.where("groups > 1 and sets > 2").select("bucket", "sets", "main.root", "x", "y").withColumnRenamed("root", "main"), "buckets")
-    once = buckets.dropDuplicates(["sets", "x", "y"])
+    # Keys are counted for each band, so large buckets are only folded within theirs.
+    crowd = F.when(F.col("sets") > GROUP_SETS, F.col("band")).alias("crowd")
+    once = buckets.where("groups > 1 and sets > 2").groupBy("sets", "x", "y", crowd).agg(F.min(F.struct("bucket", "main.root")).alias("first"), F.count("*").alias("copies"))
+    once = stored(once.select("first.bucket", F.col("first.root").alias("main"), "sets", "copies"), "buckets")
+    unsettled = stored(named.join(once, "bucket"), "unsettled")
 
-    small = named.join(once.where(F.col("sets") <= GROUP_SETS), "bucket")
+    small = unsettled.where(F.col("sets") <= GROUP_SETS)
     small = small.select(F.col("bucket").alias("job"), F.lit(0).cast("long").alias("part"), (F.col("root") != F.col("main")).alias("left"), "set", "root")
-    often = named.join(buckets.where(F.col("sets") > GROUP_SETS).select("bucket"), "bucket")
-    often = often.groupBy("set", "band").agg(F.count("*").alias("times")).where(F.col("times") >= SHARED).select("set", "band")
-    large = stored(named.join(once.where(F.col("sets") > GROUP_SETS), "bucket").join(often, ["set", "band"]).select("bucket", "set", "root", "main"), "large")
+    large = unsettled.where(F.col("sets") > GROUP_SETS)
+    often = large.groupBy("set", "band").agg(F.sum("copies").alias("times")).where(F.col("times") >= SHARED).select("set", "band")
+    large = stored(large.join(often, ["set", "band"]).select("bucket", "set", "root", "main"), "large")
 
     apart = F.col("root") != F.col("main")
     blocks = large.groupBy("bucket").agg(F.ceil(F.count("*") / GROUP_SETS).alias("blocks"), F.ceil(F.count_if(apart) / GROUP_SETS).alias("strays"))
@@ -244,7 +248,8 @@ def _shared(rows: DataFrame) -> DataFrame:
 
 def _members(words: DataFrame) -> DataFrame:
     """``(bucket, set, band, least)``: the sets that meet others in ``SHARED`` buckets or more, as similar sets do."""
-    met = stored(_shared(words).select("bucket", "set", "band").distinct(), "meetings")
+    turns = [words.where(F.pmod("bucket", F.lit(TURNS)) == turn) for turn in range(TURNS)]
+    met = reduce(DataFrame.union, [stored(_shared(turn).select("bucket", "set", "band").distinct(), "meetings") for turn in turns])
     often = met.groupBy("set", "band").agg(F.count("*").alias("times")).where(F.col("times") >= SHARED)
     met = stored(met.join(stored(often.select("set", "band"), "often"), ["set", "band"]), "meetings")
     return stored(_shared(met).select("bucket", "set", "band", "least"), "members")
@@ -263,10 +268,13 @@ def _linked(docs: DataFrame, shingle: int, percent: int) -> tuple[DataFrame, Dat
 
     wanted = members.select("set").distinct()
     first = F.min(F.struct("text_key", "doc_id")).alias("first")
-    places = rows.where("own").select("set", "text_key", "doc_id").join(wanted, "set", "left_semi").groupBy("set").agg(first).select("set", "first.*")
-    same = (keyed["text_key"] == places["text_key"]) & keyed["doc_id"].eqNullSafe(places["doc_id"])
-    texts = keyed.join(places, same).select("set", "text")
-    sets = stored(texts.mapInArrow(_sets(shingle), "set long, items array<long>, bits binary").dropDuplicates(["set"]), "sets")
+    places = rows.where("own").select("set", "n", "text_key", "doc_id").join(wanted, "set", "left_semi").groupBy("set", "n").agg(first)
+    places = stored(places.select("set", "n", "first.text_key", F.xxhash64("first.doc_id").alias("owner")), "places")
+    # One text of each set; repeated rows already stand together after the join.
+    place = ["text_key", "owner"]
+    texts = keyed.withColumn("owner", F.xxhash64("doc_id")).join(places.where("n > 0"), place).dropDuplicates(place).select("set", "text")
+    with rows_filtered(docs.sparkSession):
+        sets = stored(texts.mapInArrow(_sets(shingle), "set long, items array<long>, bits binary"), "sets")
 
     of = lambda c: sets.select(F.col("set").alias(c), F.col("items").alias(f"{c}_items"))
     links = stored(pairs.join(of("a"), "a").join(of("b"), "b").where(_similar(F.col("a_items"), F.col("b_items"), percent)).select("a", "b"), "links")

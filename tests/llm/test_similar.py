@@ -108,3 +108,33 @@ def test_sketch_words_are_dealt_out_once(spark, monkeypatch, capsys):
     members = similar._members(spark.createDataFrame(rows, "set long, band int, bucket long"))
     assert sorted(map(tuple, members.collect())) == sorted((b, s, 0, 1) for s in (1, 2) for b in range(4))
     assert plans[0].count("Exchange hashpartitioning") == 1
+
+
+def test_only_texts_with_a_partner_are_shuffled_and_once(spark, monkeypatch, capsys):
+    plans, keep = {}, similar.stored
+
+    def seen(df, name):
+        df.explain()
+        plans[name] = capsys.readouterr().out
+        return keep(df, name)
+
+    monkeypatch.setattr(similar, "stored", seen)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        texts = {1: "a b c d e", 2: "A b c d e", 3: "a b c d e", 4: "f g h i j", 5: None}
+        similar_groups(frame(spark, texts))
+    finally:
+        spark.conf.set(limit, before)
+    assert plans["sets"].count("Exchange hashpartitioning") == 2  # the texts, and the places where they stand
+    assert "might_contain" in plans["sets"]  # Spark's Bloom filter
+
+
+def test_equal_large_buckets_of_two_bands_keep_their_sets(spark, monkeypatch):
+    monkeypatch.setattr(similar, "GROUP_SETS", 2)
+    # three sets meet in one bucket of the first band, and in four of the second
+    members = spark.createDataFrame([(b, int(b > 0), s) for b in range(5) for s in (1, 2, 3)], "bucket long, band int, set long")
+    jobs = similar._jobs(members, spark.createDataFrame([], "node long, root long"))
+    assert {r.set for r in jobs.collect()} == {1, 2, 3}
+    assert len({r.job for r in jobs.collect()}) == 1
